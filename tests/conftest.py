@@ -45,7 +45,7 @@ def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     return con
 
 
