@@ -35,9 +35,9 @@ def hemisphere_changelog(decoded: DataFrame, seed: DataFrame | None = None) -> D
     hemisphere, which keeps every partition's arrival order. ``seed`` is an
     optional (group, seed_count) table of totals from earlier input.
     """
-    df = with_hemisphere(decoded).select("msg_partition", "msg_offset", "hemisphere")
+    df = with_hemisphere(decoded).select("msg_partition", "msg_offset", "hemisphere", "record_ts")
     numbered = with_running_count(df, group="hemisphere", seed=seed)
-    return numbered.select("msg_partition", "msg_offset", "hemisphere", "count")
+    return numbered.select("msg_partition", "msg_offset", "hemisphere", "count", "record_ts")
 
 
 def hemisphere_counts_by_window(decoded: DataFrame, size_ms: int = QUARTER_MS) -> DataFrame:

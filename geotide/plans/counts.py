@@ -130,7 +130,7 @@ def hemisphere_counts_by_quarter(spark: SparkSession, base_dir: str) -> DataFram
 
 def hemisphere_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = messages(geo_messages(spark, base_dir), decode=True)
-    return hemi.hemisphere_changelog(msgs)
+    return hemi.hemisphere_changelog(msgs).drop("record_ts")
 
 
 # --- DuckDB reference forms -------------------------------------------------------

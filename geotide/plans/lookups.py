@@ -98,6 +98,8 @@ _HEMI_TOTALS = """,
     FROM decoded WHERE lat0 <> 0 GROUP BY 1
   )"""
 
+HEMISPHERE_TOTALS_SQL = with_sql("SELECT name AS hemisphere, total AS count FROM hemi", SQL_DECODED + _HEMI_TOTALS)
+
 HEMISPHERE_COUNT_LOOKUP_SQL = with_sql(
     "SELECT lookup_id, hemisphere, total AS count FROM lookups "
     "LEFT JOIN hemi ON hemi.name = lookups.hemisphere WHERE kind = 'hemisphere'",

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from geotide.functions.codec import bytes_to_long, long_to_bytes, text_to_bytes
 
@@ -64,7 +64,7 @@ class BatchTable:
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         """All batches together, with their ``batch_id``; empty if nothing was written."""
-        full = StructType(self.schema.fields).add("batch_id", "long")
+        full = StructType([*self.schema.fields, StructField("batch_id", LongType())])
         try:
             return spark.read.schema(full).option("basePath", self.path).parquet(
                 f"{self.path}/batch_id=*"

@@ -1,64 +1,5 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
+"""Fixtures for the suite: a local Spark session and DuckDB copies of the test tables."""
 
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+from conftest_shared import data_root, duck_for, odd, sf001, spark, tiny
 
-from __future__ import annotations
-
-import os
-import tempfile
-
-import duckdb
-import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ["geo_messages", "position_archive", "count_topic_records", "lookups"]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root.rstrip("/")
-
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="geotide-tests-")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("geotide-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.driver.memory", "4g")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
-    return con
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return f"{data_root()}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return f"{data_root()}/odd"
-
-
-@pytest.fixture(scope="session")
-def tiny() -> str:
-    return f"{data_root()}/sf0.001"
+__all__ = ["data_root", "duck_for", "odd", "sf001", "spark", "tiny"]
