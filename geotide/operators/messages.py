@@ -24,6 +24,21 @@ NORTH = "northern_hemisphere"
 SOUTH = "southern_hemisphere"
 
 
+def _spread_small_input(df: DataFrame) -> DataFrame:
+    """Hash-partition an input read in fewer splits than the cluster has cores.
+
+    A table stored as one small file is read by one task, which would then parse
+    every payload alone. Partitioning by the message key spreads the parse over
+    all cores and already satisfies the deduplication's distribution, so it adds
+    no shuffle. Inputs with at least as many splits as cores are left as they are.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *MESSAGE_KEY)
+
+
 def messages(raw: DataFrame, *, decode: bool = False, keep_value: bool = False) -> DataFrame:
     """One row per (msg_partition, msg_offset).
 
@@ -34,6 +49,7 @@ def messages(raw: DataFrame, *, decode: bool = False, keep_value: bool = False)
     cols = base + (["value"] if keep_value or decode else [])
     df = raw.select(*cols)
     if decode:
+        df = _spread_small_input(df)
         df = df.withColumn("_parsed", parse_payload("value"))
         fields = payload_columns("value", "_parsed")
         kept = base + (["value"] if keep_value else [])
