@@ -31,9 +31,13 @@ def epoch_ms(ts: Column | str) -> Column:
 
 
 def floor_to(ms: Column | str, step_ms: int) -> Column:
-    """Largest multiple of ``step_ms`` at or below ``ms``."""
+    """Largest multiple of ``step_ms`` at or below ``ms``; null if that is below the LONG range.
+
+    Payload times come from untrusted text, so the subtraction must not fail a
+    whole query under ANSI arithmetic when one row holds an extreme value.
+    """
     c = _col(ms)
-    return c - F.pmod(c, F.lit(step_ms).cast("long"))
+    return F.try_subtract(c, F.pmod(c, F.lit(step_ms).cast("long")))
 
 
 def quarter_start(ms: Column | str) -> Column:

@@ -28,15 +28,17 @@ def _spread_small_input(df: DataFrame) -> DataFrame:
     """Hash-partition an input read in fewer splits than the cluster has cores.
 
     A table stored as one small file is read by one task, which would then parse
-    every payload alone. Partitioning by the message key spreads the parse over
-    all cores and already satisfies the deduplication's distribution, so it adds
-    no shuffle. Inputs with at least as many splits as cores are left as they are.
+    every payload alone. Spreading the rows on a hash of the message key puts the
+    parse on all cores. The hash is an expression rather than the key columns, so
+    the deduplication still shuffles the decoded rows itself, and plans that read
+    the messages twice reuse that post-parse shuffle instead of parsing twice.
+    Inputs with at least as many splits as cores are left as they are.
     """
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df
-    return df.repartition(parallelism, *MESSAGE_KEY)
+    return df.repartition(parallelism, F.xxhash64(*MESSAGE_KEY))
 
 
 def messages(raw: DataFrame, *, decode: bool = False, keep_value: bool = False) -> DataFrame:
@@ -47,7 +49,9 @@ def messages(raw: DataFrame, *, decode: bool = False, keep_value: bool = False)
     """
     base = ["msg_partition", "msg_offset", "key", "record_ts"]
     cols = base + (["value"] if keep_value or decode else [])
-    df = raw.select(*cols)
+    # The message key is never null; stating it lets every branch of a plan carry
+    # the same scan filter, so Spark can reuse one shuffle across branches.
+    df = raw.select(*cols).where(F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull())
     if decode:
         df = _spread_small_input(df)
         df = df.withColumn("_parsed", parse_payload("value"))

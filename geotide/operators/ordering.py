@@ -54,7 +54,9 @@ def with_running_max(
         prior = prior.join(seed, sequence, "left").select(
             sequence, blk, F.greatest("_prior", "seed_max").alias("_prior")
         )
-    joined = keyed.join(prior, [sequence, blk], "inner")
+    # Every block has a row in ``prior``; a left join keeps both branches' inputs
+    # identical, so Spark reuses one shuffle of the messages for both.
+    joined = keyed.join(prior, [sequence, blk], "left")
     upto = (
         Window.partitionBy(sequence, blk)
         .orderBy(order)
@@ -99,7 +101,7 @@ def with_running_count(
             blk,
             (F.col("_prior") + F.coalesce(F.col("seed_count"), F.lit(0))).alias("_prior"),
         )
-    joined = keyed.join(prior, [group, sequence, blk], "inner")
+    joined = keyed.join(prior, [group, sequence, blk], "left")
     within = Window.partitionBy(group, sequence, blk).orderBy(order)
     return joined.withColumn(
         out, (F.col("_prior") + F.row_number().over(within)).cast("long")

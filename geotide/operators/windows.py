@@ -65,22 +65,14 @@ def count_by_id_tumbling(
     return _window_rows(counts, size_ms).select("id", "window_start_ms", "window_end_ms", "count")
 
 
-def count_by_id_sliding(
-    timed: DataFrame,
-    *,
-    size_ms: int = HALF_HOUR_MS,
-    slide_ms: int = MINUTE_MS,
-    grace_ms: int | None = SLIDING_GRACE_MS,
-    id_col: str = "key",
-    time_col: str = "record_ms",
+def _sliding_precount(
+    timed: DataFrame, *, size_ms: int, slide_ms: int, grace_ms: int | None, by: list, time_col: str
 ) -> DataFrame:
-    """Count per id in windows of ``size_ms`` starting every ``slide_ms``.
+    """Messages counted per (by, last slide bucket ``_last``, first kept window ``_low``).
 
-    Each message belongs to ``size_ms / slide_ms`` windows; lateness is tested per
-    window, so a message left out of its early windows still counts in later ones.
-    Messages are first counted per (id, slide bucket, first kept window), which
-    collapses a busy emitter to one row per minute before the windows are
-    expanded, then each group is spread over its windows and summed.
+    A message in slide bucket ``_last`` belongs to the windows starting in
+    ``[_low, _last]``; counting first collapses a busy emitter to one row per
+    bucket before any window is expanded.
     """
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
@@ -93,21 +85,116 @@ def count_by_id_sliding(
         # Windows with start > stream time - size - grace still accept the message.
         cutoff = floor_to(F.col("stream_ms") - F.lit(size_ms + grace_ms).cast("long"), slide_ms) + slide
         low = F.greatest(first, cutoff)
-    df = timed.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), last.alias("_last"), low.alias("_low")
-    )
-    pre = (
+    df = timed.select(*by, last.alias("_last"), low.alias("_low"))
+    return (
         df.where(F.col("_low") <= F.col("_last"))
-        .groupBy("id", "_last", "_low")
+        .groupBy(*by, "_last", "_low")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    spread = pre.select(
-        "id", F.explode(F.sequence("_low", "_last", slide)).alias("window_start_ms"), "_n"
+
+
+def count_by_id_sliding_at(
+    timed: DataFrame,
+    starts: DataFrame,
+    *,
+    size_ms: int = HALF_HOUR_MS,
+    slide_ms: int = MINUTE_MS,
+    grace_ms: int | None = SLIDING_GRACE_MS,
+    id_col: str = "key",
+    time_col: str = "record_ms",
+) -> DataFrame:
+    """Per-id sliding counts for the window starts in ``starts`` only (column window_start_ms).
+
+    Equal to ``count_by_id_sliding`` restricted to those windows. Each asked
+    window is expanded into the slide buckets it covers and joined to the
+    per-bucket counts on the bucket, an equi-join instead of a range join.
+    """
+    keyed = timed.where(F.col(id_col).isNotNull()).withColumn("id", F.col(id_col))
+    pre = _sliding_precount(
+        keyed, size_ms=size_ms, slide_ms=slide_ms, grace_ms=grace_ms, by=["id"], time_col=time_col
     )
-    counts = spread.groupBy("id", "window_start_ms").agg(F.sum("_n").cast("long").alias("count"))
+    steps = size_ms // slide_ms
+    covered = starts.select("window_start_ms").distinct().select(
+        "window_start_ms",
+        F.explode(
+            F.sequence(
+                F.col("window_start_ms"),
+                F.col("window_start_ms") + F.lit((steps - 1) * slide_ms).cast("long"),
+                F.lit(slide_ms).cast("long"),
+            )
+        ).alias("_last"),
+    )
+    hits = pre.join(covered, "_last").where(F.col("_low") <= F.col("window_start_ms"))
+    counts = hits.groupBy("id", "window_start_ms").agg(F.sum("_n").cast("long").alias("count"))
     return _window_rows(counts, size_ms).select("id", "window_start_ms", "window_end_ms", "count")
 
 
+def _sliding_pairs(
+    timed: DataFrame,
+    *,
+    size_ms: int,
+    slide_ms: int,
+    grace_ms: int | None,
+    by: list,
+    time_col: str,
+) -> DataFrame:
+    """Counted (message, window) pairs, aggregated per ``by`` columns and window start.
+
+    Each per-bucket count is spread over the windows it belongs to and summed.
+    """
+    slide = F.lit(slide_ms).cast("long")
+    pre = _sliding_precount(
+        timed, size_ms=size_ms, slide_ms=slide_ms, grace_ms=grace_ms, by=by, time_col=time_col
+    )
+    spread = pre.select(
+        *by, F.explode(F.sequence("_low", "_last", slide)).alias("window_start_ms"), "_n"
+    )
+    counts = spread.groupBy(*by, "window_start_ms").agg(F.sum("_n").cast("long").alias("count"))
+    return _window_rows(counts, size_ms)
+
+
+def count_by_id_sliding(
+    timed: DataFrame,
+    *,
+    size_ms: int = HALF_HOUR_MS,
+    slide_ms: int = MINUTE_MS,
+    grace_ms: int | None = SLIDING_GRACE_MS,
+    id_col: str = "key",
+    time_col: str = "record_ms",
+) -> DataFrame:
+    """Count per id in windows of ``size_ms`` starting every ``slide_ms``.
+
+    Each message belongs to ``size_ms / slide_ms`` windows; lateness is tested per
+    window, so a message left out of its early windows still counts in later ones.
+    Rows with a null id are not counted. Columns: id, window_start_ms,
+    window_end_ms, count.
+    """
+    keyed = timed.where(F.col(id_col).isNotNull()).withColumn("id", F.col(id_col))
+    counts = _sliding_pairs(
+        keyed, size_ms=size_ms, slide_ms=slide_ms, grace_ms=grace_ms, by=["id"], time_col=time_col
+    )
+    return counts.select("id", "window_start_ms", "window_end_ms", "count")
+
+
+def count_sliding(
+    timed: DataFrame,
+    *,
+    size_ms: int = HALF_HOUR_MS,
+    slide_ms: int = MINUTE_MS,
+    grace_ms: int | None = SLIDING_GRACE_MS,
+    time_col: str = "record_ms",
+) -> DataFrame:
+    """Total of the given rows per sliding window, the same as summing per-id counts over ids.
+
+    Skips the id dimension, so the expansion is over slide buckets only.
+    Columns: window_start_ms, window_end_ms, count.
+    """
+    counts = _sliding_pairs(
+        timed, size_ms=size_ms, slide_ms=slide_ms, grace_ms=grace_ms, by=[], time_col=time_col
+    )
+    return counts.select("window_start_ms", "window_end_ms", "count")
+
+
 def count_tumbling(
     timed: DataFrame,
     *,

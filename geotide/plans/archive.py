@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ def write_backfill(reports: DataFrame, out_dir: str) -> dict[str, str]:
     Outputs are partitioned by the day of the window start, so later reads of a
     time range prune whole folders.
     """
+    reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
     per_id = win.count_by_id_tumbling(reports, grace_ms=None, id_col="id")
     totals = win.count_tumbling(reports, grace_ms=None)
     sliding = win.count_by_id_sliding(reports, grace_ms=None, id_col="id")
@@ -39,6 +41,7 @@ def write_backfill(reports: DataFrame, out_dir: str) -> dict[str, str]:
         ("sliding_counts_by_id", sliding),
     ):
         _window_day(df).write.mode("overwrite").partitionBy("window_day").parquet(paths[name])
+    reports.unpersist()
     return paths
 
 

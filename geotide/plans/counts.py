@@ -27,7 +27,7 @@ from geotide.operators.messages import messages
 from geotide.plans.common import SQL_DECODED, geo_messages, sql_floor, with_sql
 
 
-def _keyed(spark: SparkSession, base_dir: str) -> DataFrame:
+def keyed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages with a non-null key (payload not examined), with stream time."""
     msgs = messages(geo_messages(spark, base_dir))
     return win.with_stream_time(msgs.where(F.col("key").isNotNull()))
@@ -52,17 +52,17 @@ def latest_record_time(spark: SparkSession, base_dir: str) -> Column:
 
 def count_quarter_hour_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per emitter and record-time quarter, with the default one-day grace."""
-    return win.count_by_id_tumbling(_keyed(spark, base_dir), grace_ms=QUARTER_GRACE_MS)
+    return win.count_by_id_tumbling(keyed_messages(spark, base_dir), grace_ms=QUARTER_GRACE_MS)
 
 
 def count_with_grace(spark: SparkSession, base_dir: str, grace_minutes: int = 1425) -> DataFrame:
     """Per emitter and quarter, late messages counted within ``grace_minutes``."""
-    return win.count_by_id_tumbling(_keyed(spark, base_dir), grace_ms=grace_minutes * MINUTE_MS)
+    return win.count_by_id_tumbling(keyed_messages(spark, base_dir), grace_ms=grace_minutes * MINUTE_MS)
 
 
 def count_last_30_minutes_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per emitter in 30-minute windows starting every minute, grace tested per window."""
-    return win.count_by_id_sliding(_keyed(spark, base_dir), grace_ms=SLIDING_GRACE_MS)
+    return win.count_by_id_sliding(keyed_messages(spark, base_dir), grace_ms=SLIDING_GRACE_MS)
 
 
 def count_quarter_hour(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def closed_quarter_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rollup_quarter_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-emitter zero-grace quarter counts summed into true totals per quarter."""
-    per_id = win.count_by_id_tumbling(_keyed(spark, base_dir), grace_ms=0)
+    per_id = win.count_by_id_tumbling(keyed_messages(spark, base_dir), grace_ms=0)
     return win.roll_up(per_id)
 
 
@@ -120,7 +120,9 @@ def totals_by_quarter_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def totals_by_sliding_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    return win.totals_by_window(count_last_30_minutes_by_id(spark, base_dir))
+    """Total over emitters per 30-minute window, counted without the per-id expansion."""
+    totals = win.count_sliding(keyed_messages(spark, base_dir), grace_ms=SLIDING_GRACE_MS)
+    return totals.orderBy("window_start_ms")
 
 
 def hemisphere_counts_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geotide.functions import time as tb
 from geotide.operators import hemisphere as hemi
+from geotide.functions.time import QUARTER_GRACE_MS, SLIDING_GRACE_MS
 from geotide.operators import lookups as lk
+from geotide.operators import windows as win
 from geotide.plans import counts
 from geotide.plans.common import SQL_DECODED, decoded, sql_floor, with_sql
 from geotide.sources.tables import read_lookups
@@ -37,6 +39,11 @@ def hemisphere_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return hemi.hemisphere_totals(decoded(spark, base_dir))
 
 
+def count_by_hemisphere(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-time message count per hemisphere, in batch; the equator and unreadable payloads excluded."""
+    return hemisphere_totals(spark, base_dir)
+
+
 def hemisphere_count_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return lk.hemisphere_lookup(read_lookups(spark, base_dir), hemisphere_totals(spark, base_dir))
 
@@ -51,20 +58,27 @@ def quarter_counts_by_id_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def last_30_minutes_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    per_id = counts.count_last_30_minutes_by_id(spark, base_dir)
-    return lk.per_id_at(
-        read_lookups(spark, base_dir), per_id, "last_30_minutes", tb.last_30_minutes_start
+    """Per-id 30-minute counts of the asked windows, with their totals.
+
+    Only the asked windows are counted, rather than every window of every id.
+    """
+    questions = read_lookups(spark, base_dir)
+    asked = lk.asked_windows(questions, "last_30_minutes", tb.last_30_minutes_start)
+    per_id = win.count_by_id_sliding_at(
+        counts.keyed_messages(spark, base_dir), asked, grace_ms=SLIDING_GRACE_MS
     )
+    return lk.per_id_at(questions, per_id, "last_30_minutes", tb.last_30_minutes_start)
 
 
 def answer_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every question answered by its kind in one join against a union of answer tables."""
+    keyed = counts.keyed_messages(spark, base_dir)
     return lk.answer_all(
         read_lookups(spark, base_dir),
         quarter_totals=counts.count_quarter_hour(spark, base_dir),
-        per_id_quarter=counts.count_quarter_hour_by_id(spark, base_dir),
-        per_id_sliding=counts.count_last_30_minutes_by_id(spark, base_dir),
-        rolled_up=counts.rollup_quarter_hour(spark, base_dir),
+        quarter_by_id_totals=win.count_tumbling(keyed, grace_ms=QUARTER_GRACE_MS),
+        sliding_totals=win.count_sliding(keyed, grace_ms=SLIDING_GRACE_MS),
+        rolled_up=win.count_tumbling(keyed, grace_ms=0),
         hemispheres=hemisphere_totals(spark, base_dir),
     )
 
@@ -100,6 +114,8 @@ _HEMI_TOTALS = """,
 
 HEMISPHERE_TOTALS_SQL = with_sql("SELECT name AS hemisphere, total AS count FROM hemi", SQL_DECODED + _HEMI_TOTALS)
 
+COUNT_BY_HEMISPHERE_SQL = HEMISPHERE_TOTALS_SQL
+
 HEMISPHERE_COUNT_LOOKUP_SQL = with_sql(
     "SELECT lookup_id, hemisphere, total AS count FROM lookups "
     "LEFT JOIN hemi ON hemi.name = lookups.hemisphere WHERE kind = 'hemisphere'",

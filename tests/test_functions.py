@@ -116,3 +116,9 @@ def test_negative_zero_survives_deduplication(spark):
     rows = decode_messages(raw).collect()
     assert len(rows) == 1
     assert math.copysign(1.0, rows[0]["latitude"]) < 0
+
+
+def test_extreme_payload_times_do_not_fail_queries(spark):
+    lowest = -(2**63) + 5
+    assert _one(spark, quarter_start("v"), lowest) is None
+    assert _one(spark, window_label(quarter_start("v")), 2**63 - 5) is None

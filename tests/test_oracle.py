@@ -32,6 +32,7 @@ CASES = [
     (counts, "totals_by_quarter_window"),
     (counts, "totals_by_sliding_window"),
     (counts, "hemisphere_counts_by_quarter"),
+    (lookups, "count_by_hemisphere"),
     (lookups, "quarter_start"),
     (lookups, "previous_quarter_start"),
     (lookups, "last_30_minutes_start"),
