@@ -1,6 +1,6 @@
-"""Inputs shared by the queries, and SQL fragments of their DuckDB reference forms.
+"""Inputs shared by the queries, and SQL fragments of their DuckDB forms.
 
-The reference SQL states each result in the plainest way DuckDB allows (a
+The DuckDB SQL states each result in the plainest way DuckDB allows (a
 ``SELECT DISTINCT`` for deduplication, one window per partition for stream
 time, JSON functions for the payload). Tests compare the Spark queries with it.
 """
@@ -28,7 +28,7 @@ def timed(spark: SparkSession, base_dir: str, *, decode: bool) -> DataFrame:
     return with_stream_time(messages(geo_messages(spark, base_dir), decode=decode))
 
 
-# --- DuckDB reference fragments -------------------------------------------------
+# --- DuckDB fragments -----------------------------------------------------------
 
 def _int_ok(field: str) -> str:
     jt = f"json_type(obj, '$.{field}')"

@@ -135,7 +135,7 @@ def hemisphere_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     return hemi.hemisphere_changelog(msgs).drop("record_ts")
 
 
-# --- DuckDB reference forms -------------------------------------------------------
+# --- DuckDB forms -----------------------------------------------------------------
 
 _Q = 900000
 _REC_START = sql_floor("record_ms", _Q)

@@ -98,7 +98,7 @@ def read_count_stream(spark: SparkSession, base_dir: str, root: str | None = Non
 
 
 
-# --- Batch forms of the job outputs, and their DuckDB reference forms --------------
+# --- Batch forms of the job outputs, and their DuckDB forms ------------------------
 
 
 def routed_messages(spark: SparkSession, base_dir: str) -> DataFrame:

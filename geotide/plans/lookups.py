@@ -83,7 +83,7 @@ def answer_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# --- DuckDB reference forms -------------------------------------------------------
+# --- DuckDB forms -----------------------------------------------------------------
 
 _AT = "CAST(floor(epoch_us(at_ts) / 1000) AS BIGINT)"
 _Q = 900000

@@ -1,4 +1,4 @@
-"""The reference project's own test cases, with deterministic ids and exact per-id results."""
+"""Classic cases: an hour of one-a-minute events, a hemisphere split, and questions asked during them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches it on the dirty table copy and on sf0.001."""
+"""Every query with a DuckDB form matches it on the dirty table copy and on sf0.001."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def odd_duck(odd):
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, odd_duck, module, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, odd_duck, module, name):
     df = getattr(module, name)(spark, odd)
     assert_same_rows(df, odd_duck, getattr(module, f"{name.upper()}_SQL"))
 
@@ -78,7 +78,7 @@ SMALL = ["closed_quarter_counts", "count_last_30_minutes_by_id", "answer_lookups
 
 
 @pytest.mark.parametrize("name", SMALL)
-def test_matches_reference_sql_on_sf0_001(spark, tiny, name):
+def test_matches_duckdb_sql_on_sf0_001(spark, tiny, name):
     module = counts if hasattr(counts, name) else lookups
     df = getattr(module, name)(spark, tiny)
     assert_same_rows(df, duck_for(tiny), getattr(module, f"{name.upper()}_SQL"))
