@@ -34,9 +34,12 @@ def _spread_small_input(df: DataFrame) -> DataFrame:
     the messages twice reuse that post-parse shuffle instead of parsing twice.
     Inputs with at least as many splits as cores are left as they are.
     """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the plan as is
+        return df
+    if splits >= parallelism:
         return df
     return df.repartition(parallelism, F.xxhash64(*MESSAGE_KEY))
 

@@ -6,7 +6,8 @@ into one task. These scans cut every ordered sequence into blocks of at most
 ``block_offsets`` consecutive offsets and work in two passes:
 
 1. aggregate each block (max or count) and take an exclusive prefix over the
-   blocks of each sequence; that table has one row per block, so it is small;
+   blocks of each sequence; that table has one row per block, so it is small
+   (numbering across sequences adds a table of one row per sequence);
 2. join the prefix back on the block key and finish with a window inside each
    block, partitioned by the block, so no task holds more than one block.
 
@@ -86,13 +87,28 @@ def with_running_count(
     blk = "_blk"
     keyed = df.withColumn(blk, _block_start(order, block_offsets))
     blocks = keyed.groupBy(group, sequence, blk).agg(F.count(F.lit(1)).alias("_block_n"))
-    before = (
-        Window.partitionBy(group)
-        .orderBy(sequence, blk)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # Rows before a block inside its own sequence: one window per (group, sequence).
+    earlier_blocks = (
+        Window.partitionBy(group, sequence).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     )
-    prior = blocks.select(
-        group, sequence, blk, F.coalesce(F.sum("_block_n").over(before), F.lit(0)).alias("_prior")
+    within_sequence = blocks.select(
+        group,
+        sequence,
+        blk,
+        F.coalesce(F.sum("_block_n").over(earlier_blocks), F.lit(0)).alias("_in_seq"),
+    )
+    # Rows of the group's earlier sequences: a table of one row per (group, sequence).
+    earlier_sequences = (
+        Window.partitionBy(group).orderBy(sequence).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    per_sequence = blocks.groupBy(group, sequence).agg(F.sum("_block_n").alias("_seq_n"))
+    sequence_offsets = per_sequence.select(
+        group,
+        sequence,
+        F.coalesce(F.sum("_seq_n").over(earlier_sequences), F.lit(0)).alias("_before_seq"),
+    )
+    prior = within_sequence.join(sequence_offsets, [group, sequence], "left").select(
+        group, sequence, blk, (F.col("_in_seq") + F.col("_before_seq")).alias("_prior")
     )
     if seed is not None:
         prior = prior.join(seed, group, "left").select(
