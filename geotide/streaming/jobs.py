@@ -44,9 +44,10 @@ from geotide.functions.time import (
 )
 from geotide.operators import hemisphere as hemi
 from geotide.operators import windows as win
-from geotide.operators.messages import RAW_COLUMNS, hemisphere_of, messages, with_latitude
+from geotide.functions.codec import bytes_to_long, bytes_to_text
+from geotide.operators.messages import NORTH, RAW_COLUMNS, SOUTH, hemisphere_of, messages, with_latitude
 from geotide.operators.ordering import with_running_max
-from geotide.operators.topics import TOPIC_KEY, decode_count_records
+from geotide.operators.topics import decode_count_records
 from geotide.sources.sinks import BatchTable, long_records, text_key_records
 from geotide.sources.tables import GEO_MESSAGES_SCHEMA
 from geotide.streaming import progress as prog
@@ -78,7 +79,6 @@ QUARTER_STATE_SCHEMA = StructType(
 HEMISPHERE_STATE_SCHEMA = StructType(
     [StructField("hemisphere", StringType()), StructField("count", _long)]
 )
-ROUTED_SCHEMA = StructType([StructField("hemisphere", StringType()), *GEO_MESSAGES_SCHEMA.fields])
 LABEL_STATE_SCHEMA = StructType(
     [
         StructField("window_start_ms", _long),
@@ -132,10 +132,6 @@ def latest_snapshot(spark: SparkSession, table: BatchTable) -> DataFrame:
     return rows.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def _session(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 class _PositionJob:
     """Common wiring: folders, progress and the redelivery filter."""
 
@@ -154,7 +150,7 @@ class _PositionJob:
 
     def take_in(self, batch: DataFrame, batch_id: int, *, decode: bool, keep_value: bool = False):
         """(previous progress, fresh messages of this batch, persisted)."""
-        spark = _session(batch)
+        spark = batch.sparkSession
         previous = self.progress.read_batch(spark, batch_id - 1)
         msgs = messages(batch, decode=decode, keep_value=keep_value)
         fresh = prog.admit(msgs, previous).persist(StorageLevel.MEMORY_AND_DISK)
@@ -175,7 +171,7 @@ class ClosedQuarterPublisher:
         self.published = job.table("quarter_totals_topic", RECORD_SCHEMA)
 
     def step(self, valid_timed: DataFrame, progress: DataFrame, batch_id: int) -> None:
-        spark = _session(valid_timed)
+        spark = valid_timed.sparkSession
         previous = self.state.read_batch(spark, batch_id - 1)
         delta = win.count_tumbling(valid_timed, grace_ms=0).withColumn("published", F.lit(False))
         merged = (
@@ -192,14 +188,14 @@ class ClosedQuarterPublisher:
         merged.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        records = self.published.read_all(spark)
-        return records.select(
-            win_start_from(records), F.conv(F.hex("value"), 16, -10).cast("long").alias("count")
-        )
+        return decoded_long_records(self.published.read_all(spark))
 
 
-def win_start_from(records: DataFrame):
-    return F.conv(F.hex(records["key"]), 16, -10).cast("long").alias("window_start_ms")
+def decoded_long_records(records: DataFrame) -> DataFrame:
+    """Published quarter records read back: window_start_ms, count."""
+    return records.select(
+        bytes_to_long("key").alias("window_start_ms"), bytes_to_long("value").alias("count")
+    )
 
 
 class DeployedPositionJob(_PositionJob):
@@ -284,7 +280,7 @@ class ExportSinceJob(_PositionJob):
         self.published = self.table("quarter_totals_topic", RECORD_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = _session(batch)
+        spark = batch.sparkSession
         previous, fresh = self.take_in(batch, batch_id, decode=True)
         valid = with_running_max(fresh.where(F.col("valid")), seed=prog.seed(previous, "max_valid_ms"))
         delta = win.count_tumbling(valid, grace_ms=0).withColumn("published", F.lit(False))
@@ -314,10 +310,7 @@ class ExportSinceJob(_PositionJob):
             df.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        records = self.published.read_all(spark)
-        return records.select(
-            win_start_from(records), F.conv(F.hex("value"), 16, -10).cast("long").alias("count")
-        )
+        return decoded_long_records(self.published.read_all(spark))
 
 
 class HemisphereRoutingJob(_PositionJob):
@@ -333,21 +326,17 @@ class HemisphereRoutingJob(_PositionJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         previous, fresh = self.take_in(batch, batch_id, decode=True, keep_value=True)
         routed = with_latitude(fresh).withColumn("hemisphere", hemisphere_of(F.col("lat0")))
-        self.north.write(routed.where(F.col("hemisphere") == hemi_name(True)), batch_id)
-        self.south.write(routed.where(F.col("hemisphere") == hemi_name(False)), batch_id)
+        self.north.write(routed.where(F.col("hemisphere") == NORTH), batch_id)
+        self.south.write(routed.where(F.col("hemisphere") == SOUTH), batch_id)
         self.progress.write(prog.advance(previous, fresh), batch_id)
         fresh.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        north = self.north.read_all(spark).select(F.lit(hemi_name(True)).alias("hemisphere"), *RAW_COLUMNS)
-        south = self.south.read_all(spark).select(F.lit(hemi_name(False)).alias("hemisphere"), *RAW_COLUMNS)
+        north = self.north.read_all(spark).select(F.lit(NORTH).alias("hemisphere"), *RAW_COLUMNS)
+        south = self.south.read_all(spark).select(F.lit(SOUTH).alias("hemisphere"), *RAW_COLUMNS)
         return north.unionByName(south)
 
 
-def hemi_name(north: bool) -> str:
-    return "northern_hemisphere" if north else "southern_hemisphere"
-
-
 class HemisphereStatsJob(_PositionJob):
     """Running count per hemisphere, published as a changelog of every change."""
 
@@ -359,7 +348,7 @@ class HemisphereStatsJob(_PositionJob):
         self.changelog = self.table("hemisphere_changelog_topic", RECORD_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = _session(batch)
+        spark = batch.sparkSession
         previous, fresh = self.take_in(batch, batch_id, decode=True)
         before = self.totals.read_batch(spark, batch_id - 1)
         seed = F.broadcast(before.select("hemisphere", F.col("count").alias("seed_count")))
@@ -380,8 +369,8 @@ class HemisphereStatsJob(_PositionJob):
     def published_changes(self, spark: SparkSession) -> DataFrame:
         records = self.changelog.read_all(spark)
         return records.select(
-            F.col("key").cast("string").alias("hemisphere"),
-            F.conv(F.hex("value"), 16, -10).cast("long").alias("count"),
+            bytes_to_text("key").alias("hemisphere"),
+            bytes_to_long("value").alias("count"),
             "record_ts",
             "batch_id",
         )
@@ -405,7 +394,7 @@ class LabelledQuarterJob(_PositionJob):
         self.published = self.table("label_counts_topic", RECORD_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = _session(batch)
+        spark = batch.sparkSession
         previous, fresh = self.take_in(batch, batch_id, decode=True)
         delta = (
             fresh.where(F.col("valid"))
@@ -446,8 +435,8 @@ class LabelledQuarterJob(_PositionJob):
     def published_counts(self, spark: SparkSession) -> DataFrame:
         records = self.published.read_all(spark)
         return records.select(
-            F.col("key").cast("string").alias("window_label"),
-            F.conv(F.hex("value"), 16, -10).cast("long").alias("count"),
+            bytes_to_text("key").alias("window_label"),
+            bytes_to_long("value").alias("count"),
             "batch_id",
         )
 
@@ -470,7 +459,7 @@ class RolledUpQuarterJob(_PositionJob):
         self.published = self.table("quarter_totals_topic", RECORD_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = _session(batch)
+        spark = batch.sparkSession
         previous, fresh = self.take_in(batch, batch_id, decode=False)
         keyed = with_running_max(
             fresh.where(F.col("key").isNotNull()), seed=prog.seed(previous, "max_keyed_ms")
@@ -489,7 +478,7 @@ class RolledUpQuarterJob(_PositionJob):
         fresh.unpersist()
 
     def handle_ticks(self, ticks: DataFrame, batch_id: int) -> None:
-        spark = _session(ticks)
+        spark = ticks.sparkSession
         quarters = (
             ticks.where((F.col("kind") == "tick") & F.col("at_ts").isNotNull())
             .groupBy(previous_quarter_start(F.unix_millis("at_ts")).alias("window_start_ms"))
@@ -514,10 +503,7 @@ class RolledUpQuarterJob(_PositionJob):
         run_available(ticks, self.handle_ticks, f"{self.checkpoint}_ticks", f"{self.name}_ticks_{abs(hash(self.root)) % 10**8}")
 
     def result(self, spark: SparkSession) -> DataFrame:
-        records = self.published.read_all(spark)
-        return records.select(
-            win_start_from(records), F.conv(F.hex("value"), 16, -10).cast("long").alias("count")
-        )
+        return decoded_long_records(self.published.read_all(spark))
 
 
 class LandingJob(_PositionJob):
@@ -550,7 +536,7 @@ class ObservedRoutingJob(_PositionJob):
         self.metrics = self.table("hemisphere_metrics", TALLY_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = _session(batch)
+        spark = batch.sparkSession
         previous, fresh = self.take_in(batch, batch_id, decode=True, keep_value=True)
         lat = F.col("lat0")
         seen = Observation(f"hemispheres_{batch_id}")
@@ -591,7 +577,7 @@ class CountTopicLandingJob:
         return f"{self.root}/checkpoints/{self.name}"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = _session(batch)
+        spark = batch.sparkSession
         previous = self.progress.read_batch(spark, batch_id - 1)
         decoded = decode_count_records(batch)
         keys = ["topic", "msg_partition"]
@@ -628,6 +614,5 @@ __all__ = [
     "LandingJob",
     "ObservedRoutingJob",
     "RolledUpQuarterJob",
-    "TOPIC_KEY",
     "run_available",
 ]
