@@ -13,8 +13,8 @@ def decode_geo_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.decode_messages(geo_messages(spark, base_dir))
 
 
-def quarantine_malformed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages whose payload does not decode, kept as they arrived."""
+def rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch form of the quarantine: messages whose payload does not decode, as they arrived."""
     return ops.quarantine_malformed(geo_messages(spark, base_dir))
 
 
@@ -52,7 +52,7 @@ _START = sql_floor("ts_ms", 900000)
 DECODE_GEO_JSON_SQL = with_sql(
     "SELECT msg_partition, msg_offset, key, record_ts, valid, id, ts_ms, latitude, longitude FROM decoded"
 )
-QUARANTINE_MALFORMED_SQL = with_sql(
+REJECTED_MESSAGES_SQL = with_sql(
     "SELECT msg_partition, msg_offset, key, value, record_ts FROM decoded WHERE NOT valid"
 )
 EXTRACT_LATITUDE_SQL = with_sql("SELECT msg_partition, msg_offset, lat0 AS latitude FROM decoded")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geotide.functions.time import QUARTER_MS, floor_to, previous_quarter_start, window_label
 from geotide.operators import hemisphere as hemi
 from geotide.operators.messages import route_by_hemisphere
-from geotide.plans import counts
+from geotide.plans import counts, decode
 from geotide.plans.common import decoded, geo_messages, sql_floor, with_sql
 from geotide.plans.lookups import HEMISPHERE_TOTALS_SQL
 from geotide.session import new_run_dir
@@ -85,6 +85,13 @@ def rolled_up_quarter_job(spark: SparkSession, base_dir: str, root: str | None =
     return job.result(spark)
 
 
+def quarantine_malformed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write unreadable messages to a rejects table and valid ones on as positions; return the rejects."""
+    job = jobs.QuarantineJob(root or new_run_dir(spark, "quarantine_malformed"))
+    job.run(_positions(spark, base_dir))
+    return job.result(spark)
+
+
 def observe_hemispheres(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     job = jobs.ObservedRoutingJob(root or new_run_dir(spark, "observe_hemispheres"))
     job.run(_positions(spark, base_dir))
@@ -129,6 +136,7 @@ def held_label_counts(spark: SparkSession, base_dir: str, hold_ms: int = QUARTER
     return settled.select(window_label("_start", QUARTER_MS).alias("window_label"), "count")
 
 
+QUARANTINE_MALFORMED_SQL = decode.REJECTED_MESSAGES_SQL
 READ_GEO_STREAM_SQL = "SELECT DISTINCT msg_partition, msg_offset, key, value, record_ts FROM geo_messages"
 DEPLOYED_POSITION_JOB_SQL = counts.CLOSED_QUARTER_COUNTS_SQL
 PUBLISH_CLOSED_QUARTER_TOTALS_SQL = counts.CLOSED_QUARTER_COUNTS_SQL

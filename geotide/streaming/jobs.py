@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -525,6 +526,45 @@ class LandingJob(_PositionJob):
         return self.landed.read_all(spark).select(*RAW_COLUMNS)
 
 
+DECODED_SCHEMA = StructType(
+    [
+        StructField("msg_partition", IntegerType()),
+        StructField("msg_offset", _long),
+        StructField("key", _long),
+        StructField("record_ts", TimestampType()),
+        StructField("id", _long),
+        StructField("ts_ms", _long),
+        StructField("latitude", DoubleType()),
+        StructField("longitude", DoubleType()),
+    ]
+)
+
+
+class QuarantineJob(_PositionJob):
+    """Splits the stream into decoded positions and a rejects table of unreadable messages.
+
+    Rejects keep the message exactly as it arrived; valid messages go on as typed
+    positions. Neither output stops on a bad message.
+    """
+
+    name = "quarantine_malformed"
+
+    def __init__(self, root: str):
+        super().__init__(root)
+        self.rejects = self.table("rejects", GEO_MESSAGES_SCHEMA)
+        self.decoded = self.table("positions", DECODED_SCHEMA)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        previous, fresh = self.take_in(batch, batch_id, decode=True, keep_value=True)
+        self.rejects.write(fresh.where(~F.col("valid")), batch_id)
+        self.decoded.write(fresh.where(F.col("valid")), batch_id)
+        self.progress.write(prog.advance(previous, fresh), batch_id)
+        fresh.unpersist()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.rejects.read_all(spark).select(*RAW_COLUMNS)
+
+
 class ObservedRoutingJob(_PositionJob):
     """Passes messages through unchanged and reports north/south/other counts per batch."""
 
@@ -613,6 +653,7 @@ __all__ = [
     "LabelledQuarterJob",
     "LandingJob",
     "ObservedRoutingJob",
+    "QuarantineJob",
     "RolledUpQuarterJob",
     "run_available",
 ]

@@ -95,7 +95,7 @@ def test_null_key_and_equator(spark, tmp_path):
     assert _rows(decode.filter_northern(spark, folder), "msg_offset") == [(0,), (3,)]
     assert decode.filter_southern(spark, folder).count() == 0
     assert _rows(decode.drop_equator(spark, folder), "msg_offset") == [(0,), (3,)]
-    assert _rows(decode.quarantine_malformed(spark, folder), "msg_offset") == [(4,)]
+    assert _rows(decode.rejected_messages(spark, folder), "msg_offset") == [(4,)]
     tally = jobs.observe_hemispheres(spark, folder).first()
     assert (tally["northern"], tally["southern"], tally["other"]) == (2, 0, 3)
 

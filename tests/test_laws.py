@@ -50,7 +50,7 @@ def test_lateness_is_ordered(spark, odd):
 
 def test_rejects_add_up_to_the_quarantine(spark, odd):
     total = reports.rejects_by_hour(spark, odd).groupBy().sum("rejects").first()[0]
-    assert total == decode.quarantine_malformed(spark, odd).count()
+    assert total == decode.rejected_messages(spark, odd).count()
     valid = decode.decode_geo_json(spark, odd).where("valid").count()
     assert valid + total == decode.decode_geo_json(spark, odd).count()
 

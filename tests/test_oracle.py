@@ -10,7 +10,7 @@ from geotide.plans import archive, counts, decode, jobs, lookups, reports, topic
 
 CASES = [
     (decode, "decode_geo_json"),
-    (decode, "quarantine_malformed"),
+    (decode, "rejected_messages"),
     (decode, "extract_latitude"),
     (decode, "drop_equator"),
     (decode, "filter_northern"),
@@ -51,6 +51,7 @@ CASES = [
     (topics, "latest_published_totals"),
     (topics, "reconcile_published_quarters"),
     (jobs, "read_geo_stream"),
+    (jobs, "quarantine_malformed"),
     (jobs, "deployed_position_job"),
     (jobs, "publish_closed_quarter_totals"),
     (jobs, "export_quarters_since"),
