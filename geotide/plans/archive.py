@@ -40,7 +40,10 @@ def write_backfill(reports: DataFrame, out_dir: str) -> dict[str, str]:
         ("quarter_totals", totals),
         ("sliding_counts_by_id", sliding),
     ):
-        _window_day(df).write.mode("overwrite").partitionBy("window_day").parquet(paths[name])
+        # Rebalancing by day lets adaptive execution size the files of each day
+        # instead of every task writing a small file into every day folder.
+        days = _window_day(df).hint("rebalance", "window_day")
+        days.write.mode("overwrite").partitionBy("window_day").parquet(paths[name])
     reports.unpersist()
     return paths
 
