@@ -44,6 +44,7 @@ def deployed_position_job(spark: SparkSession, base_dir: str, root: str | None =
 def publish_closed_quarter_totals(
     spark: SparkSession, base_dir: str, root: str | None = None
 ) -> DataFrame:
+    """Publish each closed quarter's total once as 8-byte big-endian key and value."""
     job = jobs.ClosedQuarterJob(root or new_run_dir(spark, "publish_closed_quarter_totals"))
     job.run(_positions(spark, base_dir))
     return job.result(spark)
@@ -52,18 +53,21 @@ def publish_closed_quarter_totals(
 def export_quarters_since(
     spark: SparkSession, base_dir: str, root: str | None = None, initial_bookmark_ms: int = 0
 ) -> DataFrame:
+    """Publish the quarters closed since the saved bookmark, then move the bookmark."""
     job = jobs.ExportSinceJob(root or new_run_dir(spark, "export_quarters_since"), initial_bookmark_ms)
     job.run(_positions(spark, base_dir))
     return job.result(spark)
 
 
 def hemisphere_routing_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write northern and southern messages, unchanged, to two outputs; return both."""
     job = jobs.HemisphereRoutingJob(root or new_run_dir(spark, "hemisphere_routing_job"))
     job.run(_positions(spark, base_dir))
     return job.result(spark)
 
 
 def hemisphere_stats_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Keep running hemisphere totals and publish every change; return the current totals."""
     job = jobs.HemisphereStatsJob(root or new_run_dir(spark, "hemisphere_stats_job"))
     job.run(_positions(spark, base_dir))
     return job.result(spark)
@@ -72,12 +76,14 @@ def hemisphere_stats_job(spark: SparkSession, base_dir: str, root: str | None =
 def labelled_quarter_counts_job(
     spark: SparkSession, base_dir: str, root: str | None = None
 ) -> DataFrame:
+    """Count per payload-time quarter label and publish after a 15-minute hold."""
     job = jobs.LabelledQuarterJob(root or new_run_dir(spark, "labelled_quarter_counts_job"))
     job.run(_positions(spark, base_dir))
     return job.result(spark)
 
 
 def rolled_up_quarter_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Per-id counts rolled up into quarter totals, published at the ticks in ``lookups``."""
     job = jobs.RolledUpQuarterJob(root or new_run_dir(spark, "rolled_up_quarter_job"))
     job.run(_positions(spark, base_dir))
     ticks = spark.readStream.schema(LOOKUPS_SCHEMA).option("pathGlobFilter", "lookups.parquet").parquet(base_dir)
@@ -93,12 +99,14 @@ def quarantine_malformed(spark: SparkSession, base_dir: str, root: str | None =
 
 
 def observe_hemispheres(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Pass messages through and report north/south/other counts per batch; return their sums."""
     job = jobs.ObservedRoutingJob(root or new_run_dir(spark, "observe_hemispheres"))
     job.run(_positions(spark, base_dir))
     return job.result(spark)
 
 
 def read_count_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Land the count topics from the first record, keys and counts decoded."""
     job = jobs.CountTopicLandingJob(root or new_run_dir(spark, "read_count_stream"))
     job.run(count_record_stream(spark, base_dir, glob="count_topic_records.parquet"))
     return job.result(spark)

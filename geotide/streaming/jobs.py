@@ -16,6 +16,7 @@ takes in everything that has arrived and stops; calling it again resumes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -117,7 +118,7 @@ HOLD_MS = QUARTER_MS
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
     """Run ``handle`` over every micro-batch of what has arrived, then stop."""
     query = (
-        stream.writeStream.queryName(name)
+        stream.writeStream.queryName(f"{name}-{uuid.uuid4().hex[:8]}")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -161,7 +162,7 @@ class _PositionJob:
         raise NotImplementedError
 
     def run(self, stream: DataFrame) -> None:
-        run_available(stream, self.handle, self.checkpoint, f"{self.name}_{abs(hash(self.root)) % 10**8}")
+        run_available(stream, self.handle, self.checkpoint, self.name)
 
 
 class ClosedQuarterPublisher:
@@ -501,7 +502,7 @@ class RolledUpQuarterJob(_PositionJob):
         due.unpersist()
 
     def run_ticks(self, ticks: DataFrame) -> None:
-        run_available(ticks, self.handle_ticks, f"{self.checkpoint}_ticks", f"{self.name}_ticks_{abs(hash(self.root)) % 10**8}")
+        run_available(ticks, self.handle_ticks, f"{self.checkpoint}_ticks", f"{self.name}_ticks")
 
     def result(self, spark: SparkSession) -> DataFrame:
         return decoded_long_records(self.published.read_all(spark))
@@ -637,7 +638,7 @@ class CountTopicLandingJob:
         fresh.unpersist()
 
     def run(self, stream: DataFrame) -> None:
-        run_available(stream, self.handle, self.checkpoint, f"{self.name}_{abs(hash(self.root)) % 10**8}")
+        run_available(stream, self.handle, self.checkpoint, self.name)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.landed.read_all(spark).select(*COUNT_RECORDS_SCHEMA.fieldNames())
