@@ -62,3 +62,24 @@ def key_payload_mismatches(decoded: DataFrame) -> DataFrame:
     """Valid messages with a key that names another emitter than the payload id."""
     df = decoded.where(F.col("valid") & F.col("key").isNotNull() & (F.col("key") != F.col("id")))
     return df.select("msg_partition", "msg_offset", "key", "id", "record_ts")
+
+
+def emitter_report(timed: DataFrame) -> DataFrame:
+    """Per emitter (message key): activity and data quality in one aggregate.
+
+    ``timed`` holds decoded messages with a key and their stream time. Columns:
+    id, messages, rejects, key_mismatches, late_zero_grace, northern, southern,
+    first_record_ts, last_record_ts. A hot emitter is combined on the map side.
+    """
+    end = floor_to("record_ms", QUARTER_MS) + F.lit(QUARTER_MS)
+    lat = F.when(F.col("valid"), F.col("latitude"))
+    return timed.groupBy(F.col("key").alias("id")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(~F.col("valid")).alias("rejects"),
+        F.count_if(F.col("valid") & (F.col("id") != F.col("key"))).alias("key_mismatches"),
+        F.count_if(end <= F.col("stream_ms")).alias("late_zero_grace"),
+        F.count_if(lat > 0).alias("northern"),
+        F.count_if(lat < 0).alias("southern"),
+        F.min("record_ts").alias("first_record_ts"),
+        F.max("record_ts").alias("last_record_ts"),
+    )

@@ -3,9 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotide.operators import quality
-from geotide.plans.common import decoded, geo_messages, sql_floor, with_sql
+from geotide.operators.windows import with_stream_time
+from geotide.plans.common import SQL_DECODED, decoded, geo_messages, sql_floor, with_sql
+
+
+def emitter_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per emitter: messages, rejects, key mismatches, zero-grace late messages, hemispheres, time span.
+
+    Stream time is taken over the messages with a key, the population of the
+    per-emitter counts.
+    """
+    keyed = decoded(spark, base_dir).where(F.col("key").isNotNull())
+    return quality.emitter_report(with_stream_time(keyed))
 
 
 def rejects_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,3 +60,20 @@ KEY_PAYLOAD_MISMATCHES_SQL = with_sql(
     "SELECT msg_partition, msg_offset, key, id, record_ts FROM decoded "
     "WHERE valid AND key IS NOT NULL AND key <> id"
 )
+EMITTER_REPORT_SQL = with_sql(
+    f"""SELECT key AS id, count(*) AS messages,
+       count(*) FILTER (WHERE NOT valid) AS rejects,
+       count(*) FILTER (WHERE valid AND id <> key) AS key_mismatches,
+       count(*) FILTER (WHERE {sql_floor('record_ms', 900000)} + 900000 <= stream_ms) AS late_zero_grace,
+       count(*) FILTER (WHERE valid AND latitude > 0) AS northern,
+       count(*) FILTER (WHERE valid AND latitude < 0) AS southern,
+       min(record_ts) AS first_record_ts, max(record_ts) AS last_record_ts
+FROM timed GROUP BY key""",
+    SQL_DECODED
+    + """,
+  timed AS (
+    SELECT *, max(record_ms) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms
+    FROM decoded WHERE key IS NOT NULL
+  )""",
+)

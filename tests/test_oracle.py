@@ -43,6 +43,7 @@ CASES = [
     (lookups, "last_30_minutes_at"),
     (lookups, "answer_lookups"),
     (reports, "rejects_by_hour"),
+    (reports, "emitter_report"),
     (reports, "redelivery_report"),
     (reports, "clock_disagreements"),
     (reports, "key_payload_mismatches"),
