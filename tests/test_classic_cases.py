@@ -104,3 +104,20 @@ def test_hemispheres_fifteen_and_ten(spark, tmp_path):
     assert stats == [("northern_hemisphere", 15), ("southern_hemisphere", 10)]
     answers = _rows(lookups.hemisphere_count_lookup(spark, folder), "lookup_id", "count")
     assert answers == [(1, 15), (2, 10), (3, None)]
+
+
+def test_rollup_equals_direct_totals_on_clean_input(spark, hour_of_minutes):
+    folder, _ = hour_of_minutes
+    rolled = _rows(counts.rollup_quarter_hour(spark, folder), "window_start_ms", "count")
+    direct = _rows(counts.count_quarter_hour(spark, folder), "window_start_ms", "count")
+    assert rolled == direct
+
+
+def test_retention_and_grace_parameters(spark, hour_of_minutes):
+    folder, _ = hour_of_minutes
+    # T is 01:00; keeping 40 minutes leaves the windows starting after 00:20.
+    kept = counts.retain_recent_windows(spark, folder, retention_ms=40 * 60000)
+    assert sorted({r["window_start_ms"] for r in kept.collect()}) == [BASE_MS + i * Q for i in (2, 3, 4)]
+    prev = lookups.previous_quarter_start(spark, folder, grace_ms=5 * 60000).collect()
+    # Asked at 00:43:23 with 5 minutes of grace: floor(00:38:23) = 00:30, minus a quarter = 00:15.
+    assert {r["lookup_id"]: r["previous_start_ms"] for r in prev}[1] == BASE_MS + Q
