@@ -86,8 +86,13 @@ BACKFILL_ARCHIVE_COUNTS_SQL = (
     f"SELECT id, s AS window_start_ms, s + {QUARTER_MS} AS window_end_ms, count(*) AS count "
     f"FROM (SELECT id, {sql_floor('record_ms', QUARTER_MS)} AS s FROM {_DISTINCT}) GROUP BY 1, 2, 3"
 )
-ARCHIVE_HEMISPHERE_COUNTS_SQL = (
-    "SELECT hemisphere, count(*) AS count FROM (SELECT CASE WHEN isnan(latitude) THEN NULL "
-    "WHEN latitude > 0 THEN 'northern_hemisphere' WHEN latitude < 0 THEN 'southern_hemisphere' END "
-    f"AS hemisphere FROM {_DISTINCT}) WHERE hemisphere IS NOT NULL GROUP BY 1"
-)
+# Aggregate FILTER clauses, not WHERE: they are not pushed into the parquet scan,
+# whose statistics can hide NaN values from a pushed-down predicate.
+ARCHIVE_HEMISPHERE_COUNTS_SQL = f"""
+SELECT hemisphere, count FROM (
+  SELECT 'northern_hemisphere' AS hemisphere,
+         count(*) FILTER (WHERE latitude > 0 AND NOT isnan(latitude)) AS count FROM {_DISTINCT}
+  UNION ALL
+  SELECT 'southern_hemisphere' AS hemisphere,
+         count(*) FILTER (WHERE latitude < 0 AND NOT isnan(latitude)) AS count FROM {_DISTINCT}
+) WHERE count > 0"""
