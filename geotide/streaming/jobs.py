@@ -231,12 +231,31 @@ class DeployedPositionJob(_PositionJob):
         for df in (progress, keyed, fresh):
             df.unpersist()
 
+    def _compacted(self, table: BatchTable) -> BatchTable:
+        return BatchTable(f"{table.path}_compacted", PER_ID_SCHEMA)
+
     def per_id_counts(self, spark: SparkSession, table: BatchTable) -> DataFrame:
-        rows = table.read_all(spark)
+        """Current per-id counts: the latest compaction plus the increments after it."""
+        compacted = self._compacted(table).read_all(spark)
+        upto = compacted.agg(F.max("batch_id")).scalar()
+        base = compacted.where(F.col("batch_id") == upto).drop("batch_id")
+        later = table.read_all(spark).where(F.col("batch_id") > F.coalesce(upto, F.lit(-1)))
+        rows = base.unionByName(later.drop("batch_id"))
         return rows.groupBy("id", "window_start_ms", "window_end_ms").agg(
             F.sum("count").cast("long").alias("count")
         )
 
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the increments so far into one snapshot per table, so reads stay short.
+
+        The snapshot is written under the last batch id it covers; increments are
+        left in place for the operator's own retention.
+        """
+        for table in (self.quarter_by_id, self.sliding_by_id):
+            last = table.read_all(spark).agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                self._compacted(table).write(self.per_id_counts(spark, table), int(last))
+
     def quarter_counts_by_id(self, spark: SparkSession) -> DataFrame:
         return self.per_id_counts(spark, self.quarter_by_id)
 
