@@ -81,6 +81,8 @@ def test_partitions_are_judged_apart(spark, tmp_path):
 
 def test_null_key_and_equator(spark, tmp_path):
     folder = str(tmp_path)
+    # Made-up messages for the test: a null key, the equator twice, an
+    # out-of-range latitude and a truncated payload delivered twice.
     rows = [
         message(0, 0, None, payload(1, at(0), 10.0), at(0)),
         message(0, 1, 2, payload(2, at(1), 0.0), at(1)),
