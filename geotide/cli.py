@@ -1,6 +1,6 @@
 """Command line: run one query over a folder of tables and write or show its result.
 
-    spark-submit --py-files geotide.zip -m geotide run closed_quarter_counts s3a://bucket/positions \\
+    spark-submit --py-files geotide.zip geotide/cli.py run closed_quarter_counts s3a://bucket/positions \\
         --output s3a://bucket/results/closed_quarter_counts
     python -m geotide list
 
