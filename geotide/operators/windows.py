@@ -225,11 +225,6 @@ def totals_by_window(per_id: DataFrame) -> DataFrame:
     )
 
 
-def latest_record_ms(msgs: DataFrame) -> Column:
-    """Scalar subquery: the largest record time of all messages, epoch ms."""
-    return msgs.agg(F.max("record_ms").alias("t")).scalar()
-
-
 def closed_only(totals: DataFrame, t_ms: Column, size_ms: int = QUARTER_MS) -> DataFrame:
     """Windows whose end is at or before ``t_ms``."""
     return totals.where(F.col("window_start_ms") + F.lit(size_ms).cast("long") <= t_ms)

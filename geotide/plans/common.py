@@ -81,15 +81,6 @@ SQL_DECODED = SQL_MESSAGES + """,
     FROM checked
   )"""
 
-SQL_TIMED = SQL_DECODED + """,
-  timed AS (
-    SELECT *,
-           max(record_ms) OVER (PARTITION BY msg_partition ORDER BY msg_offset
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms
-    FROM decoded
-  )"""
-
-
 def sql_floor(expr: str, step: int) -> str:
     return f"(({expr}) - ((({expr}) % {step}) + {step}) % {step})"
 

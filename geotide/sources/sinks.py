@@ -15,7 +15,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from geotide.functions.codec import bytes_to_long, long_to_bytes, text_to_bytes
@@ -36,6 +35,7 @@ def text_key_records(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def decode_long_records(records: DataFrame, key_name: str, value_name: str) -> DataFrame:
+    """Records with a long key and a long value read back as two LONG columns."""
     return records.select(
         bytes_to_long("key").alias(key_name), bytes_to_long("value").alias(value_name)
     )
@@ -73,7 +73,3 @@ class BatchTable:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return spark.createDataFrame([], full)
             raise
-
-
-def with_batch_column(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -50,7 +50,7 @@ from geotide.functions.codec import bytes_to_long, bytes_to_text
 from geotide.operators.messages import NORTH, RAW_COLUMNS, SOUTH, hemisphere_of, messages, with_latitude
 from geotide.operators.ordering import with_running_max
 from geotide.operators.topics import decode_count_records
-from geotide.sources.sinks import BatchTable, long_records, text_key_records
+from geotide.sources.sinks import BatchTable, decode_long_records, long_records, text_key_records
 from geotide.sources.tables import GEO_MESSAGES_SCHEMA
 from geotide.streaming import progress as prog
 
@@ -190,14 +190,7 @@ class ClosedQuarterPublisher:
         merged.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return decoded_long_records(self.published.read_all(spark))
-
-
-def decoded_long_records(records: DataFrame) -> DataFrame:
-    """Published quarter records read back: window_start_ms, count."""
-    return records.select(
-        bytes_to_long("key").alias("window_start_ms"), bytes_to_long("value").alias("count")
-    )
+        return decode_long_records(self.published.read_all(spark), "window_start_ms", "count")
 
 
 class DeployedPositionJob(_PositionJob):
@@ -331,7 +324,7 @@ class ExportSinceJob(_PositionJob):
             df.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return decoded_long_records(self.published.read_all(spark))
+        return decode_long_records(self.published.read_all(spark), "window_start_ms", "count")
 
 
 class HemisphereRoutingJob(_PositionJob):
@@ -524,7 +517,7 @@ class RolledUpQuarterJob(_PositionJob):
         run_available(ticks, self.handle_ticks, f"{self.checkpoint}_ticks", f"{self.name}_ticks")
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return decoded_long_records(self.published.read_all(spark))
+        return decode_long_records(self.published.read_all(spark), "window_start_ms", "count")
 
 
 class LandingJob(_PositionJob):
