@@ -65,6 +65,16 @@ def messages(raw: DataFrame, *, decode: bool = False, keep_value: bool = False)
     return df.withColumn("record_ms", epoch_ms("record_ts"))
 
 
+def typed_positions(positions: DataFrame) -> DataFrame:
+    """The decoded-message frame from a table of already decoded, valid positions.
+
+    ``positions`` has msg_partition, msg_offset, key, record_ts, id, ts_ms,
+    latitude and longitude, one row per message (as the quarantine job writes
+    them), so the counting operators can run without parsing payloads again.
+    """
+    return positions.withColumn("valid", F.lit(True)).withColumn("record_ms", epoch_ms("record_ts"))
+
+
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Typed payload fields and a validity flag for every message."""
     return messages(raw, decode=True).select(
