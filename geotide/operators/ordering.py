@@ -19,7 +19,7 @@ small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_OFFSETS = 1 << 15
@@ -30,31 +30,39 @@ def _block_start(offset: str, block_offsets: int):
     return o - F.pmod(o, F.lit(block_offsets).cast("long"))
 
 
-def with_running_max(
+def with_running_maxima(
     df: DataFrame,
+    values: dict[str, Column],
     *,
     sequence: str = "msg_partition",
     order: str = "msg_offset",
-    value: str = "record_ms",
-    out: str = "stream_ms",
-    seed: DataFrame | None = None,
+    seeds: dict[str, DataFrame] | None = None,
     block_offsets: int = DEFAULT_BLOCK_OFFSETS,
 ) -> DataFrame:
-    """Adds ``out`` = max of ``value`` over rows of the same ``sequence`` with ``order`` up to this row's.
+    """Adds, for each ``out -> value`` pair, the running max of ``value`` in (sequence, order) order.
 
-    ``df`` must hold one row per (sequence, order). ``seed`` is an optional table
-    ``(sequence, seed_max)`` of maxima carried over from earlier input (used by
-    incremental jobs); it is folded into every row of its sequence.
+    ``df`` must hold one row per (sequence, order). Null values are skipped, so a
+    value masked to a subset of rows (``when(cond, x)``) gives that subset's
+    running max, and several subsets share one scan. ``seeds`` optionally maps an
+    output to a table ``(sequence, seed_max)`` of maxima carried over from
+    earlier input, folded into every row of its sequence.
     """
     blk = "_blk"
+    outs = list(values)
     keyed = df.withColumn(blk, _block_start(order, block_offsets))
-    blocks = keyed.groupBy(sequence, blk).agg(F.max(value).alias("_block_max"))
+    for out, expr in values.items():
+        keyed = keyed.withColumn(f"_v_{out}", expr)
+    blocks = keyed.groupBy(sequence, blk).agg(
+        *[F.max(f"_v_{out}").alias(f"_b_{out}") for out in outs]
+    )
     before = Window.partitionBy(sequence).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    prior = blocks.select(sequence, blk, F.max("_block_max").over(before).alias("_prior"))
-    if seed is not None:
-        prior = prior.join(seed, sequence, "left").select(
-            sequence, blk, F.greatest("_prior", "seed_max").alias("_prior")
-        )
+    prior = blocks.select(
+        sequence, blk, *[F.max(f"_b_{out}").over(before).alias(f"_p_{out}") for out in outs]
+    )
+    for out, seed in (seeds or {}).items():
+        renamed = seed.select(sequence, F.col("seed_max").alias(f"_s_{out}"))
+        prior = prior.join(renamed, sequence, "left")
+        prior = prior.withColumn(f"_p_{out}", F.greatest(f"_p_{out}", f"_s_{out}")).drop(f"_s_{out}")
     # Every block has a row in ``prior``; a left join keeps both branches' inputs
     # identical, so Spark reuses one shuffle of the messages for both.
     joined = keyed.join(prior, [sequence, blk], "left")
@@ -63,8 +71,34 @@ def with_running_max(
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return joined.withColumn(out, F.greatest(F.col("_prior"), F.max(value).over(upto))).drop(
-        blk, "_prior"
+    for out in outs:
+        joined = joined.withColumn(out, F.greatest(F.col(f"_p_{out}"), F.max(f"_v_{out}").over(upto)))
+    return joined.drop(blk, *[f"_v_{out}" for out in outs], *[f"_p_{out}" for out in outs])
+
+
+def with_running_max(
+    df: DataFrame,
+    *,
+    sequence: str = "msg_partition",
+    order: str = "msg_offset",
+    value: str = "record_ms",
+    out: str = "stream_ms",
+    seed: DataFrame | None = None,
+    block_offsets: int = DEFAULT_BLOCK_OFFSETS,
+) -> DataFrame:
+    """Adds ``out`` = max of ``value`` over rows of the same ``sequence`` with ``order`` up to this row's.
+
+    ``df`` must hold one row per (sequence, order). ``seed`` is an optional table
+    ``(sequence, seed_max)`` of maxima carried over from earlier input (used by
+    incremental jobs); it is folded into every row of its sequence.
+    """
+    return with_running_maxima(
+        df,
+        {out: F.col(value)},
+        sequence=sequence,
+        order=order,
+        seeds={out: seed} if seed is not None else None,
+        block_offsets=block_offsets,
     )
 
 

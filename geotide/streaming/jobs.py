@@ -48,7 +48,7 @@ from geotide.operators import hemisphere as hemi
 from geotide.operators import windows as win
 from geotide.functions.codec import bytes_to_long, bytes_to_text
 from geotide.operators.messages import NORTH, RAW_COLUMNS, SOUTH, hemisphere_of, messages, with_latitude
-from geotide.operators.ordering import with_running_max
+from geotide.operators.ordering import with_running_max, with_running_maxima
 from geotide.operators.topics import decode_count_records
 from geotide.sources.sinks import BatchTable, decode_long_records, long_records, text_key_records
 from geotide.sources.tables import GEO_MESSAGES_SCHEMA
@@ -212,16 +212,27 @@ class DeployedPositionJob(_PositionJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         previous, fresh = self.take_in(batch, batch_id, decode=True)
-        keyed = with_running_max(
-            fresh.where(F.col("key").isNotNull()), seed=prog.seed(previous, "max_keyed_ms")
+        # One ordered scan gives both stream times: over messages with a key
+        # (per-id counts) and over valid messages (quarter totals).
+        timed = with_running_maxima(
+            fresh,
+            {
+                "_keyed_ms": F.when(F.col("key").isNotNull(), F.col("record_ms")),
+                "_valid_ms": F.when(F.col("valid"), F.col("record_ms")),
+            },
+            seeds={
+                "_keyed_ms": prog.seed(previous, "max_keyed_ms"),
+                "_valid_ms": prog.seed(previous, "max_valid_ms"),
+            },
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        valid = with_running_max(fresh.where(F.col("valid")), seed=prog.seed(previous, "max_valid_ms"))
+        keyed = timed.where(F.col("key").isNotNull()).withColumnRenamed("_keyed_ms", "stream_ms")
+        valid = timed.where(F.col("valid")).withColumnRenamed("_valid_ms", "stream_ms")
         self.quarter_by_id.write(win.count_by_id_tumbling(keyed, grace_ms=QUARTER_GRACE_MS), batch_id)
         self.sliding_by_id.write(win.count_by_id_sliding(keyed, grace_ms=SLIDING_GRACE_MS), batch_id)
         progress = prog.advance(previous, fresh).persist(StorageLevel.MEMORY_AND_DISK)
         self.closed.step(valid, progress, batch_id)
         self.progress.write(progress, batch_id)
-        for df in (progress, keyed, fresh):
+        for df in (progress, timed, fresh):
             df.unpersist()
 
     def _compacted(self, table: BatchTable) -> BatchTable:
