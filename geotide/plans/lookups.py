@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotide.functions import time as tb
 from geotide.operators import hemisphere as hemi
 from geotide.functions.time import QUARTER_GRACE_MS, SLIDING_GRACE_MS
 from geotide.operators import lookups as lk
 from geotide.operators import windows as win
+from geotide.operators.ordering import with_running_maxima
 from geotide.plans import counts
 from geotide.plans.common import SQL_DECODED, decoded, sql_floor, with_sql
 from geotide.sources.tables import read_lookups
@@ -71,15 +73,28 @@ def last_30_minutes_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def answer_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every question answered by its kind in one join against a union of answer tables."""
-    keyed = counts.keyed_messages(spark, base_dir)
+    """Every question answered by its kind in one join against a union of answer tables.
+
+    The messages are decoded once, and one ordered scan gives the stream times
+    of both populations the answers need (messages with a key, valid messages).
+    """
+    msgs = decoded(spark, base_dir)
+    timed = with_running_maxima(
+        msgs,
+        {
+            "_keyed_ms": F.when(F.col("key").isNotNull(), F.col("record_ms")),
+            "_valid_ms": F.when(F.col("valid"), F.col("record_ms")),
+        },
+    )
+    keyed = timed.where(F.col("key").isNotNull()).withColumnRenamed("_keyed_ms", "stream_ms")
+    valid = timed.where(F.col("valid")).withColumnRenamed("_valid_ms", "stream_ms")
     return lk.answer_all(
         read_lookups(spark, base_dir),
-        quarter_totals=counts.count_quarter_hour(spark, base_dir),
+        quarter_totals=win.count_tumbling(valid, grace_ms=0),
         quarter_by_id_totals=win.count_tumbling(keyed, grace_ms=QUARTER_GRACE_MS),
         sliding_totals=win.count_sliding(keyed, grace_ms=SLIDING_GRACE_MS),
         rolled_up=win.count_tumbling(keyed, grace_ms=0),
-        hemispheres=hemisphere_totals(spark, base_dir),
+        hemispheres=hemi.hemisphere_totals(msgs),
     )
 
 
