@@ -93,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command line; returns the process exit code."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(QUERIES)))

@@ -63,4 +63,5 @@ def window_label(start_ms: Column | str, size_ms: int = QUARTER_MS) -> Column:
 
 
 def ms_to_timestamp(ms: Column | str) -> Column:
+    """TIMESTAMP of an epoch-millisecond LONG column."""
     return F.timestamp_millis(_col(ms))

@@ -97,6 +97,7 @@ def with_latitude(decoded: DataFrame, name: str = "lat0") -> DataFrame:
 
 
 def extract_latitude(raw: DataFrame) -> DataFrame:
+    """Latitude of every message, 0.0 for an unusable payload; -0.0 is kept."""
     return with_latitude(messages(raw, decode=True)).select(
         "msg_partition", "msg_offset", F.col("lat0").alias("latitude")
     )
@@ -120,10 +121,12 @@ def drop_equator(raw: DataFrame) -> DataFrame:
 
 
 def filter_northern(raw: DataFrame) -> DataFrame:
+    """Messages whose latitude is above 0, as they arrived."""
     return _routed(raw).where(F.col("lat0") > 0).select(*RAW_COLUMNS)
 
 
 def filter_southern(raw: DataFrame) -> DataFrame:
+    """Messages whose latitude is below 0, as they arrived."""
     return _routed(raw).where(F.col("lat0") < 0).select(*RAW_COLUMNS)
 
 

@@ -61,6 +61,7 @@ def backfill_archive_counts(
 
 
 def archive_hemisphere_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct archived reports per hemisphere; the equator and NaN latitudes count for neither."""
     reports = arc.distinct_reports(read_position_archive(spark, base_dir))
     return arc.archive_hemisphere_totals(reports)
 

@@ -15,6 +15,7 @@ from geotide.sources.tables import read_geo_messages
 
 
 def geo_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw position topic of a folder of tables."""
     return read_geo_messages(spark, base_dir)
 
 
@@ -82,8 +83,10 @@ SQL_DECODED = SQL_MESSAGES + """,
   )"""
 
 def sql_floor(expr: str, step: int) -> str:
+    """DuckDB expression flooring ``expr`` to a multiple of ``step``, also below 0."""
     return f"(({expr}) - ((({expr}) % {step}) + {step}) % {step})"
 
 
 def with_sql(body: str, fragment: str = SQL_DECODED) -> str:
+    """A DuckDB query with the given CTE fragment in front of ``body``."""
     return "WITH" + fragment + "\n" + body

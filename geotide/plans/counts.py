@@ -116,6 +116,7 @@ def late_events_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def totals_by_quarter_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total over emitters of the per-emitter quarter counts, per window, in window order."""
     return win.totals_by_window(count_quarter_hour_by_id(spark, base_dir))
 
 
@@ -126,11 +127,13 @@ def totals_by_sliding_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hemisphere_counts_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid messages per record-time quarter and hemisphere, nothing late: a history for backfills."""
     msgs = messages(geo_messages(spark, base_dir), decode=True)
     return hemi.hemisphere_counts_by_window(msgs, QUARTER_MS)
 
 
 def hemisphere_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running total of its hemisphere just after each counted message, as a changelog publishes it."""
     msgs = messages(geo_messages(spark, base_dir), decode=True)
     return hemi.hemisphere_changelog(msgs).drop("record_ts")
 

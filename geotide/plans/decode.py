@@ -24,26 +24,32 @@ def extract_latitude(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_equator(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages off the equator; unreadable payloads read as latitude 0 and are dropped."""
     return ops.drop_equator(geo_messages(spark, base_dir))
 
 
 def filter_northern(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages with latitude above 0, unchanged."""
     return ops.filter_northern(geo_messages(spark, base_dir))
 
 
 def filter_southern(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages with latitude below 0, unchanged."""
     return ops.filter_southern(geo_messages(spark, base_dir))
 
 
 def key_by_hemisphere(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message labelled with its hemisphere name (the equator falls south)."""
     return ops.key_by_hemisphere(geo_messages(spark, base_dir))
 
 
 def key_by_quarter_start(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message keyed by the start of its payload-time quarter hour."""
     return ops.key_by_quarter_start(geo_messages(spark, base_dir))
 
 
 def key_by_quarter_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message keyed by its payload-time quarter label "<start>/<end>"."""
     return ops.key_by_quarter_label(geo_messages(spark, base_dir))
 
 

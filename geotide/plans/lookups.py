@@ -47,14 +47,17 @@ def count_by_hemisphere(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hemisphere_count_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current total for each hemisphere question; the name must match exactly."""
     return lk.hemisphere_lookup(read_lookups(spark, base_dir), hemisphere_totals(spark, base_dir))
 
 
 def quarter_count_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total of the quarter holding each asked time, open or closed."""
     return lk.quarter_total_at(read_lookups(spark, base_dir), counts.count_quarter_hour(spark, base_dir))
 
 
 def quarter_counts_by_id_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every emitter's count in the quarter holding each asked time, with the sum over emitters."""
     per_id = counts.count_quarter_hour_by_id(spark, base_dir)
     return lk.per_id_at(read_lookups(spark, base_dir), per_id, "quarter_by_id", tb.quarter_start)
 

@@ -75,6 +75,7 @@ QUARTER_TOPIC = "positions.quarter.totals"
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a table stored as ``<name>.parquet`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -85,16 +86,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_geo_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw position messages."""
     return read_table(spark, base_dir, "geo_messages")
 
 
 def read_position_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed position history."""
     return read_table(spark, base_dir, "position_archive")
 
 
 def read_count_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the published count topics."""
     return read_table(spark, base_dir, "count_topic_records")
 
 
 def read_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions about the results."""
     return read_table(spark, base_dir, "lookups")
