@@ -61,6 +61,7 @@ QUERIES: dict[str, Query] = {
     "clock_disagreements": reports.clock_disagreements,
     "key_payload_mismatches": reports.key_payload_mismatches,
     "emitter_report": reports.emitter_report,
+    "partition_lateness": reports.partition_lateness,
     "backfill_archive_counts": archive.backfill_archive_counts,
     "archive_hemisphere_counts": archive.archive_hemisphere_counts,
     "publish_geo_json": archive.publish_geo_json,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotide.functions.time import HOUR_MS, QUARTER_MS, floor_to, ms_to_timestamp
+from geotide.functions.time import HOUR_MS, QUARTER_GRACE_MS, QUARTER_MS, floor_to, ms_to_timestamp
 
 
 def rejects_by_hour(decoded: DataFrame) -> DataFrame:
@@ -83,3 +83,18 @@ def emitter_report(timed: DataFrame) -> DataFrame:
         F.min("record_ts").alias("first_record_ts"),
         F.max("record_ts").alias("last_record_ts"),
     )
+
+
+def partition_lateness(timed: DataFrame) -> DataFrame:
+    """Per topic partition: messages, late ones under zero and default grace, and the largest delay.
+
+    ``timed`` holds messages with their stream time; the delay of a message is
+    how far its record time trails the stream time it arrived at.
+    """
+    end = floor_to("record_ms", QUARTER_MS) + F.lit(QUARTER_MS)
+    return timed.groupBy("msg_partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(end <= F.col("stream_ms")).alias("late_zero_grace"),
+        F.count_if(end + F.lit(QUARTER_GRACE_MS) <= F.col("stream_ms")).alias("late_default_grace"),
+        F.max(F.col("stream_ms") - F.col("record_ms")).alias("max_delay_ms"),
+    )

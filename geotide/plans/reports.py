@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotide.operators import quality
+from geotide.operators.messages import messages
 from geotide.operators.windows import with_stream_time
 from geotide.plans.common import SQL_DECODED, decoded, geo_messages, sql_floor, with_sql
 
@@ -20,6 +21,11 @@ def emitter_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.emitter_report(with_stream_time(keyed))
 
 
+def partition_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: messages, late ones under zero and default grace, largest delay in ms."""
+    return quality.partition_lateness(with_stream_time(messages(geo_messages(spark, base_dir))))
+
+
 def rejects_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per record-time hour: messages, rejected payloads and missing keys."""
     return quality.rejects_by_hour(decoded(spark, base_dir))
@@ -77,3 +83,14 @@ FROM timed GROUP BY key""",
     FROM decoded WHERE key IS NOT NULL
   )""",
 )
+PARTITION_LATENESS_SQL = f"""
+WITH msgs AS (SELECT DISTINCT msg_partition, msg_offset, epoch_ms(record_ts) AS record_ms FROM geo_messages),
+     timed AS (
+       SELECT *, max(record_ms) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stream_ms
+       FROM msgs)
+SELECT msg_partition, count(*) AS messages,
+       count(*) FILTER (WHERE {sql_floor('record_ms', 900000)} + 900000 <= stream_ms) AS late_zero_grace,
+       count(*) FILTER (WHERE {sql_floor('record_ms', 900000)} + 900000 + 85500000 <= stream_ms) AS late_default_grace,
+       max(stream_ms - record_ms) AS max_delay_ms
+FROM timed GROUP BY msg_partition"""

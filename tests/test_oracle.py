@@ -44,6 +44,7 @@ CASES = [
     (lookups, "answer_lookups"),
     (reports, "rejects_by_hour"),
     (reports, "emitter_report"),
+    (reports, "partition_lateness"),
     (reports, "redelivery_report"),
     (reports, "clock_disagreements"),
     (reports, "key_payload_mismatches"),
