@@ -6,7 +6,7 @@
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are whatever spark-submit or the
-environment configures.
+environment configures; the web UI is left off.
 """
 
 from __future__ import annotations
@@ -99,7 +99,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(sorted(QUERIES)))
         return 0
-    spark = SparkSession.builder.appName(f"geotide-{args.query}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"geotide-{args.query}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = QUERIES[args.query](spark, args.tables)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
