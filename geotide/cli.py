@@ -67,6 +67,7 @@ QUERIES: dict[str, Query] = {
     "publish_geo_json": archive.publish_geo_json,
     "latest_published_totals": topics.latest_published_totals,
     "reconcile_published_quarters": topics.reconcile_published_quarters,
+    "quarter_republications": topics.quarter_republications,
     "read_geo_stream": jobs.read_geo_stream,
     "quarantine_malformed": jobs.quarantine_malformed,
     "deployed_position_job": jobs.deployed_position_job,

@@ -76,3 +76,32 @@ def reconcile(published: DataFrame, recomputed: DataFrame) -> DataFrame:
         "recomputed",
         (F.col("published") - F.col("recomputed")).alias("diff"),
     )
+
+
+def quarter_republications(records: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Quarters published more than once on the quarter topic with differing counts.
+
+    Per quarter key: how many records carry a count, the first and the latest
+    published count (by record_ts, msg_partition, msg_offset) and the total
+    recomputed from the messages. Deletion markers and values that are not 8
+    bytes are left out. All per-key work is partial aggregation.
+    """
+    df = records.where(F.col("topic") == F.lit(QUARTER_TOPIC)).dropDuplicates(TOPIC_KEY)
+    df = df.withColumn("_count", bytes_to_long("value")).where(F.col("_count").isNotNull())
+    order = F.struct("record_ts", "msg_partition", "msg_offset", "_count")
+    per_key = df.groupBy("key").agg(
+        F.count(F.lit(1)).alias("publications"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"),
+        F.min("_count").alias("_low"),
+        F.max("_count").alias("_high"),
+    )
+    changed = per_key.where((F.col("publications") > 1) & (F.col("_low") != F.col("_high")))
+    keyed = changed.select(
+        bytes_to_long("key").alias("window_start_ms"),
+        "publications",
+        F.col("_first._count").alias("first_count"),
+        F.col("_last._count").alias("latest_count"),
+    ).where(F.col("window_start_ms").isNotNull())
+    rec = recomputed.select("window_start_ms", F.col("count").alias("recomputed"))
+    return keyed.join(rec, "window_start_ms", "left")

@@ -20,6 +20,13 @@ def reconcile_published_quarters(spark: SparkSession, base_dir: str) -> DataFram
     return topics.reconcile(published, counts.closed_quarter_counts(spark, base_dir))
 
 
+def quarter_republications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarters published more than once with differing counts, beside the recomputed total."""
+    return topics.quarter_republications(
+        read_count_topic_records(spark, base_dir), counts.closed_quarter_counts(spark, base_dir)
+    )
+
+
 def _be_long(col: str) -> str:
     # 8 bytes, big-endian, two's complement.
     return (
@@ -57,3 +64,29 @@ SELECT coalesce(p.window_start_ms, r.window_start_ms) AS window_start_ms, p.publ
        r.count AS recomputed, p.published - r.count AS diff
 FROM (SELECT * FROM published WHERE window_start_ms IS NOT NULL) p
 FULL OUTER JOIN recomputed r ON p.window_start_ms = r.window_start_ms"""
+
+QUARTER_REPUBLICATIONS_SQL = f"""
+WITH recs AS (
+    SELECT DISTINCT topic, msg_partition, msg_offset, key, value, record_ts FROM count_topic_records
+    WHERE topic = 'positions.quarter.totals'
+  ),
+  vals AS (SELECT *, {_be_long('value')} AS cnt FROM recs),
+  kept AS (SELECT * FROM vals WHERE cnt IS NOT NULL),
+  ranked AS (
+    SELECT key, cnt,
+           row_number() OVER (PARTITION BY key ORDER BY record_ts, msg_partition, msg_offset) AS first_rank,
+           row_number() OVER (PARTITION BY key ORDER BY record_ts DESC, msg_partition DESC, msg_offset DESC) AS last_rank,
+           count(*) OVER (PARTITION BY key) AS publications,
+           min(cnt) OVER (PARTITION BY key) AS low, max(cnt) OVER (PARTITION BY key) AS high
+    FROM kept
+  ),
+  changed AS (
+    SELECT {_be_long('key')} AS window_start_ms, any_value(publications) AS publications,
+           max(CASE WHEN first_rank = 1 THEN cnt END) AS first_count,
+           max(CASE WHEN last_rank = 1 THEN cnt END) AS latest_count
+    FROM ranked WHERE publications > 1 AND low <> high GROUP BY key
+  ),
+  recomputed AS ({counts.CLOSED_QUARTER_COUNTS_SQL})
+SELECT c.window_start_ms, c.publications, c.first_count, c.latest_count, r.count AS recomputed
+FROM changed c LEFT JOIN recomputed r ON r.window_start_ms = c.window_start_ms
+WHERE c.window_start_ms IS NOT NULL"""

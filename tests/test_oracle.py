@@ -52,6 +52,7 @@ CASES = [
     (archive, "archive_hemisphere_counts"),
     (topics, "latest_published_totals"),
     (topics, "reconcile_published_quarters"),
+    (topics, "quarter_republications"),
     (jobs, "read_geo_stream"),
     (jobs, "quarantine_malformed"),
     (jobs, "deployed_position_job"),
