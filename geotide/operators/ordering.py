@@ -9,7 +9,12 @@ into one task. These scans cut every ordered sequence into blocks of at most
    blocks of each sequence; that table has one row per block, so it is small
    (numbering across sequences adds a table of one row per sequence);
 2. join the prefix back on the block key and finish with a window inside each
-   block, partitioned by the block, so no task holds more than one block.
+   block, partitioned by the block, so no window partition is larger than one
+   block, however large the topic partition.
+
+Running maxima of several row subsets (say, messages with a key and messages
+with a valid payload) share one scan: each subset's value is masked to null
+outside it, and ``max`` skips nulls.
 
 The join is an ordinary equi-join on the block key: the large side is shuffled
 once by that key, which is also the partitioning the in-block window needs. Spark
