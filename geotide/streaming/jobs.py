@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -127,6 +128,23 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
     query.awaitTermination()
 
 
+def start_continuous(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    name: str,
+    processing_time: str,
+) -> StreamingQuery:
+    """Start ``handle`` on a fixed processing-time trigger and return the running query."""
+    return (
+        stream.writeStream.queryName(f"{name}-{uuid.uuid4().hex[:8]}")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=processing_time)
+        .start()
+    )
+
+
 def latest_snapshot(spark: SparkSession, table: BatchTable) -> DataFrame:
     """Rows of the most recent batch of a snapshot table."""
     rows = table.read_all(spark)
@@ -162,8 +180,13 @@ class _PositionJob:
         raise NotImplementedError
 
     def run(self, stream: DataFrame) -> None:
+        """Take in everything that has arrived, then stop."""
         run_available(stream, self.handle, self.checkpoint, self.name)
 
+    def start(self, stream: DataFrame, processing_time: str = "1 minute") -> StreamingQuery:
+        """Run as a long-lived query, one micro-batch per ``processing_time``; the caller stops it."""
+        return start_continuous(stream, self.handle, self.checkpoint, self.name, processing_time)
+
 
 class ClosedQuarterPublisher:
     """Publishes each closed quarter's total once; keeps running totals per quarter."""
@@ -661,8 +684,13 @@ class CountTopicLandingJob:
         fresh.unpersist()
 
     def run(self, stream: DataFrame) -> None:
+        """Take in everything that has arrived, then stop."""
         run_available(stream, self.handle, self.checkpoint, self.name)
 
+    def start(self, stream: DataFrame, processing_time: str = "1 minute") -> StreamingQuery:
+        """Run as a long-lived query, one micro-batch per ``processing_time``; the caller stops it."""
+        return start_continuous(stream, self.handle, self.checkpoint, self.name, processing_time)
+
     def result(self, spark: SparkSession) -> DataFrame:
         return self.landed.read_all(spark).select(*COUNT_RECORDS_SCHEMA.fieldNames())
 
@@ -680,4 +708,5 @@ __all__ = [
     "QuarantineJob",
     "RolledUpQuarterJob",
     "run_available",
+    "start_continuous",
 ]
