@@ -43,18 +43,26 @@ def decode_long_records(records: DataFrame, key_name: str, value_name: str) -> D
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A parquet table written one micro-batch at a time."""
+    """A parquet table written one micro-batch at a time.
+
+    ``partition_by`` names columns that further partition each batch folder
+    (for example the record date of landed messages), so readers filtering on
+    them skip whole folders; they are not part of ``schema`` and appear as extra
+    columns when the table is read.
+    """
 
     path: str
     schema: StructType
+    partition_by: tuple[str, ...] = ()
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            self.batch_path(batch_id)
-        )
+        writer = df.select(*self.schema.fieldNames(), *self.partition_by).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self.batch_path(batch_id))
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows one batch wrote; empty before the first batch."""

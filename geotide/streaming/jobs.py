@@ -36,6 +36,7 @@ from pyspark.sql.types import (
 )
 
 from geotide.functions.time import (
+    DAY_MS,
     QUARTER_GRACE_MS,
     QUARTER_MS,
     SLIDING_GRACE_MS,
@@ -115,6 +116,14 @@ TOPIC_PROGRESS_SCHEMA = StructType(
 
 HOLD_MS = QUARTER_MS
 
+# Landed messages are also partitioned by the UTC day of their record time.
+BY_RECORD_DATE = ("record_date",)
+
+
+def with_record_date(df: DataFrame) -> DataFrame:
+    """Adds ``record_date``, the UTC day of ``record_ms``, independent of the session time zone."""
+    return df.withColumn("record_date", F.date_from_unix_date(F.floor(F.col("record_ms") / DAY_MS).cast("int")))
+
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
     """Run ``handle`` over every micro-batch of what has arrived, then stop."""
@@ -161,8 +170,8 @@ class _PositionJob:
         self.root = root.rstrip("/")
         self.progress = self.table("progress", prog.PROGRESS_SCHEMA)
 
-    def table(self, name: str, schema: StructType) -> BatchTable:
-        return BatchTable(f"{self.root}/tables/{name}", schema)
+    def table(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> BatchTable:
+        return BatchTable(f"{self.root}/tables/{name}", schema, partition_by)
 
     @property
     def checkpoint(self) -> str:
@@ -561,11 +570,11 @@ class LandingJob(_PositionJob):
 
     def __init__(self, root: str):
         super().__init__(root)
-        self.landed = self.table("geo_messages", GEO_MESSAGES_SCHEMA)
+        self.landed = self.table("geo_messages", GEO_MESSAGES_SCHEMA, BY_RECORD_DATE)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         previous, fresh = self.take_in(batch, batch_id, decode=False, keep_value=True)
-        self.landed.write(fresh, batch_id)
+        self.landed.write(with_record_date(fresh), batch_id)
         self.progress.write(prog.advance(previous, fresh), batch_id)
         fresh.unpersist()
 
@@ -598,13 +607,14 @@ class QuarantineJob(_PositionJob):
 
     def __init__(self, root: str):
         super().__init__(root)
-        self.rejects = self.table("rejects", GEO_MESSAGES_SCHEMA)
-        self.decoded = self.table("positions", DECODED_SCHEMA)
+        self.rejects = self.table("rejects", GEO_MESSAGES_SCHEMA, BY_RECORD_DATE)
+        self.decoded = self.table("positions", DECODED_SCHEMA, BY_RECORD_DATE)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         previous, fresh = self.take_in(batch, batch_id, decode=True, keep_value=True)
-        self.rejects.write(fresh.where(~F.col("valid")), batch_id)
-        self.decoded.write(fresh.where(F.col("valid")), batch_id)
+        dated = with_record_date(fresh)
+        self.rejects.write(dated.where(~F.col("valid")), batch_id)
+        self.decoded.write(dated.where(F.col("valid")), batch_id)
         self.progress.write(prog.advance(previous, fresh), batch_id)
         fresh.unpersist()
 
