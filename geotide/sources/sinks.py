@@ -45,23 +45,28 @@ def decode_long_records(records: DataFrame, key_name: str, value_name: str) -> D
 class BatchTable:
     """A parquet table written one micro-batch at a time.
 
-    ``partition_by`` names columns that further partition each batch folder
-    (for example the record date of landed messages), so readers filtering on
-    them skip whole folders; they are not part of ``schema`` and appear as extra
-    columns when the table is read.
+    ``partition_fields`` name typed columns that further partition each batch
+    folder (for example the record day of landed messages), so readers filtering
+    on them skip whole folders. They are not part of ``schema`` and appear as
+    extra columns when the whole table is read.
     """
 
     path: str
     schema: StructType
-    partition_by: tuple[str, ...] = ()
+    partition_fields: tuple[StructField, ...] = ()
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
+    @property
+    def partition_names(self) -> list[str]:
+        return [f.name for f in self.partition_fields]
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        writer = df.select(*self.schema.fieldNames(), *self.partition_by).write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+        names = self.partition_names
+        writer = df.select(*self.schema.fieldNames(), *names).write.mode("overwrite")
+        if names:
+            writer = writer.partitionBy(*names)
         writer.parquet(self.batch_path(batch_id))
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -72,7 +77,9 @@ class BatchTable:
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         """All batches together, with their ``batch_id``; empty if nothing was written."""
-        full = StructType([*self.schema.fields, StructField("batch_id", LongType())])
+        full = StructType(
+            [*self.schema.fields, StructField("batch_id", LongType()), *self.partition_fields]
+        )
         try:
             return spark.read.schema(full).option("basePath", self.path).parquet(
                 f"{self.path}/batch_id=*"

@@ -20,12 +20,13 @@ import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -116,8 +117,17 @@ TOPIC_PROGRESS_SCHEMA = StructType(
 
 HOLD_MS = QUARTER_MS
 
-# Landed messages are also partitioned by the UTC day of their record time.
-BY_RECORD_DATE = ("record_date",)
+# Landed messages are also partitioned by the UTC day of their record time,
+# per-id window counts by the UTC day their window starts.
+BY_RECORD_DATE = (StructField("record_date", DateType()),)
+BY_WINDOW_DAY = (StructField("window_day", DateType()),)
+
+
+def with_window_day(df: DataFrame) -> DataFrame:
+    """Adds ``window_day``, the UTC day of ``window_start_ms``."""
+    return df.withColumn(
+        "window_day", F.date_from_unix_date(F.floor(F.col("window_start_ms") / DAY_MS).cast("int"))
+    )
 
 
 def with_record_date(df: DataFrame) -> DataFrame:
@@ -170,8 +180,10 @@ class _PositionJob:
         self.root = root.rstrip("/")
         self.progress = self.table("progress", prog.PROGRESS_SCHEMA)
 
-    def table(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> BatchTable:
-        return BatchTable(f"{self.root}/tables/{name}", schema, partition_by)
+    def table(
+        self, name: str, schema: StructType, partition_fields: tuple[StructField, ...] = ()
+    ) -> BatchTable:
+        return BatchTable(f"{self.root}/tables/{name}", schema, partition_fields)
 
     @property
     def checkpoint(self) -> str:
@@ -238,8 +250,8 @@ class DeployedPositionJob(_PositionJob):
 
     def __init__(self, root: str):
         super().__init__(root)
-        self.quarter_by_id = self.table("quarter_counts_by_id", PER_ID_SCHEMA)
-        self.sliding_by_id = self.table("sliding_counts_by_id", PER_ID_SCHEMA)
+        self.quarter_by_id = self.table("quarter_counts_by_id", PER_ID_SCHEMA, BY_WINDOW_DAY)
+        self.sliding_by_id = self.table("sliding_counts_by_id", PER_ID_SCHEMA, BY_WINDOW_DAY)
         self.closed = ClosedQuarterPublisher(self)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -259,8 +271,12 @@ class DeployedPositionJob(_PositionJob):
         ).persist(StorageLevel.MEMORY_AND_DISK)
         keyed = timed.where(F.col("key").isNotNull()).withColumnRenamed("_keyed_ms", "stream_ms")
         valid = timed.where(F.col("valid")).withColumnRenamed("_valid_ms", "stream_ms")
-        self.quarter_by_id.write(win.count_by_id_tumbling(keyed, grace_ms=QUARTER_GRACE_MS), batch_id)
-        self.sliding_by_id.write(win.count_by_id_sliding(keyed, grace_ms=SLIDING_GRACE_MS), batch_id)
+        self.quarter_by_id.write(
+            with_window_day(win.count_by_id_tumbling(keyed, grace_ms=QUARTER_GRACE_MS)), batch_id
+        )
+        self.sliding_by_id.write(
+            with_window_day(win.count_by_id_sliding(keyed, grace_ms=SLIDING_GRACE_MS)), batch_id
+        )
         progress = prog.advance(previous, fresh).persist(StorageLevel.MEMORY_AND_DISK)
         self.closed.step(valid, progress, batch_id)
         self.progress.write(progress, batch_id)
@@ -268,18 +284,26 @@ class DeployedPositionJob(_PositionJob):
             df.unpersist()
 
     def _compacted(self, table: BatchTable) -> BatchTable:
-        return BatchTable(f"{table.path}_compacted", PER_ID_SCHEMA)
+        return BatchTable(f"{table.path}_compacted", PER_ID_SCHEMA, BY_WINDOW_DAY)
+
+    def per_id_counts(
+        self, spark: SparkSession, table: BatchTable, since_ms: Column | None = None
+    ) -> DataFrame:
+        """Current per-id counts: the latest compaction plus the increments after it.
 
-    def per_id_counts(self, spark: SparkSession, table: BatchTable) -> DataFrame:
-        """Current per-id counts: the latest compaction plus the increments after it."""
+        With ``since_ms``, only windows starting after it are read; the day
+        partitions before it are skipped without being opened.
+        """
+        cols = PER_ID_SCHEMA.fieldNames()
         compacted = self._compacted(table).read_all(spark)
         upto = compacted.agg(F.max("batch_id")).scalar()
-        base = compacted.where(F.col("batch_id") == upto).drop("batch_id")
+        base = compacted.where(F.col("batch_id") == upto)
         later = table.read_all(spark).where(F.col("batch_id") > F.coalesce(upto, F.lit(-1)))
-        rows = base.unionByName(later.drop("batch_id"))
-        return rows.groupBy("id", "window_start_ms", "window_end_ms").agg(
-            F.sum("count").cast("long").alias("count")
-        )
+        rows = base.select(*cols, "window_day").unionByName(later.select(*cols, "window_day"))
+        if since_ms is not None:
+            first_day = F.date_from_unix_date(F.floor(since_ms / DAY_MS).cast("int"))
+            rows = rows.where((F.col("window_day") >= first_day) & (F.col("window_start_ms") > since_ms))
+        return rows.groupBy(*cols[:3]).agg(F.sum("count").cast("long").alias("count"))
 
     def compact(self, spark: SparkSession) -> None:
         """Fold the increments so far into one snapshot per table, so reads stay short.
@@ -290,7 +314,16 @@ class DeployedPositionJob(_PositionJob):
         for table in (self.quarter_by_id, self.sliding_by_id):
             last = table.read_all(spark).agg(F.max("batch_id")).first()[0]
             if last is not None:
-                self._compacted(table).write(self.per_id_counts(spark, table), int(last))
+                snapshot = with_window_day(self.per_id_counts(spark, table))
+                self._compacted(table).write(snapshot, int(last))
+
+    def recent_quarter_counts(self, spark: SparkSession, retention_ms: int = DAY_MS) -> DataFrame:
+        """Per-id quarter counts of windows starting after T - ``retention_ms``.
+
+        T is the largest record time taken in; older day partitions are not read.
+        """
+        t = latest_snapshot(spark, self.progress).agg(F.max("max_record_ms")).scalar()
+        return self.per_id_counts(spark, self.quarter_by_id, since_ms=t - F.lit(retention_ms))
 
     def quarter_counts_by_id(self, spark: SparkSession) -> DataFrame:
         return self.per_id_counts(spark, self.quarter_by_id)
