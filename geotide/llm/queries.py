@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotide.llm.decontamination import benchmark_hits
+from geotide.llm.near_duplicates import near_duplicates
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -26,3 +27,8 @@ def decontamination(spark: SparkSession, base_dir: str) -> DataFrame:
         "items_sha256",
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-identical documents of each document, and whether it is the one to keep."""
+    return near_duplicates(_table(spark, base_dir, "documents"))
