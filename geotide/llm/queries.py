@@ -5,11 +5,17 @@ Each function takes (spark, folder) and returns one row per document, page or qu
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotide.llm.decontamination import benchmark_hits
 from geotide.llm.near_duplicates import near_duplicates
+from geotide.llm.token_files import read_token_files, token_checksums, write_token_files
+from geotide.session import new_run_dir
+
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,3 +38,10 @@ def decontamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-identical documents of each document, and whether it is the one to keep."""
     return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes every document's token ids in doc_id order; returns each one's place and checksum from the files."""
+    folder = new_run_dir(spark, "tokens")
+    write_token_files(_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), folder)
+    return token_checksums(read_token_files(spark, folder))
