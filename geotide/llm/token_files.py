@@ -8,14 +8,16 @@ all documents, or the ids of a few, without touching the rest.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
@@ -26,13 +28,16 @@ _WHITE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _CACHED_CHUNKS = 500_000
 _PIECE_CHARS = 1 << 20
-_FLUSH_IDS = 4 << 20
+_HELD_CHUNKS = 200_000
+#: Characters that are encoded and handed on at a time; a longer text goes alone.
+_BATCH_CHARS = 4 << 20
 
 
 class Encoder:
     """Encodes texts with a tokenizer, remembering the ids of frequent words where that is exact."""
 
     def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
         parts = json.loads(definition)
@@ -43,7 +48,7 @@ class Encoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def _pieces(self, text: str) -> Iterator[list[str]]:
         begin = 0
@@ -54,23 +59,31 @@ class Encoder:
             yield _CHUNK.findall(text, begin, min(end, len(text)))
             begin = end
 
+    def _look_up(self, held: list[tuple[int, list[str]]], parts: list[list[bytes]]) -> None:
+        new = list(set().union(*(chunks for _, chunks in held)).difference(self.known))
+        self.known.update(zip(new, self._ids(new), strict=True))
+        for i, chunks in held:
+            parts[i].append(b"".join(map(self.known.__getitem__, chunks)))
+        if len(self.known) > _CACHED_CHUNKS:  # the words met first hold nearly all frequent ones
+            for word in new:
+                del self.known[word]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if not self.by_word:
             return self._ids(texts)
-        out = []
-        for text in texts:
-            parts = []
+        parts: list[list[bytes]] = [[] for _ in texts]
+        held: list[tuple[int, list[str]]] = []
+        size = 0
+        for i, text in enumerate(texts):
             for chunks in self._pieces(text):
-                new = list(set(chunks) - self.known.keys())
-                if len(self.known) + len(new) > _CACHED_CHUNKS:
-                    self.known = {}
-                    new = list(set(chunks))
-                if new:
-                    self.known.update(zip(new, self._ids(new), strict=True))
-                parts.append(b"".join(map(self.known.__getitem__, chunks)))
-            out.append(b"".join(parts))
-        return out
+                held.append((i, chunks))
+                size += len(chunks)
+                if size >= _HELD_CHUNKS:
+                    self._look_up(held, parts)
+                    held, size = [], 0
+        self._look_up(held, parts)
+        return [b"".join(x) for x in parts]
 
 
 @lru_cache(maxsize=2)
@@ -90,18 +103,17 @@ def _encode(definition, end_id: int):
         return pa.RecordBatch.from_arrays([*columns, *places], names=[*names, "part_start", "n_tokens", "ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, at = _encoder(definition.value), np.array([end_id], "<u4").tobytes(), 0
+        encoder, end, at = _encoder(definition.value), array("I", [end_id]).tobytes(), 0
         for batch in batches:
-            texts, names = batch.column(batch.num_columns - 1), batch.schema.names[:-1]
-            begin, rows, size = 0, [], 0
-            for i, text in enumerate(chain((x.as_py() or "" for x in texts), [None])):
-                if text is None or size >= _FLUSH_IDS:
-                    if rows:
-                        yield batch_of([c.slice(begin, len(rows)) for c in batch.columns[:-1]], names, at, rows)
-                    at, begin, rows, size = at + size, i, [], 0
-                if text is not None:
-                    rows.append(encoder.encode([text])[0] + end)
-                    size += len(rows[-1]) // 4
+            texts, names, begin = batch.column(batch.num_columns - 1), batch.schema.names[:-1], 0
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False))
+            while begin < len(texts):
+                done = sizes[begin - 1] if begin else 0
+                stop = max(begin + 1, int(np.searchsorted(sizes, done + _BATCH_CHARS, "right")))
+                rows = [x + end for x in encoder.encode([x or "" for x in texts[begin:stop].to_pylist()])]
+                yield batch_of([c[begin:stop] for c in batch.columns[:-1]], names, at, rows)
+                at += sum(map(len, rows)) // 4
+                begin = stop
 
     return run
 

@@ -31,6 +31,8 @@ def texts() -> list[str]:
 
 def test_words_encode_like_whole_texts(path, monkeypatch):
     monkeypatch.setattr(token_files, "_PIECE_CHARS", 40)
+    monkeypatch.setattr(token_files, "_HELD_CHUNKS", 30)
+    monkeypatch.setattr(token_files, "_CACHED_CHUNKS", 50)
     with open(path, encoding="utf-8") as file:
         encoder = Encoder(file.read())
     assert encoder.by_word
@@ -40,7 +42,7 @@ def test_words_encode_like_whole_texts(path, monkeypatch):
 
 
 def test_files_hold_the_ids_in_order(spark, path, tmp_path, monkeypatch):
-    monkeypatch.setattr(token_files, "_FLUSH_IDS", 50)
+    monkeypatch.setattr(token_files, "_BATCH_CHARS", 100)
     rows = [(i * 7 % 101, t, "s") for i, t in enumerate(texts()[:100])]
     rows += [(200, None, None), (201, "", "s"), (3, "twice", "s"), (3, "twice", "s"), (None, "no id", "s")]
     rows.append((300, " ".join(["long text"] * 300_000), "s"))
