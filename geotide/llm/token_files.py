@@ -1,6 +1,6 @@
 """Writes token ids as Parquet list columns and reads them back selectively.
 
-Ids are dictionary-encoded (delta-encoded where a dictionary would not pay), row groups
+Ids are delta-encoded (or dictionary-encoded, which takes longer to write), row groups
 have a set size and pages carry indexes, so a reader can fetch the lengths or metadata of
 all documents, or the ids of a few, without touching the rest.
 """
@@ -25,12 +25,19 @@ from tokenizers import Tokenizer
 
 #: Unicode's white space. Byte-level tokenizers never join tokens across the start of a run of it.
 _WHITE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+#: White space and what follows it, without a full stop or comma that ends a plain word.
+_CHUNK = re.compile(f"[{_WHITE}]*(?:[A-Za-z]+(?=[.,](?:[{_WHITE}]|$))|[^{_WHITE}]+)|[{_WHITE}]+")
+#: Chunks of one Latin word, which byte-level tokenizers hand to their model undivided.
+_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: Byte-level tokenizers write other bytes as the characters from 256 on.
+_SYMBOLS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 _CACHED_CHUNKS = 500_000
 _PIECE_CHARS = 1 << 20
 _HELD_CHUNKS = 200_000
 #: Characters that are encoded and handed on at a time; a longer text goes alone.
 _BATCH_CHARS = 4 << 20
+_SPACE = chr(_SYMBOLS[32])
 
 
 class Encoder:
@@ -50,6 +57,20 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _learn(self, chunks: list[str]) -> None:
+        """Words go straight to the tokenizer's model, which takes half the time of a full encoding."""
+        tokenize, rest = self.tokenizer.model.tokenize, []
+        for chunk in chunks:
+            if _WORD.fullmatch(chunk):
+                if chunk.isascii():
+                    word = chunk.replace(" ", _SPACE)
+                else:
+                    word = chunk.encode().decode("latin-1").translate(_SYMBOLS)
+                self.known[chunk] = array("I", [x.id for x in tokenize(word)]).tobytes()
+            else:
+                rest.append(chunk)
+        self.known.update(zip(rest, self._ids(rest), strict=True))
+
     def _pieces(self, text: str) -> Iterator[list[str]]:
         begin = 0
         while begin < len(text):
@@ -61,7 +82,7 @@ class Encoder:
 
     def _look_up(self, held: list[tuple[int, list[str]]], parts: list[list[bytes]]) -> None:
         new = list(set().union(*(chunks for _, chunks in held)).difference(self.known))
-        self.known.update(zip(new, self._ids(new), strict=True))
+        self._learn(new)
         for i, chunks in held:
             parts[i].append(b"".join(map(self.known.__getitem__, chunks)))
         if len(self.known) > _CACHED_CHUNKS:  # the words met first hold nearly all frequent ones
@@ -127,6 +148,7 @@ def write_token_files(
     end_id: int = 0,
     row_group_bytes: int = 64 << 20,
     page_rows: int = 1000,
+    dictionary: bool = False,
 ) -> None:
     """Encodes every whole text and writes the ids to ``folder``, in the order of the columns ``order``.
 
@@ -147,6 +169,7 @@ def write_token_files(
         rows.mapInArrow(_encode(definition, end_id), schema)
         .write.option("compression", "zstd")
         .option("parquet.writer.version", "PARQUET_2_0")
+        .option("parquet.enable.dictionary#ids.list.element", dictionary)
         .option("parquet.block.size", row_group_bytes)
         .option("parquet.page.row.count.limit", page_rows)
         .parquet(folder)
