@@ -11,11 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotide.llm.decontamination import benchmark_hits
+from geotide.llm.mixing import mix_sources, source_sizes
 from geotide.llm.near_duplicates import near_duplicates
+from geotide.llm.secrets import find_secrets
 from geotide.llm.token_files import read_token_files, token_checksums, write_token_files
+from geotide.llm.url_filter import judge_urls
+from geotide.llm.warc import read_archive, record_fields, write_archive
 from geotide.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+#: Sources are weighted by this power of their size, which lifts small ones.
+SIZE_POWER = 0.7
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -45,3 +58,27 @@ def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "tokens")
     write_token_files(_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), folder)
     return token_checksums(read_token_files(spark, folder))
+
+
+def web_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archives every page as a WARC record and describes the records as read back."""
+    folder = new_run_dir(spark, "archive")
+    write_archive(_table(spark, base_dir, "pages"), folder)
+    return record_fields(read_archive(spark, folder))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document in an order that mixes sources by their damped size."""
+    documents = _table(spark, base_dir, "documents").select("doc_id", "source")
+    return mix_sources(documents, {s: n**SIZE_POWER for s, n in source_sizes(documents).items()} or {None: 1})
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spans of credentials in every document."""
+    return find_secrets(_table(spark, base_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the URL rules allow or block each page."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return judge_urls(_table(spark, base_dir, "pages").select("page_id", "url"), rules).drop("url")
