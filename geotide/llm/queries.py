@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotide.llm import language, toxicity
 from geotide.llm.decontamination import benchmark_hits
 from geotide.llm.mixing import mix_sources, source_sizes
 from geotide.llm.near_duplicates import near_duplicates
+from geotide.llm.neighbours import nearest
 from geotide.llm.secrets import find_secrets
 from geotide.llm.token_files import read_token_files, token_checksums, write_token_files
 from geotide.llm.url_filter import judge_urls
@@ -20,6 +22,7 @@ from geotide.llm.warc import read_archive, record_fields, write_archive
 from geotide.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "byte_bpe_multi_50k.tiktoken"
 #: Sources are weighted by this power of their size, which lifts small ones.
 SIZE_POWER = 0.7
 URL_RULES = [
@@ -82,3 +85,30 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether the URL rules allow or block each page."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return judge_urls(_table(spark, base_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A fifth of the documents, by a checksum of their id, is kept out of all training."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a machine trained on labelled documents that are not held out."""
+    documents = _table(spark, base_dir, "documents")
+    machine = toxicity.train_on(documents, _table(spark, base_dir, "labels").where(~_held_out()))
+    scored = toxicity.score_toxicity(documents, machine)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document, learned from the documents that are not held out."""
+    documents = _table(spark, base_dir, "documents")
+    pieces = language.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    model = language.train_on(documents.where(~_held_out()), pieces)
+    return language.identify(documents, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"))
