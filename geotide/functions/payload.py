@@ -6,11 +6,11 @@ allowed, anything after it is not). ``id`` and ``timestamp`` must be integers,
 holding such a number. Missing or null fields read as 0 and other fields are
 ignored.
 
-The trick that keeps this a single JVM-side parse: the text is wrapped as
-``[<value>]`` and read as an array of structs whose fields are all strings.
-Content after the object then becomes a syntax error (or a second element),
-Spark hands each field over as its raw JSON text, and typed checks are plain
-``try_cast`` calls. Single quotes and NaN literals are switched off so that the
+The trick that keeps this a single JVM-side parse: the text is followed by a
+second object that holds the text's hash, both are wrapped as one array and read
+as structs whose fields are all strings. Content after the object then becomes a
+syntax error, another element, or an early end that hides the hash. Spark hands each field over as its raw JSON text, and typed checks are plain
+``try_cast`` calls, with numbers held to their decimal form. Single quotes and NaN literals are switched off so that the
 parser rejects them.
 """
 
@@ -33,6 +33,7 @@ PARSE_OPTIONS = {
 }
 
 _MAX_DOUBLE = 1.7976931348623157e308
+_DECIMAL = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 _JSON_BLANKS = " \t\n\r"
 
 
@@ -41,9 +42,14 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_payload(value: Column | str) -> Column:
-    """Array of raw field texts; null on broken syntax; one element for a single object."""
+    """Array of raw field texts; null on broken syntax; a single object is followed by the hash of its text."""
     v = _col(value)
-    return F.from_json(F.concat(F.lit("["), v, F.lit("]")), PAYLOAD_ARRAY_SCHEMA, PARSE_OPTIONS)
+    text = F.concat(F.lit("["), v, F.lit(',{"id":"'), _seal(v), F.lit('"}]'))
+    return F.from_json(text, PAYLOAD_ARRAY_SCHEMA, PARSE_OPTIONS)
+
+
+def _seal(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")
 
 
 def _integer(text: Column) -> Column:
@@ -60,7 +66,8 @@ def _integer_ok(text: Column) -> Column:
 
 def _real_ok(text: Column) -> Column:
     # NaN sorts above every number in Spark, so one bound test rejects NaN and both infinities.
-    return text.isNull() | (F.abs(_real(text)) <= F.lit(_MAX_DOUBLE))
+    # Casts also take literals such as 45.1d or 0x1p3, which are no decimal numbers.
+    return text.isNull() | ((F.abs(_real(text)) <= F.lit(_MAX_DOUBLE)) & text.rlike(_DECIMAL))
 
 
 def payload_columns(value: Column | str, parsed: Column | str) -> dict[str, Column]:
@@ -77,7 +84,8 @@ def payload_columns(value: Column | str, parsed: Column | str) -> dict[str, Colu
     ends_with_object = F.endswith(F.rtrim(v, F.lit(_JSON_BLANKS)), F.lit("}"))
     valid = (
         v.isNotNull()
-        & (F.size(arr) == 1)
+        & (F.size(arr) == 2)
+        & (F.get(arr, 1)["id"] == _seal(v))
         & obj.isNotNull()
         & ends_with_object
         & _integer_ok(id_t)

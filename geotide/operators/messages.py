@@ -24,26 +24,6 @@ NORTH = "northern_hemisphere"
 SOUTH = "southern_hemisphere"
 
 
-def _spread_small_input(df: DataFrame) -> DataFrame:
-    """Hash-partition an input read in fewer splits than the cluster has cores.
-
-    A table stored as one small file is read by one task, which would then parse
-    every payload alone. Spreading the rows on a hash of the message key puts the
-    parse on all cores. The hash is an expression rather than the key columns, so
-    the deduplication still shuffles the decoded rows itself, and plans that read
-    the messages twice reuse that post-parse shuffle instead of parsing twice.
-    Inputs with at least as many splits as cores are left as they are.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the plan as is
-        return df
-    if splits >= parallelism:
-        return df
-    return df.repartition(parallelism, F.xxhash64(*MESSAGE_KEY))
-
-
 def messages(raw: DataFrame, *, decode: bool = False, keep_value: bool = False) -> DataFrame:
     """One row per (msg_partition, msg_offset).
 
@@ -56,7 +36,6 @@ def messages(raw: DataFrame, *, decode: bool = False, keep_value: bool = False)
     # the same scan filter, so Spark can reuse one shuffle across branches.
     df = raw.select(*cols).where(F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull())
     if decode:
-        df = _spread_small_input(df)
         df = df.withColumn("_parsed", parse_payload("value"))
         fields = payload_columns("value", "_parsed")
         kept = base + (["value"] if keep_value else [])

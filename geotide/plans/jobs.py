@@ -18,13 +18,13 @@ from geotide.plans import counts, decode
 from geotide.plans.common import decoded, geo_messages, sql_floor, with_sql
 from geotide.plans.lookups import HEMISPHERE_TOTALS_SQL
 from geotide.session import new_run_dir
-from geotide.sources.streams import count_record_stream, geo_message_stream
+from geotide.sources.streams import count_record_stream, geo_message_stream, table_path
 from geotide.sources.tables import LOOKUPS_SCHEMA, read_lookups
 from geotide.streaming import jobs
 
 
 def _positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return geo_message_stream(spark, base_dir, glob="geo_messages.parquet")
+    return geo_message_stream(spark, table_path(spark, base_dir, "geo_messages"))
 
 
 def read_geo_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def rolled_up_quarter_job(spark: SparkSession, base_dir: str, root: str | None =
     """Per-id counts rolled up into quarter totals, published at the ticks in ``lookups``."""
     job = jobs.RolledUpQuarterJob(root or new_run_dir(spark, "rolled_up_quarter_job"))
     job.run(_positions(spark, base_dir))
-    ticks = spark.readStream.schema(LOOKUPS_SCHEMA).option("pathGlobFilter", "lookups.parquet").parquet(base_dir)
+    ticks = spark.readStream.schema(LOOKUPS_SCHEMA).parquet(table_path(spark, base_dir, "lookups"))
     job.run_ticks(ticks)
     return job.result(spark)
 
@@ -108,7 +108,7 @@ def observe_hemispheres(spark: SparkSession, base_dir: str, root: str | None = N
 def read_count_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Land the count topics from the first record, keys and counts decoded."""
     job = jobs.CountTopicLandingJob(root or new_run_dir(spark, "read_count_stream"))
-    job.run(count_record_stream(spark, base_dir, glob="count_topic_records.parquet"))
+    job.run(count_record_stream(spark, table_path(spark, base_dir, "count_topic_records")))
     return job.result(spark)
 
 

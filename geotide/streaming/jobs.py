@@ -74,6 +74,8 @@ RECORD_SCHEMA = StructType(
         StructField("record_ts", TimestampType()),
     ]
 )
+# A hemisphere's running total rises with every change, so it also serves as the change's offset.
+CHANGELOG_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField("msg_offset", LongType())])
 QUARTER_STATE_SCHEMA = StructType(
     [
         StructField("window_start_ms", _long),
@@ -172,13 +174,22 @@ def latest_snapshot(spark: SparkSession, table: BatchTable) -> DataFrame:
 
 
 class _PositionJob:
-    """Common wiring: folders, progress and the redelivery filter."""
+    """Common wiring: folders, progress and the redelivery filter.
+
+    Jobs that judge lateness (``ordered``) can't tell the stream time of a message that
+    arrives after later offsets of its partition. They list such messages in
+    ``unplaced_messages`` instead of counting them.
+    """
 
     name = "position_job"
+    ordered = False
+    _admitted: DataFrame | None = None
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.progress = self.table("progress", prog.PROGRESS_SCHEMA)
+        self.taken = self.table("taken_keys", prog.KEY_SCHEMA)
+        self.unplaced = self.table("unplaced_messages", prog.KEY_SCHEMA)
 
     def table(
         self, name: str, schema: StructType, partition_fields: tuple[StructField, ...] = ()
@@ -194,19 +205,34 @@ class _PositionJob:
         spark = batch.sparkSession
         previous = self.progress.read_batch(spark, batch_id - 1)
         msgs = messages(batch, decode=decode, keep_value=keep_value)
-        fresh = prog.admit(msgs, previous).persist(StorageLevel.MEMORY_AND_DISK)
-        return previous, fresh
+        earlier = self.taken.read_all(spark).where(F.col("batch_id") < batch_id).drop("batch_id")
+        admitted = prog.admit(msgs, previous, earlier).persist(StorageLevel.MEMORY_AND_DISK)
+        self._admitted = admitted
+        self.taken.write(admitted.select(*prog.KEY_SCHEMA.fieldNames()), batch_id)
+        fresh = admitted
+        if self.ordered:
+            fresh = admitted.where("not overtaken")
+            self.unplaced.write(admitted.where("overtaken").select(*prog.KEY_SCHEMA.fieldNames()), batch_id)
+        return previous, fresh.drop("overtaken")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
+    def step(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch, then release its messages."""
+        try:
+            self.handle(batch, batch_id)
+        finally:
+            if self._admitted is not None:
+                self._admitted.unpersist()
+
     def run(self, stream: DataFrame) -> None:
         """Take in everything that has arrived, then stop."""
-        run_available(stream, self.handle, self.checkpoint, self.name)
+        run_available(stream, self.step, self.checkpoint, self.name)
 
     def start(self, stream: DataFrame, processing_time: str = "1 minute") -> StreamingQuery:
         """Run as a long-lived query, one micro-batch per ``processing_time``; the caller stops it."""
-        return start_continuous(stream, self.handle, self.checkpoint, self.name, processing_time)
+        return start_continuous(stream, self.step, self.checkpoint, self.name, processing_time)
 
 
 class ClosedQuarterPublisher:
@@ -247,6 +273,7 @@ class DeployedPositionJob(_PositionJob):
     """
 
     name = "deployed_position_job"
+    ordered = True
 
     def __init__(self, root: str):
         super().__init__(root)
@@ -280,25 +307,28 @@ class DeployedPositionJob(_PositionJob):
         progress = prog.advance(previous, fresh).persist(StorageLevel.MEMORY_AND_DISK)
         self.closed.step(valid, progress, batch_id)
         self.progress.write(progress, batch_id)
-        for df in (progress, timed, fresh):
+        for df in (progress, timed):
             df.unpersist()
 
     def _compacted(self, table: BatchTable) -> BatchTable:
         return BatchTable(f"{table.path}_compacted", PER_ID_SCHEMA, BY_WINDOW_DAY)
 
     def per_id_counts(
-        self, spark: SparkSession, table: BatchTable, since_ms: Column | None = None
+        self, spark: SparkSession, table: BatchTable, since_ms: Column | None = None, until: int | None = None
     ) -> DataFrame:
         """Current per-id counts: the latest compaction plus the increments after it.
 
         With ``since_ms``, only windows starting after it are read; the day
-        partitions before it are skipped without being opened.
+        partitions before it are skipped without being opened. With ``until``, batches
+        after that one are left out.
         """
         cols = PER_ID_SCHEMA.fieldNames()
         compacted = self._compacted(table).read_all(spark)
         upto = compacted.agg(F.max("batch_id")).scalar()
         base = compacted.where(F.col("batch_id") == upto)
         later = table.read_all(spark).where(F.col("batch_id") > F.coalesce(upto, F.lit(-1)))
+        if until is not None:
+            later = later.where(F.col("batch_id") <= until)
         rows = base.select(*cols, "window_day").unionByName(later.select(*cols, "window_day"))
         if since_ms is not None:
             first_day = F.date_from_unix_date(F.floor(since_ms / DAY_MS).cast("int"))
@@ -314,7 +344,7 @@ class DeployedPositionJob(_PositionJob):
         for table in (self.quarter_by_id, self.sliding_by_id):
             last = table.read_all(spark).agg(F.max("batch_id")).first()[0]
             if last is not None:
-                snapshot = with_window_day(self.per_id_counts(spark, table))
+                snapshot = with_window_day(self.per_id_counts(spark, table, until=int(last)))
                 self._compacted(table).write(snapshot, int(last))
 
     def recent_quarter_counts(self, spark: SparkSession, retention_ms: int = DAY_MS) -> DataFrame:
@@ -339,6 +369,7 @@ class ClosedQuarterJob(_PositionJob):
     """Publishes one final total per closed quarter, exactly once across restarts."""
 
     name = "publish_closed_quarter_totals"
+    ordered = True
 
     def __init__(self, root: str):
         super().__init__(root)
@@ -351,7 +382,6 @@ class ClosedQuarterJob(_PositionJob):
         self.closed.step(valid, progress, batch_id)
         self.progress.write(progress, batch_id)
         progress.unpersist()
-        fresh.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.closed.result(spark)
@@ -361,6 +391,7 @@ class ExportSinceJob(_PositionJob):
     """Each batch publishes the quarters that closed since the saved bookmark, then moves it."""
 
     name = "export_quarters_since"
+    ordered = True
 
     def __init__(self, root: str, initial_bookmark_ms: int = 0):
         super().__init__(root)
@@ -396,7 +427,7 @@ class ExportSinceJob(_PositionJob):
         self.state.write(totals, batch_id)
         self.bookmark.write(progress.agg(F.greatest(quarter_start(F.max("max_record_ms")), begin).alias("bookmark_ms")), batch_id)
         self.progress.write(progress, batch_id)
-        for df in (progress, totals, fresh):
+        for df in (progress, totals):
             df.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
@@ -419,7 +450,6 @@ class HemisphereRoutingJob(_PositionJob):
         self.north.write(routed.where(F.col("hemisphere") == NORTH), batch_id)
         self.south.write(routed.where(F.col("hemisphere") == SOUTH), batch_id)
         self.progress.write(prog.advance(previous, fresh), batch_id)
-        fresh.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         north = self.north.read_all(spark).select(F.lit(NORTH).alias("hemisphere"), *RAW_COLUMNS)
@@ -435,7 +465,7 @@ class HemisphereStatsJob(_PositionJob):
     def __init__(self, root: str):
         super().__init__(root)
         self.totals = self.table("hemisphere_totals", HEMISPHERE_STATE_SCHEMA)
-        self.changelog = self.table("hemisphere_changelog_topic", RECORD_SCHEMA)
+        self.changelog = self.table("hemisphere_changelog_topic", CHANGELOG_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -443,15 +473,19 @@ class HemisphereStatsJob(_PositionJob):
         before = self.totals.read_batch(spark, batch_id - 1)
         seed = F.broadcast(before.select("hemisphere", F.col("count").alias("seed_count")))
         changes = hemi.hemisphere_changelog(fresh, seed=seed)
-        self.changelog.write(text_key_records(changes, "hemisphere", "count"), batch_id)
+        progress = prog.advance(previous, fresh)
+        # All changes of a batch carry the largest record time so far: a late message's own
+        # time would make an older total look like the latest one.
+        stamped = changes.withColumn("record_ts", ms_to_timestamp(prog.latest_time(progress)))
+        records = text_key_records(stamped, "hemisphere", "count")
+        self.changelog.write(records.withColumn("msg_offset", bytes_to_long("value")), batch_id)
         after = (
             before.unionByName(hemi.hemisphere_totals(fresh))
             .groupBy("hemisphere")
             .agg(F.sum("count").cast("long").alias("count"))
         )
         self.totals.write(after, batch_id)
-        self.progress.write(prog.advance(previous, fresh), batch_id)
-        fresh.unpersist()
+        self.progress.write(progress, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return latest_snapshot(spark, self.totals)
@@ -462,6 +496,7 @@ class HemisphereStatsJob(_PositionJob):
             bytes_to_text("key").alias("hemisphere"),
             bytes_to_long("value").alias("count"),
             "record_ts",
+            "msg_offset",
             "batch_id",
         )
 
@@ -513,7 +548,7 @@ class LabelledQuarterJob(_PositionJob):
             merged.withColumn("hold_since_ms", F.when(~release, F.col("hold_since_ms"))), batch_id
         )
         self.progress.write(progress, batch_id)
-        for df in (progress, merged, fresh):
+        for df in (progress, merged):
             df.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
@@ -540,6 +575,7 @@ class RolledUpQuarterJob(_PositionJob):
     """
 
     name = "rolled_up_quarter_job"
+    ordered = True
 
     def __init__(self, root: str):
         super().__init__(root)
@@ -565,7 +601,6 @@ class RolledUpQuarterJob(_PositionJob):
         self.totals.write(totals, batch_id)
         self.progress.write(prog.advance(previous, fresh), batch_id)
         per_id.unpersist()
-        fresh.unpersist()
 
     def handle_ticks(self, ticks: DataFrame, batch_id: int) -> None:
         spark = ticks.sparkSession
@@ -609,7 +644,6 @@ class LandingJob(_PositionJob):
         previous, fresh = self.take_in(batch, batch_id, decode=False, keep_value=True)
         self.landed.write(with_record_date(fresh), batch_id)
         self.progress.write(prog.advance(previous, fresh), batch_id)
-        fresh.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.landed.read_all(spark).select(*RAW_COLUMNS)
@@ -649,7 +683,6 @@ class QuarantineJob(_PositionJob):
         self.rejects.write(dated.where(~F.col("valid")), batch_id)
         self.decoded.write(dated.where(F.col("valid")), batch_id)
         self.progress.write(prog.advance(previous, fresh), batch_id)
-        fresh.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.rejects.read_all(spark).select(*RAW_COLUMNS)
@@ -681,7 +714,6 @@ class ObservedRoutingJob(_PositionJob):
         row = (int(tally.get("northern") or 0), int(tally.get("southern") or 0), int(tally.get("other") or 0))
         self.metrics.write(spark.createDataFrame([row], TALLY_SCHEMA), batch_id)
         self.progress.write(prog.advance(previous, fresh), batch_id)
-        fresh.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         m = self.metrics.read_all(spark)
@@ -711,12 +743,8 @@ class CountTopicLandingJob:
         previous = self.progress.read_batch(spark, batch_id - 1)
         decoded = decode_count_records(batch)
         keys = ["topic", "msg_partition"]
-        fresh = (
-            decoded.join(F.broadcast(previous), keys, "left")
-            .where(F.col("max_offset").isNull() | (F.col("msg_offset") > F.col("max_offset")))
-            .drop("max_offset")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        earlier = self.landed.read_all(spark).where(F.col("batch_id") < batch_id).select(*keys, "msg_offset")
+        fresh = prog.admit(decoded, previous, earlier, tuple(keys)).drop("overtaken").persist(StorageLevel.MEMORY_AND_DISK)
         self.landed.write(fresh, batch_id)
         advanced = (
             previous.unionByName(fresh.groupBy(*keys).agg(F.max("msg_offset").alias("max_offset")))

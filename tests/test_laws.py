@@ -76,7 +76,7 @@ def test_latest_published_change_equals_the_total(spark, odd, tmp_path):
     job.run(geo_message_stream(spark, odd, glob="geo_messages.parquet"))
     totals = {r["hemisphere"]: r["count"] for r in job.result(spark).collect()}
     changes = job.published_changes(spark)
-    latest = {r["hemisphere"]: r["count"] for r in changes.groupBy("hemisphere").agg(F.max("count").alias("count")).collect()}
+    latest = {r["hemisphere"]: r["count"] for r in changes.groupBy("hemisphere").agg(F.max_by("count", F.struct("record_ts", "msg_offset")).alias("count")).collect()}
     assert latest == totals
     assert changes.count() == sum(totals.values())
 
