@@ -30,8 +30,13 @@ ROUNDS = 2
 #: Share of a language's probability that is spread evenly over all pieces.
 SMOOTHING = 0.01
 UNDETERMINED = "und"
-_FLUSH_WORDS = 300_000
-_KNOWN_WORDS = 500_000
+#: Byte classes: a to z, every byte beyond ASCII, and one that stands for none.
+_CLASSES = 155
+#: Bounds of a task's memory; they decide when counts are passed on and scores forgotten, not what is read.
+_FLUSH_TOKENS = 300_000
+_FLUSH_CHARACTERS = 32_000_000
+_RUN_CHARACTERS = 4_000_000
+_KNOWN_TOKENS = 500_000
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -48,18 +53,21 @@ def read_pieces(path: str) -> list[bytes]:
 @lru_cache(maxsize=1)
 def _tree(pieces: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Prefix tree: the child of each node by byte class, and the piece (from 1) that ends at a node."""
-    children, ends = [[0] * 155], [0]
-    for i, piece in enumerate(pieces):
-        node = 0
-        for b in piece:
-            c = b - 96 if b < 128 else b - 101
-            if not children[node][c]:
-                children[node][c] = len(children)
-                children.append([0] * 155)
-                ends.append(0)
-            node = children[node][c]
-        ends[node] = i + 1
-    return np.array(children, np.int32), np.array(ends, np.int32)
+    lengths = np.array([len(p) for p in pieces])
+    node, size, edges = np.zeros(len(pieces), np.int64), 1, []
+    for depth in range(min(WIDTH, lengths.max(initial=0))):
+        longer = np.flatnonzero(lengths > depth)
+        codes = _codes([pieces[i][depth : depth + 1] for i in longer])[:, 0]
+        edge, place = np.unique(node[longer] * _CLASSES + codes, return_inverse=True)
+        node[longer] = size + place
+        size += len(edge)
+        edges.append(edge)
+    children, ends = np.zeros((size, _CLASSES), np.int32), np.zeros(size, np.int32)
+    if edges:
+        children.ravel()[np.concatenate(edges)] = np.arange(1, size)
+    short = np.flatnonzero(lengths <= WIDTH)
+    ends[node[short]] = short + 1
+    return children, ends
 
 
 def _codes(words: list[bytes]) -> np.ndarray:
@@ -68,16 +76,23 @@ def _codes(words: list[bytes]) -> np.ndarray:
     return np.where(data < 128, data - 96, data - 101)
 
 
-def _matches(codes: np.ndarray, tree: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each start and end, the piece of every word that covers exactly these bytes (0: none)."""
+def _matches(codes: np.ndarray, tree: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each start and end, the words that have a piece covering exactly these bytes, and that piece."""
     children, ends = tree
     for start in range(codes.shape[1]):
-        node = children[0][codes[:, start]]
+        word, node = np.arange(len(codes)), children[0][codes[:, start]]
         for end in range(start + 1, codes.shape[1] + 1):
-            yield start, end, ends[node]
-            if end == codes.shape[1] or not node.any():
+            piece = ends[node]
+            found = np.flatnonzero(piece)
+            if len(found):
+                yield start, end, word[found], piece[found]
+            if end == codes.shape[1]:
                 break
-            node = np.where(node > 0, children[node, codes[:, end]], 0)
+            node = children[node, codes[word, end]]
+            alive = np.flatnonzero(node)
+            if not len(alive):
+                break
+            word, node = word[alive], node[alive]
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -101,28 +116,39 @@ def word_scores(words: list[str], tree: tuple[np.ndarray, np.ndarray], chances:
         codes = _codes(parts)
         sums = np.zeros((codes.shape[1] + 1, len(parts), chances.shape[1]))
         sums[0] = 1
-        for start, end, piece in _matches(codes, tree):
-            sums[end] += sums[start] * chances[piece]
+        for start, end, word, piece in _matches(codes, tree):
+            sums[end, word] += sums[start, word] * chances[piece]
         np.add.at(out, places, np.log(np.maximum(sums[-1], 1e-300)))
     return out
 
 
+def _token_scores(tokens: list[str], tree: tuple[np.ndarray, np.ndarray], chances: np.ndarray) -> np.ndarray:
+    """The summed scores of the words in each token; zero where there is no letter."""
+    words: dict[str, int] = {}
+    pairs = [(i, words.setdefault(word, len(words))) for i, token in enumerate(tokens) for word in _words(token)]
+    out = np.zeros((len(tokens), chances.shape[1]))
+    if pairs:
+        token, word = np.array(pairs).T
+        np.add.at(out, token, word_scores(list(words), tree, chances)[word])
+    return out
+
+
 def expected_pieces(words: list[str], language: np.ndarray, counts: np.ndarray, tree, chances: np.ndarray) -> np.ndarray:
     """How often each piece is expected in each language, over all segmentations of counted words."""
-    total = np.zeros(chances.size)
+    total, flat = np.zeros(chances.size), chances.ravel()
     for places, parts in _by_length(words):
         codes, own = _codes(parts), language[places]
-        matches = [(s, e, p, chances[p, own]) for s, e, p in _matches(codes, tree)]
+        matches = [(s, e, w, p * len(chances[0]) + own[w]) for s, e, w, p in _matches(codes, tree)]
         ahead, behind = np.zeros((2, codes.shape[1] + 1, len(parts)))
         ahead[0] = behind[-1] = 1
-        for start, end, _, chance in matches:
-            ahead[end] += ahead[start] * chance
-        for start, end, _, chance in sorted(matches, key=lambda m: -m[0]):
-            behind[start] += behind[end] * chance
+        for start, end, word, at in matches:
+            ahead[end, word] += ahead[start, word] * flat[at]
+        for start, end, word, at in reversed(matches):
+            behind[start, word] += behind[end, word] * flat[at]
         scale = counts[places] / np.maximum(ahead[-1], 1e-300)
-        for start, end, piece, chance in matches:
-            weight = ahead[start] * chance * behind[end] * scale
-            total += np.bincount(piece * chances.shape[1] + own, weight, chances.size)
+        weights = [ahead[s, w] * flat[at] * behind[e, w] * scale[w] for s, e, w, at in matches]
+        if matches:
+            total += np.bincount(np.concatenate([m[3] for m in matches]), np.concatenate(weights), chances.size)
     total = total.reshape(chances.shape)
     total[0] = 0
     return total
@@ -137,19 +163,33 @@ class Model:
     chances: np.ndarray
 
 
+def _words(token: str) -> list[str]:
+    """The runs of letters in what stands between white space."""
+    return [word for word in _LETTERS.findall(token) if any(map(str.isalpha, word))]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts each language's words; tokens are counted first, so that each distinct one is taken apart once."""
+
     def flush() -> pa.RecordBatch:
-        rows = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
+        words: dict[str, Counter] = {lang: Counter() for lang in tokens}
+        for lang, found in tokens.items():
+            for token, n in found.items():
+                for word in _words(token):
+                    words[lang][word] += n
+        rows = [(lang, word, n) for lang, counts in words.items() for word, n in counts.items()]
         columns = zip(*rows, strict=True) if rows else ([], [], [])
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)], names=["lang", "word", "n"])
 
-    counts: dict[str, Counter] = {}
+    tokens, read = {}, 0
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1), strict=True):
-            counts.setdefault(lang.as_py(), Counter()).update(_LETTERS.findall((text.as_py() or "").lower()))
-            if sum(map(len, counts.values())) > _FLUSH_WORDS:
+            text = text.as_py() or ""
+            tokens.setdefault(lang.as_py(), Counter()).update(text.lower().split())
+            read += len(text)
+            if read > _FLUSH_CHARACTERS or sum(map(len, tokens.values())) > _FLUSH_TOKENS:
                 yield flush()
-                counts = {}
+                tokens, read = {}, 0
     yield flush()
 
 
@@ -195,31 +235,40 @@ def train_on(documents: DataFrame, pieces: list[bytes], text: str = "text", lang
     return Model(languages, tuple(pieces), chances)
 
 
+def _runs(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in runs of about a few million characters."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text.as_py() or "")
+        size += len(run[-1])
+        if size > _RUN_CHARACTERS:
+            yield run
+            run, size = [], 0
+    yield run
+
+
 def _identify(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         tree, known, scores = _tree(model.pieces), {}, np.empty((0, len(model.languages)))
         for batch in batches:
             names, chances = [], []
-            for begin in range(0, len(batch), 200):
-                texts = [(x.as_py() or "") for x in batch.column(1)[begin : begin + 200]]
-                bags = [Counter(_LETTERS.findall(x.lower())) for x in texts]
+            for texts in _runs(batch.column(1)):
+                if len(known) > _KNOWN_TOKENS:
+                    known, scores = {}, scores[:0]
+                bags = [Counter(text.lower().split()) for text in texts]
                 new = list(set().union(*bags).difference(known))
                 known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-                scores = np.concatenate([scores, word_scores(new, tree, model.chances)])
+                scores = np.concatenate([scores, _token_scores(new, tree, model.chances)])
                 for bag in bags:
-                    if not model.languages or not any(c.isalpha() for word in bag for c in word):
+                    total = np.fromiter(bag.values(), float, len(bag)) @ scores[[known[token] for token in bag]]
+                    if not total.any():
                         names.append(UNDETERMINED)
                         chances.append(0.0)
                         continue
-                    total = np.array(list(bag.values())) @ scores[[known[w] for w in bag]]
                     best = int(total.argmax())
                     names.append(model.languages[best])
                     chances.append(float(1 / np.exp(total - total[best]).sum()))
-                if len(known) > _KNOWN_WORDS:
-                    for word in new:
-                        del known[word]
-                    scores = scores[: len(known)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(chances, pa.float64())], names=[batch.schema.names[0], "lang_pred", "score"])
 
     return run
