@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotide.functions.time import epoch_ms
+from geotide.functions.time import HALF_HOUR_MS, MINUTE_MS, QUARTER_MS, epoch_ms, floor_to
 from geotide.operators.messages import hemisphere_of
 
 ARCHIVE_COLUMNS = ["id", "ts_ms", "latitude", "longitude", "event_time"]
@@ -30,6 +30,27 @@ def distinct_reports(archive: DataFrame) -> DataFrame:
     ).withColumn("record_ms", epoch_ms("event_time"))
 
 
+def minute_counts(reports: DataFrame) -> DataFrame:
+    """Reports per id and minute (id, minute_ms, count), from which all wider windows can be summed."""
+    return reports.groupBy("id", floor_to("record_ms", MINUTE_MS).alias("minute_ms")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+
+def quarter_totals(minutes: DataFrame, *by: str) -> DataFrame:
+    """Sums minute counts per quarter hour and the ``by`` columns."""
+    start = floor_to("minute_ms", QUARTER_MS).alias("window_start_ms")
+    return minutes.groupBy(*by, start).agg(F.sum("count").cast("long").alias("count"))
+
+
+def half_hour_totals(minutes: DataFrame, *by: str) -> DataFrame:
+    """Sums minute counts per half hour starting at every minute and the ``by`` columns."""
+    minute, first = F.col("minute_ms"), F.col("minute_ms") - F.lit(HALF_HOUR_MS - MINUTE_MS).cast("long")
+    starts = F.explode(F.sequence(first, minute, F.lit(MINUTE_MS).cast("long"))).alias("window_start_ms")
+    spread = minutes.select(*by, starts, "count")
+    return spread.groupBy(*by, "window_start_ms").agg(F.sum("count").cast("long").alias("count"))
+
+
 def archive_hemisphere_totals(reports: DataFrame) -> DataFrame:
     """Reports per hemisphere; the equator and NaN latitudes count for neither."""
     df = reports.withColumn("hemisphere", hemisphere_of(F.col("latitude")))

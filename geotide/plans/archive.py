@@ -7,29 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotide.functions.codec import bytes_to_long, bytes_to_text, long_to_bytes, text_to_bytes
-from geotide.functions.time import QUARTER_MS
+from geotide.functions.time import DAY_MS, HALF_HOUR_MS, QUARTER_MS
 from geotide.operators import archive as arc
-from geotide.operators import windows as win
 from geotide.plans.common import sql_floor
 from geotide.session import new_run_dir
 from geotide.sources.tables import read_position_archive
 
 
 def _window_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("window_day", F.to_date(F.timestamp_millis("window_start_ms")))
+    """Adds the UTC day of the window start, whatever the session's time zone."""
+    day = F.floor(F.col("window_start_ms") / DAY_MS).cast("int")
+    return df.withColumn("window_day", F.date_from_unix_date(day))
+
+
+def _with_end(df: DataFrame, size_ms: int) -> DataFrame:
+    end = F.col("window_start_ms") + F.lit(size_ms).cast("long")
+    return df.select("id", "window_start_ms", end.alias("window_end_ms"), "count")
 
 
 def write_backfill(reports: DataFrame, out_dir: str) -> dict[str, str]:
     """Writes per-id quarter counts, quarter totals and per-id sliding counts.
 
     The archive is complete history, so nothing is late and no grace applies.
+    Reports are counted once per id and minute; only these counts are kept for the
+    three outputs, never the archive itself.
     Outputs are partitioned by the day of the window start, so later reads of a
     time range prune whole folders.
     """
-    reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
-    per_id = win.count_by_id_tumbling(reports, grace_ms=None, id_col="id")
-    totals = win.count_tumbling(reports, grace_ms=None)
-    sliding = win.count_by_id_sliding(reports, grace_ms=None, id_col="id")
+    minutes = arc.minute_counts(reports).persist(StorageLevel.MEMORY_AND_DISK)
+    known = minutes.where(F.col("id").isNotNull())
+    per_id = _with_end(arc.quarter_totals(known, "id"), QUARTER_MS)
+    totals = arc.quarter_totals(minutes)
+    sliding = _with_end(arc.half_hour_totals(known, "id"), HALF_HOUR_MS)
     paths = {
         "quarter_counts_by_id": f"{out_dir}/quarter_counts_by_id",
         "quarter_totals": f"{out_dir}/quarter_totals",
@@ -44,7 +53,7 @@ def write_backfill(reports: DataFrame, out_dir: str) -> dict[str, str]:
         # instead of every task writing a small file into every day folder.
         days = _window_day(df).hint("rebalance", "window_day")
         days.write.mode("overwrite").partitionBy("window_day").parquet(paths[name])
-    reports.unpersist()
+    minutes.unpersist()
     return paths
 
 
