@@ -9,21 +9,19 @@ maximisation from the word counts of all training texts.
 from __future__ import annotations
 
 import base64
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from geotide.session import new_run_dir
 
-_LETTERS = re.compile(r"[^\W\d_]+")
 #: Bytes of a word that are segmented together; longer words are read in parts.
 WIDTH = 32
 ROUNDS = 2
@@ -32,11 +30,12 @@ SMOOTHING = 0.01
 UNDETERMINED = "und"
 #: Byte classes: a to z, every byte beyond ASCII, and one that stands for none.
 _CLASSES = 155
-#: Bounds of a task's memory; they decide when counts are passed on and scores forgotten, not what is read.
-_FLUSH_TOKENS = 300_000
-_FLUSH_CHARACTERS = 32_000_000
-_RUN_CHARACTERS = 4_000_000
-_KNOWN_TOKENS = 500_000
+#: Texts are taken in runs of about this many bytes, which bounds a task's memory.
+_RUN_BYTES = 16_000_000
+#: Numbers held for each byte of a word while words of one length are scored together.
+_BLOCK = 80_000
+#: Counted words that are segmented together in training.
+_TOGETHER = 200_000
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -57,7 +56,7 @@ def _tree(pieces: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
     node, size, edges = np.zeros(len(pieces), np.int64), 1, []
     for depth in range(min(WIDTH, lengths.max(initial=0))):
         longer = np.flatnonzero(lengths > depth)
-        codes = _codes([pieces[i][depth : depth + 1] for i in longer])[:, 0]
+        codes = _codes(np.array([pieces[i][depth] for i in longer]))
         edge, place = np.unique(node[longer] * _CLASSES + codes, return_inverse=True)
         node[longer] = size + place
         size += len(edge)
@@ -70,10 +69,9 @@ def _tree(pieces: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
     return children, ends
 
 
-def _codes(words: list[bytes]) -> np.ndarray:
-    """Byte classes of equally long words."""
-    data = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1).astype(np.int32)
-    return np.where(data < 128, data - 96, data - 101)
+def _codes(data: np.ndarray) -> np.ndarray:
+    """Byte classes of the bytes of lower-case letters."""
+    return np.where(data < 128, data.astype(np.int32) - 96, data.astype(np.int32) - 101)
 
 
 def _matches(codes: np.ndarray, tree: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -95,26 +93,28 @@ def _matches(codes: np.ndarray, tree: tuple[np.ndarray, np.ndarray]) -> Iterator
             word, node = word[alive], node[alive]
 
 
-def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Groups the parts of words by length: places of their words, and the parts."""
-    groups: dict[int, tuple[list[int], list[bytes]]] = {}
-    for i, word in enumerate(words):
-        data = word.encode("utf-8", "replace")
-        for at in range(0, len(data), WIDTH):
-            places, parts = groups.setdefault(min(WIDTH, len(data) - at), ([], []))
-            places.append(i)
-            parts.append(data[at : at + WIDTH])
-    for places, parts in groups.values():
-        for at in range(0, len(parts), 20_000):
-            yield np.array(places[at : at + 20_000]), parts[at : at + 20_000]
-
-
-def word_scores(words: list[str], tree: tuple[np.ndarray, np.ndarray], chances: np.ndarray) -> np.ndarray:
+def _by_length(words: pa.Array, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Parts of words in blocks of equal length: places of their words, and their byte classes."""
+    if not len(words):
+        return
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    parts = -(-np.diff(offsets) // WIDTH)
+    word = np.repeat(np.arange(len(words)), parts)
+    start = offsets[word] + WIDTH * (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts))
+    length = np.minimum(WIDTH, offsets[word + 1] - start)
+    order = np.argsort(length, kind="stable")
+    for same in np.split(order, np.flatnonzero(np.diff(length[order])) + 1):
+        for at in range(0, len(same), block):
+            some = same[at : at + block]
+            yield word[some], _codes(data[start[some, None] + np.arange(length[some[0]])])
+
+
+def word_scores(words: pa.Array, tree: tuple[np.ndarray, np.ndarray], chances: np.ndarray) -> np.ndarray:
     """Log-probability of each word in each language; ``chances`` has a row for each piece, row 0 is zero."""
     out = np.zeros((len(words), chances.shape[1]))
-    for places, parts in _by_length(words):
-        codes = _codes(parts)
-        sums = np.zeros((codes.shape[1] + 1, len(parts), chances.shape[1]))
+    for places, codes in _by_length(words, _BLOCK // max(1, chances.shape[1]) + 1):
+        sums = np.zeros((codes.shape[1] + 1, len(codes), chances.shape[1]))
         sums[0] = 1
         for start, end, word, piece in _matches(codes, tree):
             sums[end, word] += sums[start, word] * chances[piece]
@@ -122,24 +122,13 @@ def word_scores(words: list[str], tree: tuple[np.ndarray, np.ndarray], chances:
     return out
 
 
-def _token_scores(tokens: list[str], tree: tuple[np.ndarray, np.ndarray], chances: np.ndarray) -> np.ndarray:
-    """The summed scores of the words in each token; zero where there is no letter."""
-    words: dict[str, int] = {}
-    pairs = [(i, words.setdefault(word, len(words))) for i, token in enumerate(tokens) for word in _words(token)]
-    out = np.zeros((len(tokens), chances.shape[1]))
-    if pairs:
-        token, word = np.array(pairs).T
-        np.add.at(out, token, word_scores(list(words), tree, chances)[word])
-    return out
-
-
-def expected_pieces(words: list[str], language: np.ndarray, counts: np.ndarray, tree, chances: np.ndarray) -> np.ndarray:
+def expected_pieces(words: pa.Array, language: np.ndarray, counts: np.ndarray, tree, chances: np.ndarray) -> np.ndarray:
     """How often each piece is expected in each language, over all segmentations of counted words."""
     total, flat = np.zeros(chances.size), chances.ravel()
-    for places, parts in _by_length(words):
-        codes, own = _codes(parts), language[places]
+    for places, codes in _by_length(words, _BLOCK):
+        own = language[places]
         matches = [(s, e, w, p * len(chances[0]) + own[w]) for s, e, w, p in _matches(codes, tree)]
-        ahead, behind = np.zeros((2, codes.shape[1] + 1, len(parts)))
+        ahead, behind = np.zeros((2, codes.shape[1] + 1, len(codes)))
         ahead[0] = behind[-1] = 1
         for start, end, word, at in matches:
             ahead[end, word] += ahead[start, word] * flat[at]
@@ -163,47 +152,67 @@ class Model:
     chances: np.ndarray
 
 
-def _words(token: str) -> list[str]:
-    """The runs of letters in what stands between white space."""
-    return [word for word in _LETTERS.findall(token) if any(map(str.isalpha, word))]
+def _runs(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """The texts in runs of bounded size, each with the place of its first text; a longer text is a run of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    firsts = np.flatnonzero(np.diff(ends // _RUN_BYTES, prepend=-1))
+    for first, end in zip(firsts, [*firsts[1:], len(texts)], strict=True):
+        yield int(first), texts.slice(first, end - first)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """What stands between white space, in lower case: tokens in each text (one at least), their places, distinct tokens."""
+    lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
+    coded = lists.flatten().dictionary_encode()
+    return pc.list_value_length(lists).to_numpy(), coded.indices.to_numpy(), coded.dictionary
+
+
+def _words(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The runs of letters in tokens, each with the place of its token."""
+    lists = pc.split_pattern_regex(tokens, r"[^\pL]+")
+    words = lists.flatten()
+    filled = pc.greater(pc.binary_length(words), 0)
+    return pc.list_parent_indices(lists).filter(filled).to_numpy(), words.filter(filled)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts each language's words; tokens are counted first, so that each distinct one is taken apart once."""
-
-    def flush() -> pa.RecordBatch:
-        words: dict[str, Counter] = {lang: Counter() for lang in tokens}
-        for lang, found in tokens.items():
-            for token, n in found.items():
-                for word in _words(token):
-                    words[lang][word] += n
-        rows = [(lang, word, n) for lang, counts in words.items() for word, n in counts.items()]
-        columns = zip(*rows, strict=True) if rows else ([], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)], names=["lang", "word", "n"])
-
-    tokens, read = {}, 0
     for batch in batches:
-        for lang, text in zip(batch.column(0), batch.column(1), strict=True):
-            text = text.as_py() or ""
-            tokens.setdefault(lang.as_py(), Counter()).update(text.lower().split())
-            read += len(text)
-            if read > _FLUSH_CHARACTERS or sum(map(len, tokens.values())) > _FLUSH_TOKENS:
-                yield flush()
-                tokens, read = {}, 0
-    yield flush()
+        for first, texts in _runs(batch.column(1)):
+            langs = batch.column(0).slice(first, len(texts)).dictionary_encode()
+            sizes, places, tokens = _tokens(texts)
+            owner, words = _words(tokens)
+            for lang, name in enumerate(langs.dictionary):
+                own = np.repeat(langs.indices.to_numpy() == lang, sizes)
+                counts = np.bincount(places[own], minlength=len(tokens))[owner]
+                found = pa.array(counts > 0)
+                columns = [pa.repeat(name, found.true_count), words.filter(found), pa.array(counts).filter(found)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "n"])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches joined to tables of about ``_TOGETHER`` rows, so that each word length has many words."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _TOGETHER:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _expect(tree_of, model, languages: dict[str, int]):
+def _expect(shared, languages: dict[str, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            own = np.array([languages[x] for x in batch.column(0).to_pylist()], int)
-            pieces, chances = model.value
-            found = expected_pieces(batch.column(1).to_pylist(), own, batch.column(2).to_numpy(), tree_of(pieces), chances)
-            total = found if total is None else total + found
-        if total is not None:
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel()[at])], names=["at", "n"])
+        pieces, chances = shared.value
+        total = np.zeros(chances.size)
+        for table in _gathered(batches):
+            lang = table.column(0).combine_chunks().dictionary_encode()
+            own = np.array([languages[x] for x in lang.dictionary.to_pylist()], int)[lang.indices.to_numpy()]
+            words = table.column(1).combine_chunks()
+            total += expected_pieces(words, own, table.column(2).to_numpy(), _tree(pieces), chances).ravel()
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
 
     return run
 
@@ -226,7 +235,7 @@ def train_on(documents: DataFrame, pieces: list[bytes], text: str = "text", lang
     places = {x: i for i, x in enumerate(languages)}
     for _ in range(ROUNDS if languages else 0):
         shared = spark.sparkContext.broadcast((tuple(pieces), chances))
-        sums = words.mapInArrow(_expect(_tree, shared, places), "at bigint, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+        sums = words.mapInArrow(_expect(shared, places), "at bigint, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
         counts = np.zeros(chances.size)
         counts[sums["at"]] = sums["n"]
         counts = counts.reshape(chances.shape)
@@ -235,41 +244,31 @@ def train_on(documents: DataFrame, pieces: list[bytes], text: str = "text", lang
     return Model(languages, tuple(pieces), chances)
 
 
-def _runs(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in runs of about a few million characters."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text.as_py() or "")
-        size += len(run[-1])
-        if size > _RUN_CHARACTERS:
-            yield run
-            run, size = [], 0
-    yield run
+def text_scores(texts: pa.Array, model: Model) -> np.ndarray:
+    """Log-probability of each text in each language; zero where there is no letter."""
+    sizes, places, tokens = _tokens(texts)
+    owner, found = _words(tokens)
+    words = found.dictionary_encode()
+    scores = word_scores(words.dictionary, _tree(model.pieces), model.chances)[words.indices.to_numpy()]
+    starts = np.cumsum(sizes) - sizes
+    sums = [np.add.reduceat(np.bincount(owner, own, len(tokens))[places], starts) for own in scores.T]
+    return np.array(sums).reshape(len(model.languages), len(texts)).T
 
 
 def _identify(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        tree, known, scores = _tree(model.pieces), {}, np.empty((0, len(model.languages)))
+        names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            names, chances = [], []
-            for texts in _runs(batch.column(1)):
-                if len(known) > _KNOWN_TOKENS:
-                    known, scores = {}, scores[:0]
-                bags = [Counter(text.lower().split()) for text in texts]
-                new = list(set().union(*bags).difference(known))
-                known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-                scores = np.concatenate([scores, _token_scores(new, tree, model.chances)])
-                for bag in bags:
-                    total = np.fromiter(bag.values(), float, len(bag)) @ scores[[known[token] for token in bag]]
-                    if not total.any():
-                        names.append(UNDETERMINED)
-                        chances.append(0.0)
-                        continue
-                    best = int(total.argmax())
-                    names.append(model.languages[best])
-                    chances.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(chances, pa.float64())], names=[batch.schema.names[0], "lang_pred", "score"])
+            for first, texts in _runs(batch.column(1)):
+                # A last column stands for no language: it wins only where no text has a letter.
+                scores = text_scores(texts, model)
+                known = scores.any(axis=1)
+                scores = np.column_stack([scores, np.where(known, -np.inf, 1)])
+                best = scores.argmax(axis=1)
+                share = known / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+                ids = batch.column(0).slice(first, len(texts))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(names[best], pa.string()), pa.array(share)], names=[batch.schema.names[0], "lang_pred", "score"])
 
     return run
 

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from geotide.llm import language, toxicity
@@ -36,9 +37,10 @@ def test_insults_with_gaps_and_insertions(spark):
 def test_forward_pass_sums_all_segmentations():
     pieces = (b"a", b"ab", b"b", b"ba")
     chances = np.array([[0, 0], [0.4, 0.1], [0.3, 0.2], [0.2, 0.3], [0.1, 0.4]])
-    scores = np.exp(language.word_scores(["aba"], language._tree(pieces), chances))
+    scores = np.exp(language.word_scores(pa.array(["aba"]), language._tree(pieces), chances))
     want = [c[1] * c[3] * c[1] + c[2] * c[1] + c[1] * c[4] for c in chances.T]
     assert np.allclose(scores[0], want)
+    assert len(language.word_scores(pa.array([], pa.string()), language._tree(pieces), chances)) == 0
 
 
 def test_languages(spark):
