@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -80,7 +79,6 @@ QUARTER_STATE_SCHEMA = StructType(
     [
         StructField("window_start_ms", _long),
         StructField("count", _long),
-        StructField("published", BooleanType()),
     ]
 )
 HEMISPHERE_STATE_SCHEMA = StructType(
@@ -94,6 +92,7 @@ LABEL_STATE_SCHEMA = StructType(
         StructField("hold_since_ms", _long),
     ]
 )
+BASIS_SCHEMA = StructType([StructField("totals_batch", _long)])
 BOOKMARK_SCHEMA = StructType([StructField("bookmark_ms", _long)])
 TALLY_SCHEMA = StructType(
     [StructField("northern", _long), StructField("southern", _long), StructField("other", _long)]
@@ -118,6 +117,10 @@ TOPIC_PROGRESS_SCHEMA = StructType(
 )
 
 HOLD_MS = QUARTER_MS
+#: How long a long-lived run waits for a silent topic partition before it closes a quarter, in record time.
+PATIENCE_MS = 4 * QUARTER_MS
+#: Batches whose state is kept; older state that the same job object wrote is removed.
+KEPT_STATES = 10
 
 # Landed messages are also partitioned by the UTC day of their record time,
 # per-id window counts by the UTC day their window starts.
@@ -166,13 +169,6 @@ def start_continuous(
     )
 
 
-def latest_snapshot(spark: SparkSession, table: BatchTable) -> DataFrame:
-    """Rows of the most recent batch of a snapshot table."""
-    rows = table.read_all(spark)
-    last = rows.agg(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == last).drop("batch_id")
-
-
 class _PositionJob:
     """Common wiring: folders, progress and the redelivery filter.
 
@@ -187,6 +183,7 @@ class _PositionJob:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._states: dict[str, list[int]] = {}
         self.progress = self.table("progress", prog.PROGRESS_SCHEMA)
         self.taken = self.table("taken_keys", prog.KEY_SCHEMA)
         self.unplaced = self.table("unplaced_messages", prog.KEY_SCHEMA)
@@ -196,6 +193,17 @@ class _PositionJob:
     ) -> BatchTable:
         return BatchTable(f"{self.root}/tables/{name}", schema, partition_fields)
 
+    def save(self, table: BatchTable, state: DataFrame, batch_id: int) -> None:
+        """Write a batch's state and remove states that this object wrote long before."""
+        table.write(state, batch_id)
+        written = self._states.setdefault(table.path, [])
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > KEPT_STATES:
+            spark = state.sparkSession
+            old = spark._jvm.org.apache.hadoop.fs.Path(table.batch_path(written.pop(0)))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoints/{self.name}"
@@ -226,38 +234,66 @@ class _PositionJob:
             if self._admitted is not None:
                 self._admitted.unpersist()
 
+    def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
+        """Publish what is final once all quarters that end at or before ``until`` are complete."""
+
+    def step_and_close(self, batch: DataFrame, batch_id: int) -> None:
+        """One micro-batch of a long-lived run, which can't know what the next one brings."""
+        self.step(batch, batch_id)
+        progress = self.progress.read_batch(batch.sparkSession, batch_id)
+        self.close(batch.sparkSession, batch_id, prog.passed_time(progress, PATIENCE_MS))
+
     def run(self, stream: DataFrame) -> None:
-        """Take in everything that has arrived, then stop."""
+        """Take in everything that has arrived, then publish what is final and stop.
+
+        Final results wait for the end, so they don't depend on how the input was split
+        into batches; an interrupted run leaves them to the one that resumes it.
+        """
         run_available(stream, self.step, self.checkpoint, self.name)
+        spark = stream.sparkSession
+        last = self.progress.newest(spark)
+        if last is not None:
+            self.close(spark, last, prog.latest_time(self.progress.read_batch(spark, last)))
 
     def start(self, stream: DataFrame, processing_time: str = "1 minute") -> StreamingQuery:
-        """Run as a long-lived query, one micro-batch per ``processing_time``; the caller stops it."""
-        return start_continuous(stream, self.step, self.checkpoint, self.name, processing_time)
+        """Run as a long-lived query, one micro-batch per ``processing_time``; the caller stops it.
+
+        A quarter is final when every topic partition seen so far has passed its end, or the
+        largest record time has by ``PATIENCE_MS``.
+        """
+        return start_continuous(stream, self.step_and_close, self.checkpoint, self.name, processing_time)
 
 
 class ClosedQuarterPublisher:
-    """Publishes each closed quarter's total once; keeps running totals per quarter."""
+    """Keeps running totals per quarter and publishes each one once, when it is closed.
+
+    Messages that arrive after that still count in the running total.
+    """
 
     def __init__(self, job: _PositionJob):
+        self.job = job
         self.state = job.table("quarter_totals_state", QUARTER_STATE_SCHEMA)
         self.published = job.table("quarter_totals_topic", RECORD_SCHEMA)
 
-    def step(self, valid_timed: DataFrame, progress: DataFrame, batch_id: int) -> None:
-        spark = valid_timed.sparkSession
-        previous = self.state.read_batch(spark, batch_id - 1)
-        delta = win.count_tumbling(valid_timed, grace_ms=0).withColumn("published", F.lit(False))
-        merged = (
-            previous.unionByName(delta)
-            .groupBy("window_start_ms")
-            .agg(F.sum("count").cast("long").alias("count"), F.max("published").alias("published"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        t = prog.latest_time(progress)
-        closes = (F.col("window_start_ms") + F.lit(QUARTER_MS)) <= t
-        due = merged.where(~F.col("published") & closes).withColumn("record_ts", ms_to_timestamp(t))
-        self.published.write(long_records(due, "window_start_ms", "count"), batch_id)
-        self.state.write(merged.withColumn("published", F.col("published") | closes), batch_id)
-        merged.unpersist()
+    def step(self, valid_timed: DataFrame, batch_id: int) -> None:
+        previous = self.state.read_batch(valid_timed.sparkSession, batch_id - 1)
+        merged = previous.unionByName(win.count_tumbling(valid_timed, grace_ms=0)).groupBy("window_start_ms")
+        self.job.save(self.state, merged.agg(F.sum("count").cast("long").alias("count")), batch_id)
+
+    def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
+        """Publish the quarters that end at or before ``until`` and that no earlier batch published."""
+        earlier = self.published.read_all(spark).where(F.col("batch_id") < batch_id)
+        done = earlier.select(bytes_to_long("key").alias("window_start_ms"))
+        ended = self.state.read_batch(spark, batch_id).where(F.col("window_start_ms") + F.lit(QUARTER_MS) <= until)
+        due = ended.join(done, "window_start_ms", "left_anti").withColumn("record_ts", ms_to_timestamp(until))
+        due = due.persist(StorageLevel.MEMORY_AND_DISK)
+        if not due.isEmpty():
+            self.published.write(long_records(due, "window_start_ms", "count"), batch_id)
+        due.unpersist()
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """The running total of every quarter, closed or not."""
+        return self.state.read_newest(spark)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return decode_long_records(self.published.read_all(spark), "window_start_ms", "count")
@@ -304,11 +340,12 @@ class DeployedPositionJob(_PositionJob):
         self.sliding_by_id.write(
             with_window_day(win.count_by_id_sliding(keyed, grace_ms=SLIDING_GRACE_MS)), batch_id
         )
-        progress = prog.advance(previous, fresh).persist(StorageLevel.MEMORY_AND_DISK)
-        self.closed.step(valid, progress, batch_id)
-        self.progress.write(progress, batch_id)
-        for df in (progress, timed):
-            df.unpersist()
+        self.closed.step(valid, batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
+        timed.unpersist()
+
+    def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
+        self.closed.close(spark, batch_id, until)
 
     def _compacted(self, table: BatchTable) -> BatchTable:
         return BatchTable(f"{table.path}_compacted", PER_ID_SCHEMA, BY_WINDOW_DAY)
@@ -352,7 +389,7 @@ class DeployedPositionJob(_PositionJob):
 
         T is the largest record time taken in; older day partitions are not read.
         """
-        t = latest_snapshot(spark, self.progress).agg(F.max("max_record_ms")).scalar()
+        t = self.progress.read_newest(spark).agg(F.max("max_record_ms")).scalar()
         return self.per_id_counts(spark, self.quarter_by_id, since_ms=t - F.lit(retention_ms))
 
     def quarter_counts_by_id(self, spark: SparkSession) -> DataFrame:
@@ -378,17 +415,22 @@ class ClosedQuarterJob(_PositionJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         previous, fresh = self.take_in(batch, batch_id, decode=True)
         valid = with_running_max(fresh.where(F.col("valid")), seed=prog.seed(previous, "max_valid_ms"))
-        progress = prog.advance(previous, fresh).persist(StorageLevel.MEMORY_AND_DISK)
-        self.closed.step(valid, progress, batch_id)
-        self.progress.write(progress, batch_id)
-        progress.unpersist()
+        self.closed.step(valid, batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
+
+    def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
+        self.closed.close(spark, batch_id, until)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.closed.result(spark)
 
 
 class ExportSinceJob(_PositionJob):
-    """Each batch publishes the quarters that closed since the saved bookmark, then moves it."""
+    """Each run publishes the quarters that closed since the saved bookmark, then moves it.
+
+    The bookmark is saved first. A run that was stopped between the two is completed by
+    the next one, which publishes the same quarters again into the same batch.
+    """
 
     name = "export_quarters_since"
     ordered = True
@@ -396,42 +438,40 @@ class ExportSinceJob(_PositionJob):
     def __init__(self, root: str, initial_bookmark_ms: int = 0):
         super().__init__(root)
         self.initial = initial_bookmark_ms
-        self.state = self.table("quarter_totals_state", QUARTER_STATE_SCHEMA)
+        self.closed = ClosedQuarterPublisher(self)
         self.bookmark = self.table("bookmark", BOOKMARK_SCHEMA)
-        self.published = self.table("quarter_totals_topic", RECORD_SCHEMA)
+        self.published = self.closed.published
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         previous, fresh = self.take_in(batch, batch_id, decode=True)
         valid = with_running_max(fresh.where(F.col("valid")), seed=prog.seed(previous, "max_valid_ms"))
-        delta = win.count_tumbling(valid, grace_ms=0).withColumn("published", F.lit(False))
-        totals = (
-            self.state.read_batch(spark, batch_id - 1)
-            .unionByName(delta)
-            .groupBy("window_start_ms")
-            .agg(F.sum("count").cast("long").alias("count"), F.lit(False).alias("published"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        progress = prog.advance(previous, fresh).persist(StorageLevel.MEMORY_AND_DISK)
-        t = prog.latest_time(progress)
-        begin = F.coalesce(
-            self.bookmark.read_batch(spark, batch_id - 1).agg(F.max("bookmark_ms")).scalar(),
-            F.lit(self.initial).cast("long"),
-        )
-        end = quarter_start(t)
-        due = totals.where((F.col("window_start_ms") >= begin) & (F.col("window_start_ms") < end))
-        self.published.write(
-            long_records(due.withColumn("record_ts", ms_to_timestamp(t)), "window_start_ms", "count"),
-            batch_id,
-        )
-        self.state.write(totals, batch_id)
-        self.bookmark.write(progress.agg(F.greatest(quarter_start(F.max("max_record_ms")), begin).alias("bookmark_ms")), batch_id)
-        self.progress.write(progress, batch_id)
-        for df in (progress, totals):
-            df.unpersist()
+        self.closed.step(valid, batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
+
+    def run(self, stream: DataFrame) -> None:
+        spark = stream.sparkSession
+        last = self.bookmark.newest(spark)
+        if last is not None and self.published.newest(spark) != last:
+            self.export(spark, last)
+        super().run(stream)
+
+    def _bookmark(self, spark: SparkSession, before: int | None = None) -> Column:
+        return F.coalesce(self.bookmark.read_newest(spark, before).agg(F.max("bookmark_ms")).scalar(), F.lit(self.initial).cast("long"))
+
+    def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
+        begin = self._bookmark(spark, batch_id)
+        self.bookmark.write(spark.range(1).select(F.greatest(quarter_start(until), begin).alias("bookmark_ms")), batch_id)
+        self.export(spark, batch_id)
+
+    def export(self, spark: SparkSession, batch_id: int) -> None:
+        """Publish the quarters between the bookmark of this batch and the one before."""
+        begin, end = self._bookmark(spark, batch_id), self._bookmark(spark, batch_id + 1)
+        start = F.col("window_start_ms")
+        due = self.closed.state.read_batch(spark, batch_id).where((start >= begin) & (start < end))
+        self.published.write(long_records(due.withColumn("record_ts", ms_to_timestamp(end)), "window_start_ms", "count"), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return decode_long_records(self.published.read_all(spark), "window_start_ms", "count")
+        return self.closed.result(spark)
 
 
 class HemisphereRoutingJob(_PositionJob):
@@ -449,7 +489,7 @@ class HemisphereRoutingJob(_PositionJob):
         routed = with_latitude(fresh).withColumn("hemisphere", hemisphere_of(F.col("lat0")))
         self.north.write(routed.where(F.col("hemisphere") == NORTH), batch_id)
         self.south.write(routed.where(F.col("hemisphere") == SOUTH), batch_id)
-        self.progress.write(prog.advance(previous, fresh), batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         north = self.north.read_all(spark).select(F.lit(NORTH).alias("hemisphere"), *RAW_COLUMNS)
@@ -484,11 +524,11 @@ class HemisphereStatsJob(_PositionJob):
             .groupBy("hemisphere")
             .agg(F.sum("count").cast("long").alias("count"))
         )
-        self.totals.write(after, batch_id)
-        self.progress.write(progress, batch_id)
+        self.save(self.totals, after, batch_id)
+        self.save(self.progress, progress, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return latest_snapshot(spark, self.totals)
+        return self.totals.read_newest(spark)
 
     def published_changes(self, spark: SparkSession) -> DataFrame:
         records = self.changelog.read_all(spark)
@@ -544,16 +584,16 @@ class LabelledQuarterJob(_PositionJob):
             window_label("window_start_ms").alias("window_label"), "count", ms_to_timestamp(t).alias("record_ts")
         )
         self.published.write(text_key_records(due, "window_label", "count"), batch_id)
-        self.state.write(
-            merged.withColumn("hold_since_ms", F.when(~release, F.col("hold_since_ms"))), batch_id
+        self.save(
+            self.state, merged.withColumn("hold_since_ms", F.when(~release, F.col("hold_since_ms"))), batch_id
         )
-        self.progress.write(progress, batch_id)
+        self.save(self.progress, progress, batch_id)
         for df in (progress, merged):
             df.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        state = latest_snapshot(spark, self.state)
-        t = latest_snapshot(spark, self.progress).agg(F.max("max_record_ms")).scalar()
+        state = self.state.read_newest(spark)
+        t = self.progress.read_newest(spark).agg(F.max("max_record_ms")).scalar()
         settled = state.where(F.col("last_record_ms") + F.lit(self.hold_ms) <= t)
         return settled.select(window_label("window_start_ms").alias("window_label"), "count")
 
@@ -582,6 +622,7 @@ class RolledUpQuarterJob(_PositionJob):
         self.per_id = self.table("quarter_counts_by_id", PER_ID_SCHEMA)
         self.totals = self.table("quarter_totals_state", QUARTER_STATE_SCHEMA)
         self.tick_state = self.table("tick_published", QUARTER_STATE_SCHEMA)
+        self.tick_basis = self.table("tick_basis", BASIS_SCHEMA)
         self.published = self.table("quarter_totals_topic", RECORD_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -594,12 +635,12 @@ class RolledUpQuarterJob(_PositionJob):
         self.per_id.write(per_id, batch_id)
         totals = (
             self.totals.read_batch(spark, batch_id - 1)
-            .unionByName(win.roll_up(per_id).withColumn("published", F.lit(False)))
+            .unionByName(win.roll_up(per_id))
             .groupBy("window_start_ms")
-            .agg(F.sum("count").cast("long").alias("count"), F.lit(False).alias("published"))
+            .agg(F.sum("count").cast("long").alias("count"))
         )
-        self.totals.write(totals, batch_id)
-        self.progress.write(prog.advance(previous, fresh), batch_id)
+        self.save(self.totals, totals, batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
         per_id.unpersist()
 
     def handle_ticks(self, ticks: DataFrame, batch_id: int) -> None:
@@ -610,7 +651,11 @@ class RolledUpQuarterJob(_PositionJob):
             .agg(F.max("at_ts").alias("record_ts"))
         )
         done = self.tick_state.read_batch(spark, batch_id - 1)
-        totals = latest_snapshot(spark, self.totals).select("window_start_ms", "count")
+        # A batch of ticks that is run again must see the totals it saw the first time.
+        if self.tick_basis.newest(spark) != batch_id:
+            newest = self.totals.newest(spark)
+            self.tick_basis.write(spark.createDataFrame([(-1 if newest is None else newest,)], BASIS_SCHEMA), batch_id)
+        totals = self.totals.read_batch(spark, self.tick_basis.read_batch(spark, batch_id).first()[0])
         due = quarters.join(done.select("window_start_ms"), "window_start_ms", "left_anti").join(
             totals, "window_start_ms"
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -619,7 +664,7 @@ class RolledUpQuarterJob(_PositionJob):
             batch_id,
         )
         self.tick_state.write(
-            done.unionByName(due.select("window_start_ms", "count", F.lit(True).alias("published"))),
+            done.unionByName(due.select("window_start_ms", "count")),
             batch_id,
         )
         due.unpersist()
@@ -643,7 +688,7 @@ class LandingJob(_PositionJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         previous, fresh = self.take_in(batch, batch_id, decode=False, keep_value=True)
         self.landed.write(with_record_date(fresh), batch_id)
-        self.progress.write(prog.advance(previous, fresh), batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.landed.read_all(spark).select(*RAW_COLUMNS)
@@ -682,7 +727,7 @@ class QuarantineJob(_PositionJob):
         dated = with_record_date(fresh)
         self.rejects.write(dated.where(~F.col("valid")), batch_id)
         self.decoded.write(dated.where(F.col("valid")), batch_id)
-        self.progress.write(prog.advance(previous, fresh), batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.rejects.read_all(spark).select(*RAW_COLUMNS)
@@ -713,7 +758,7 @@ class ObservedRoutingJob(_PositionJob):
         tally = seen.get
         row = (int(tally.get("northern") or 0), int(tally.get("southern") or 0), int(tally.get("other") or 0))
         self.metrics.write(spark.createDataFrame([row], TALLY_SCHEMA), batch_id)
-        self.progress.write(prog.advance(previous, fresh), batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         m = self.metrics.read_all(spark)
