@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotide.plans import archive, counts, decode, jobs, lookups, reports, topics
+from geotide.plans import archive, counts, decode, history, jobs, lookups, reports, topics
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -78,6 +78,9 @@ QUERIES: dict[str, Query] = {
     "labelled_quarter_counts_job": jobs.labelled_quarter_counts_job,
     "rolled_up_quarter_job": jobs.rolled_up_quarter_job,
     "observe_hemispheres": jobs.observe_hemispheres,
+    "custom_outputs_job": jobs.custom_outputs_job,
+    "hemisphere_crossings": history.hemisphere_crossings,
+    "compare_quarters_with_usual": history.compare_quarters_with_usual,
     "read_count_stream": jobs.read_count_stream,
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotide.functions.time import HALF_HOUR_MS, MINUTE_MS, QUARTER_MS, epoch_ms, floor_to
+from geotide.functions.time import DAY_MS, HALF_HOUR_MS, MINUTE_MS, QUARTER_MS, epoch_ms, floor_to
 from geotide.operators.messages import hemisphere_of
 
 ARCHIVE_COLUMNS = ["id", "ts_ms", "latitude", "longitude", "event_time"]
@@ -43,6 +43,27 @@ def quarter_totals(minutes: DataFrame, *by: str) -> DataFrame:
     return minutes.groupBy(*by, start).agg(F.sum("count").cast("long").alias("count"))
 
 
+def every_quarter(bounds: DataFrame) -> DataFrame:
+    """``window_start_ms`` of every quarter hour from ``first`` to ``last``, both included; none if they are null."""
+    step = F.lit(QUARTER_MS).cast("long")
+    return bounds.select(F.explode(F.sequence("first", "last", step)).alias("window_start_ms"))
+
+
+def usual_quarter_totals(reports: DataFrame) -> DataFrame:
+    """Median number of reports per quarter of the UTC day (``day_ms``, ``usual``) over all days of the archive.
+
+    Days without a report in a quarter count as 0.
+    """
+    totals = reports.groupBy(floor_to("record_ms", QUARTER_MS).alias("window_start_ms")).agg(F.count(F.lit(1)).alias("count"))
+    start = F.col("window_start_ms")
+    days = totals.agg(
+        floor_to(F.min(start), DAY_MS).alias("first"),
+        (floor_to(F.max(start), DAY_MS) + F.lit(DAY_MS - QUARTER_MS)).alias("last"),
+    )
+    filled = every_quarter(days).join(totals, "window_start_ms", "left")
+    return filled.groupBy(F.pmod(start, F.lit(DAY_MS)).alias("day_ms")).agg(F.median(F.coalesce("count", F.lit(0))).alias("usual"))
+
+
 def half_hour_totals(minutes: DataFrame, *by: str) -> DataFrame:
     """Sums minute counts per half hour starting at every minute and the ``by`` columns."""
     minute, first = F.col("minute_ms"), F.col("minute_ms") - F.lit(HALF_HOUR_MS - MINUTE_MS).cast("long")

@@ -9,10 +9,10 @@ the blocked running count instead of one window per hemisphere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotide.functions.time import QUARTER_MS, floor_to
+from geotide.functions.time import MINUTE_MS, QUARTER_MS, floor_to
 from geotide.operators.messages import hemisphere_of, with_latitude
 from geotide.operators.ordering import with_running_count
 
@@ -56,3 +56,23 @@ def hemisphere_tally(decoded: DataFrame) -> DataFrame:
         F.count_if(lat < 0).alias("southern"),
         F.count_if(~((lat > 0) | (lat < 0))).alias("other"),
     )
+
+
+def hemisphere_crossings(decoded: DataFrame) -> DataFrame:
+    """Messages with which an emitter (the message key) entered the other hemisphere, by record time.
+
+    An emitter's messages are compared in order inside each minute, and the first of a
+    minute with the last of the emitter's minute before, so a busy emitter is spread over
+    many tasks.
+    """
+    place = F.struct("record_ts", "msg_partition", "msg_offset")
+    seen = F.struct("hemisphere", "record_ts")
+    moves = with_hemisphere(decoded.where(F.col("key").isNotNull())).select(
+        "msg_partition", "msg_offset", F.col("key").alias("id"), "record_ts", "hemisphere", floor_to("record_ms", MINUTE_MS).alias("minute")
+    )
+    ends = moves.groupBy("id", "minute").agg(F.max_by(seen, place).alias("end"))
+    earlier = ends.select("id", "minute", F.lag("end").over(Window.partitionBy("id").orderBy("minute")).alias("earlier"))
+    inside = Window.partitionBy("id", "minute").orderBy("record_ts", "msg_partition", "msg_offset")
+    before = moves.withColumn("before", F.lag(seen).over(inside)).join(earlier, ["id", "minute"])
+    before = before.withColumn("before", F.coalesce("before", "earlier")).where("hemisphere != before.hemisphere")
+    return before.select("msg_partition", "msg_offset", "id", "record_ts", F.col("before.record_ts").alias("previous_ts"), "hemisphere")

@@ -8,12 +8,14 @@ an earlier run instead: the stream continues from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotide.functions.time import QUARTER_MS, floor_to, previous_quarter_start, window_label
 from geotide.operators import hemisphere as hemi
-from geotide.operators.messages import route_by_hemisphere
+from geotide.operators.messages import filter_northern, filter_southern, messages, route_by_hemisphere
 from geotide.plans import counts, decode
 from geotide.plans.common import decoded, geo_messages, sql_floor, with_sql
 from geotide.plans.lookups import HEMISPHERE_TOTALS_SQL
@@ -105,6 +107,27 @@ def observe_hemispheres(spark: SparkSession, base_dir: str, root: str | None = N
     return job.result(spark)
 
 
+def _sum_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("hemisphere").agg(F.sum("count").alias("count"))
+
+
+#: Outputs of the custom job when the caller names none.
+HEMISPHERE_OUTPUTS = {
+    "northern": jobs.Output(filter_northern),
+    "southern": jobs.Output(filter_southern),
+    "hemisphere_totals": jobs.Output(lambda raw: hemi.hemisphere_totals(messages(raw, decode=True)), _sum_totals),
+}
+
+
+def custom_outputs_job(
+    spark: SparkSession, base_dir: str, root: str | None = None, outputs: Mapping[str, jobs.Output] = HEMISPHERE_OUTPUTS
+) -> DataFrame:
+    """Feed one read of the position stream to named transformations; return each output's number of rows."""
+    job = jobs.CustomOutputsJob(root or new_run_dir(spark, "custom_outputs_job"), outputs)
+    job.run(_positions(spark, base_dir))
+    return job.result(spark)
+
+
 def read_count_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Land the count topics from the first record, keys and counts decoded."""
     job = jobs.CountTopicLandingJob(root or new_run_dir(spark, "read_count_stream"))
@@ -154,6 +177,11 @@ HEMISPHERE_ROUTING_JOB_SQL = with_sql(
     "SELECT CASE WHEN lat0 > 0 THEN 'northern_hemisphere' ELSE 'southern_hemisphere' END AS hemisphere, "
     "msg_partition, msg_offset, key, value, record_ts FROM decoded WHERE lat0 <> 0"
 )
+CUSTOM_OUTPUTS_JOB_SQL = with_sql(
+    "SELECT 'northern' AS output, count(*) FILTER (WHERE lat0 > 0) AS rows FROM decoded "
+    "UNION ALL SELECT 'southern', count(*) FILTER (WHERE lat0 < 0) FROM decoded "
+    "UNION ALL SELECT 'hemisphere_totals', count(DISTINCT lat0 > 0) FILTER (WHERE lat0 <> 0) FROM decoded"
+)
 OBSERVE_HEMISPHERES_SQL = with_sql(
     "SELECT count(*) FILTER (WHERE lat0 > 0) AS northern, count(*) FILTER (WHERE lat0 < 0) AS southern, "
     "count(*) FILTER (WHERE lat0 = 0) AS other FROM decoded"

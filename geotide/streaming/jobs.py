@@ -17,7 +17,10 @@ takes in everything that has arrived and stops; calling it again resumes.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -769,6 +772,65 @@ class ObservedRoutingJob(_PositionJob):
         )
 
 
+@dataclass(frozen=True)
+class Output:
+    """A user's transformation of source messages.
+
+    ``transform`` gets the new messages of a batch, unchanged, and its rows are appended.
+    With ``combine`` the output is a running result instead: ``combine`` gets the earlier
+    result together with the new rows and returns the result that replaces it.
+    """
+
+    transform: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+
+class CustomOutputsJob(_PositionJob):
+    """Feeds one read of the position stream to any number of named transformations.
+
+    Each output has its own table, whose newest batch is its progress: a batch that is run
+    again after a stop skips the outputs that had finished it. An output that is added
+    later starts with the messages that arrive from then on.
+    """
+
+    name = "custom_outputs_job"
+
+    def __init__(self, root: str, outputs: Mapping[str, Output]):
+        super().__init__(root)
+        self.outputs = dict(outputs)
+
+    def output_table(self, spark: SparkSession, name: str) -> BatchTable:
+        rows = self.outputs[name].transform(spark.createDataFrame([], GEO_MESSAGES_SCHEMA))
+        return self.table(f"outputs/{quote(name, safe='')}", rows.schema)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous, fresh = self.take_in(batch, batch_id, decode=False, keep_value=True)
+        for name, output in self.outputs.items():
+            table = self.output_table(spark, name)
+            if table.newest(spark) == batch_id:
+                continue
+            rows = output.transform(fresh.select(*RAW_COLUMNS))
+            if output.combine:
+                self.save(table, output.combine(table.read_newest(spark, batch_id).unionByName(rows)), batch_id)
+            else:
+                table.write(rows, batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
+
+    def read_output(self, spark: SparkSession, name: str) -> DataFrame:
+        """The rows of one output so far."""
+        table = self.output_table(spark, name)
+        return table.read_newest(spark) if self.outputs[name].combine else table.read_all(spark).drop("batch_id")
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Each output's name and number of rows."""
+        sizes = [
+            self.read_output(spark, name).agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows"))
+            for name in self.outputs
+        ]
+        return reduce(DataFrame.unionByName, sizes, spark.createDataFrame([], "output string, rows long"))
+
+
 class CountTopicLandingJob:
     """Reads the published count topics and lands each record once, decoded."""
 
@@ -814,6 +876,7 @@ class CountTopicLandingJob:
 __all__ = [
     "ClosedQuarterJob",
     "CountTopicLandingJob",
+    "CustomOutputsJob",
     "DeployedPositionJob",
     "ExportSinceJob",
     "HemisphereRoutingJob",
@@ -821,6 +884,7 @@ __all__ = [
     "LabelledQuarterJob",
     "LandingJob",
     "ObservedRoutingJob",
+    "Output",
     "QuarantineJob",
     "RolledUpQuarterJob",
     "run_available",

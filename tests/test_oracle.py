@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest_shared import duck_for
-from geotide.plans import archive, counts, decode, jobs, lookups, reports, topics
+from geotide.plans import archive, counts, decode, history, jobs, lookups, reports, topics
 
 CASES = [
     (decode, "decode_geo_json"),
@@ -64,6 +64,9 @@ CASES = [
     (jobs, "rolled_up_quarter_job"),
     (jobs, "labelled_quarter_counts_job"),
     (jobs, "read_count_stream"),
+    (jobs, "custom_outputs_job"),
+    (history, "hemisphere_crossings"),
+    (history, "compare_quarters_with_usual"),
 ]
 
 
