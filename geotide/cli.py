@@ -79,6 +79,7 @@ QUERIES: dict[str, Query] = {
     "rolled_up_quarter_job": jobs.rolled_up_quarter_job,
     "observe_hemispheres": jobs.observe_hemispheres,
     "custom_outputs_job": jobs.custom_outputs_job,
+    "current_positions_job": jobs.current_positions_job,
     "hemisphere_crossings": history.hemisphere_crossings,
     "compare_quarters_with_usual": history.compare_quarters_with_usual,
     "read_count_stream": jobs.read_count_stream,

@@ -21,7 +21,7 @@ from geotide.plans.common import decoded, geo_messages, sql_floor, with_sql
 from geotide.plans.lookups import HEMISPHERE_TOTALS_SQL
 from geotide.session import new_run_dir
 from geotide.sources.streams import count_record_stream, geo_message_stream, table_path
-from geotide.sources.tables import LOOKUPS_SCHEMA, read_lookups
+from geotide.sources.tables import LOOKUPS_SCHEMA, read_lookups, read_position_archive
 from geotide.streaming import jobs
 
 
@@ -128,6 +128,14 @@ def custom_outputs_job(
     return job.result(spark)
 
 
+def current_positions_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Keep every emitter's latest position, starting from the archive; return the positions."""
+    archive = read_position_archive(spark, base_dir)
+    job = jobs.CurrentPositionsJob(root or new_run_dir(spark, "current_positions_job"), archive)
+    job.run(_positions(spark, base_dir))
+    return job.result(spark)
+
+
 def read_count_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Land the count topics from the first record, keys and counts decoded."""
     job = jobs.CountTopicLandingJob(root or new_run_dir(spark, "read_count_stream"))
@@ -182,6 +190,19 @@ CUSTOM_OUTPUTS_JOB_SQL = with_sql(
     "UNION ALL SELECT 'southern', count(*) FILTER (WHERE lat0 < 0) FROM decoded "
     "UNION ALL SELECT 'hemisphere_totals', count(DISTINCT lat0 > 0) FILTER (WHERE lat0 <> 0) FROM decoded"
 )
+CURRENT_POSITIONS_JOB_SQL = with_sql(
+    """, stated AS (
+    SELECT key AS id, latitude, longitude, record_ts AS event_time,
+           CASE WHEN valid THEN json_extract_string(value, '$.latitude') END AS lat_text,
+           CASE WHEN valid THEN json_extract_string(value, '$.longitude') END AS lon_text
+    FROM decoded),
+  archived AS MATERIALIZED (SELECT id, latitude, longitude, event_time FROM position_archive),
+  positions AS (
+    SELECT id, latitude, longitude, event_time FROM stated WHERE id IS NOT NULL AND lat_text IS NOT NULL AND lon_text IS NOT NULL
+    UNION ALL SELECT * FROM archived WHERE NOT isnan(latitude) AND NOT isnan(longitude))
+SELECT id, latitude + 0.0 AS latitude, longitude + 0.0 AS longitude, event_time FROM positions
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY event_time DESC, latitude DESC, longitude DESC) = 1"""
+)
 OBSERVE_HEMISPHERES_SQL = with_sql(
     "SELECT count(*) FILTER (WHERE lat0 > 0) AS northern, count(*) FILTER (WHERE lat0 < 0) AS southern, "
     "count(*) FILTER (WHERE lat0 = 0) AS other FROM decoded"

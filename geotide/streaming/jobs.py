@@ -54,6 +54,7 @@ from geotide.operators import windows as win
 from geotide.functions.codec import bytes_to_long, bytes_to_text
 from geotide.operators.messages import NORTH, RAW_COLUMNS, SOUTH, hemisphere_of, messages, with_latitude
 from geotide.operators.ordering import with_running_max, with_running_maxima
+from geotide.operators.positions import POSITION_COLUMNS, latest_positions, message_positions
 from geotide.operators.topics import decode_count_records
 from geotide.sources.sinks import BatchTable, decode_long_records, long_records, text_key_records
 from geotide.sources.tables import GEO_MESSAGES_SCHEMA
@@ -97,6 +98,14 @@ LABEL_STATE_SCHEMA = StructType(
 )
 BASIS_SCHEMA = StructType([StructField("totals_batch", _long)])
 BOOKMARK_SCHEMA = StructType([StructField("bookmark_ms", _long)])
+POSITION_SCHEMA = StructType(
+    [
+        StructField("id", _long),
+        StructField("latitude", DoubleType()),
+        StructField("longitude", DoubleType()),
+        StructField("event_time", TimestampType()),
+    ]
+)
 TALLY_SCHEMA = StructType(
     [StructField("northern", _long), StructField("southern", _long), StructField("other", _long)]
 )
@@ -831,6 +840,31 @@ class CustomOutputsJob(_PositionJob):
         return reduce(DataFrame.unionByName, sizes, spark.createDataFrame([], "output string, rows long"))
 
 
+class CurrentPositionsJob(_PositionJob):
+    """Keeps the latest position of every emitter, starting from known ``history``.
+
+    The positions stay readable while the stream runs; late messages never replace newer ones.
+    """
+
+    name = "current_positions_job"
+
+    def __init__(self, root: str, history: DataFrame):
+        super().__init__(root)
+        self.history = history.select(*POSITION_COLUMNS)
+        self.positions = self.table("positions", POSITION_SCHEMA)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        previous, fresh = self.take_in(batch, batch_id, decode=True, keep_value=True)
+        before = self.positions.read_batch(batch.sparkSession, batch_id - 1) if batch_id else self.history
+        self.save(self.positions, latest_positions(before.unionByName(message_positions(fresh))), batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        if self.positions.newest(spark) is None:
+            return latest_positions(self.history)
+        return self.positions.read_newest(spark)
+
+
 class CountTopicLandingJob:
     """Reads the published count topics and lands each record once, decoded."""
 
@@ -876,6 +910,7 @@ class CountTopicLandingJob:
 __all__ = [
     "ClosedQuarterJob",
     "CountTopicLandingJob",
+    "CurrentPositionsJob",
     "CustomOutputsJob",
     "DeployedPositionJob",
     "ExportSinceJob",

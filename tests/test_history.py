@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geotide.plans import history
 from geotide.plans.jobs import HEMISPHERE_OUTPUTS
 from geotide.sources.streams import geo_message_stream
-from geotide.streaming.jobs import CustomOutputsJob, Output
+from geotide.streaming.jobs import CurrentPositionsJob, CustomOutputsJob, Output
 from tables import BASE_MS, GEO_SCHEMA, at, message, payload, write_geo
 
 Q = 900000
@@ -84,3 +84,23 @@ def test_custom_outputs_survive_a_stop(spark, tmp_path):
         "northern": 4, "southern": 2, "hemisphere_totals": 2, "sizes/all": 9,
     }
     assert sorted(r["count"] for r in resumed.read_output(spark, "hemisphere_totals").collect()) == [2, 4]
+
+
+def test_positions_are_the_latest_by_time(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    history = spark.createDataFrame(
+        [(1, 1.0, 1.0, at(10)), (2, 2.0, 2.0, at(10)), (3, float("nan"), 3.0, at(10)), (4, 4.0, 4.0, at(0))],
+        "id long, latitude double, longitude double, event_time timestamp",
+    )
+    batches = [
+        [message(0, 0, 1, payload(1, at(0), 9.0), at(12)), message(0, 1, 2, payload(2, at(0), 9.0), at(5))],
+        [message(0, 2, 1, payload(1, at(0), 8.0), at(11)), message(0, 3, 4, '{"latitude":5.0}', at(20)), message(0, 4, 5, payload(5, at(0), -0.0), at(1))],
+    ]
+    for k, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows, GEO_SCHEMA), f"{source}/part-{k}.parquet")
+    job = CurrentPositionsJob(str(tmp_path / "job"), history)
+    assert job.result(spark).count() == 3
+    job.run(geo_message_stream(spark, str(source), glob="*.parquet", max_files_per_trigger=1))
+    got = {r["id"]: (str(r["latitude"]), r["longitude"]) for r in job.result(spark).collect()}
+    assert got == {1: ("9.0", 11.25), 2: ("2.0", 2.0), 4: ("4.0", 4.0), 5: ("0.0", 11.25)}

@@ -65,6 +65,7 @@ CASES = [
     (jobs, "labelled_quarter_counts_job"),
     (jobs, "read_count_stream"),
     (jobs, "custom_outputs_job"),
+    (jobs, "current_positions_job"),
     (history, "hemisphere_crossings"),
     (history, "compare_quarters_with_usual"),
 ]
