@@ -25,7 +25,7 @@ from geotide.llm.words import SPACED, grams, whole, words_by_row
 from geotide.session import new_run_dir
 
 BUCKETS = 128
-BAND_ROWS = 5
+BAND_ROWS = 4
 BANDS = BUCKETS // BAND_ROWS
 #: Chance that registers of different minima agree: a quarter of a mantissa step's mean relative width.
 COLLISION = 0.18 / 1024
@@ -180,7 +180,7 @@ def _in_blocks(members: DataFrame, group: str, blocks) -> DataFrame:
 
 
 def near_duplicates(
-    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 85
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
     """Per document, the group of near-identical documents that it belongs to.
 
@@ -192,7 +192,7 @@ def near_duplicates(
     Null, empty and blank texts have no shingles and are linked with nothing. A text of
     fewer words than a shingle has one shingle, the whole text. Repeated rows share a
     group. Documents without an id take part, but give a group its id only if it has no other.
-    With 25 bands of 5 registers, a pair at 85 % escapes about once in three million.
+    With 32 bands of 4 registers, a pair at 80 % escapes about once in twenty million.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")

@@ -53,7 +53,7 @@ def decontamination(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-identical documents of each document, and whether it is the one to keep."""
-    return near_duplicates(_table(spark, base_dir, "documents"))
+    return near_duplicates(_table(spark, base_dir, "documents"), percent=85)
 
 
 def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:

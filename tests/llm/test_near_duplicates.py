@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from geotide.llm import near_duplicates as module
 from geotide.llm.components import connect
 from geotide.llm.near_duplicates import near_duplicates
@@ -17,7 +19,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
-def brute(rows):
+def brute(rows, percent=85):
     sets = [shingles(t) for _, t in rows]
     group = list(range(len(rows)))
 
@@ -29,7 +31,7 @@ def brute(rows):
     for i, a in enumerate(sets):
         for j in range(i):
             b = sets[j]
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 group[find(i)] = find(j)
     ids = {}
     for i, (doc, _) in enumerate(rows):
@@ -55,15 +57,16 @@ def corpus():
     return rows + [rows[12], (5, " ".join(draw(60_000)))]
 
 
-def found(spark, rows):
+def found(spark, rows, percent=85):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as component", "'x' as class")
-    out = near_duplicates(docs).collect()
+    out = near_duplicates(docs, percent=percent).collect()
     assert all(r.kept == (r.doc_id == r.component_id) for r in out)
     return sorted((r.doc_id, r.n_shingles, r.component_id) for r in out)
 
 
-def test_equals_brute_force(spark):
-    assert found(spark, corpus()) == brute(corpus())
+@pytest.mark.parametrize("percent", [80, 85])
+def test_equals_brute_force(spark, percent):
+    assert found(spark, corpus(), percent) == brute(corpus(), percent)
 
 
 def test_groups_larger_than_a_block(spark, monkeypatch):
