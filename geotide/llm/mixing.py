@@ -3,21 +3,31 @@
 A source of weight w should have had w * t blocks after t slots. Its block i is therefore
 released at slot floor((i - 1) / w) and due by slot ceil(i / w). Giving each slot to the
 released block that is due first keeps every source within one block of its target at
-every point. The schedule repeats after a fixed number of slots, so one cycle is computed
-and every block of every source finds its slot from it.
+every point. The schedule is made once over the sizes of the sources, in whole numbers, so
+that no rounding adds up; every block of every source finds its slot in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from array import array
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from heapq import heapify, heappop, heappush, heapreplace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-CYCLE = 1000
+from geotide.session import new_run_dir
+
 #: Parts into which each source's rows are dealt for numbering, so that a large source is no single task's work.
 BUCKETS = 256
+#: Blocks of a source whose slots are stored in one row.
+RUN = 256
+#: Rows of slots that are written at once.
+WRITTEN_RUNS = 16_384
+#: Weights are whole multiples of this fraction of their sum.
+PARTS = 1 << 60
 
 
 def source_sizes(documents: DataFrame, source: str = "source") -> dict[str | None, int]:
@@ -25,57 +35,77 @@ def source_sizes(documents: DataFrame, source: str = "source") -> dict[str | Non
     return {r[0]: r[1] for r in documents.groupBy(F.col(source).cast("string")).count().collect()}
 
 
-def cycle_shares(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Whole blocks of a cycle for each source: its weight rounded down or up, and at least one."""
+def schedule(weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> Iterator[tuple[str | None, int]]:
+    """Pairs of a source and the slot of its next block, by slot, until every source has had its ``blocks``.
+
+    A source that has run out leaves its slots to others that are released, or empty.
+    """
     if not weights or min(weights.values()) <= 0:
         raise ValueError("every source needs a positive weight")
-    if len(weights) > cycle:
-        raise ValueError("a cycle needs a slot for each source")
-    total = sum(weights.values())
-    exact = {s: w / total * cycle for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    while sum(shares.values()) != cycle:
-        if sum(shares.values()) < cycle:
-            shares[max(exact, key=lambda s: exact[s] - shares[s])] += 1
+    scale = PARTS / sum(weights.values())
+    parts = {s: max(1, round(w * scale)) for s, w in weights.items()}
+    total = sum(parts.values())
+    names = [s for s in parts if blocks.get(s, 0) > 0]
+    share, left = [parts[s] for s in names], [blocks[s] for s in names]
+    had = [0] * len(names)
+
+    # Weights such as 0.1 are not exact: times within a millionth of a slot are taken as that slot.
+    def due(i: int) -> int:
+        return -(((share[i] >> 20) - (had[i] + 1) * total) // share[i])
+
+    ready = [(due(i), i) for i in range(len(names))]
+    heapify(ready)
+    coming: dict[int, list[int]] = defaultdict(list)
+    releases: list[int] = []
+    slot = 0
+    while ready or releases:
+        if not ready:
+            slot = max(slot, releases[0])
+        while releases and releases[0] <= slot:
+            for i in coming.pop(heappop(releases)):
+                heappush(ready, (due(i), i))
+        i = ready[0][1]
+        yield names[i], slot
+        slot += 1
+        had[i] += 1
+        if had[i] == left[i]:
+            heappop(ready)
+            continue
+        release = (had[i] * total + (share[i] >> 20)) // share[i]
+        if release <= slot:
+            heapreplace(ready, (due(i), i))
         else:
-            shares[max((s for s in exact if shares[s] > 1), key=lambda s: shares[s] - exact[s])] -= 1
-    return shares
-
-
-def schedule(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
-    """One cycle as ``source, share, turn, slot``, where ``turn`` counts a source's blocks from 0.
-
-    A fold over the slots keeps how many blocks each source has had and gives every slot to
-    the released block with the earliest deadline.
-    """
-    cycle = sum(shares.values())
-    fields = StructType([StructField("place", IntegerType()), StructField("source", StringType()), StructField("share", IntegerType())])
-    sources = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(shares.items())], fields)
-    counts = F.sort_array(F.collect_list(F.struct("place", "share")))
-    table = sources.agg(F.transform(counts, lambda x: x["share"]).alias("shares"))
-
-    def give(state: Column, slot: Column) -> Column:
-        def due(had: Column, i: Column) -> Column:
-            share = F.get("shares", i)
-            released = F.floor(had * cycle / share) <= slot
-            return F.when(released & (had < share), F.struct(F.ceil((had + 1) * cycle / share).alias("deadline"), i.alias("place")))
-
-        chosen = F.array_min(F.transform(state["had"], due))["place"]
-        # The array of one binds the choice to a name, so that it is made once a slot.
-        after = F.transform(
-            F.array(chosen),
-            lambda c: F.struct(
-                F.transform(state["had"], lambda n, i: n + (i == c).cast("int")).alias("had"),
-                F.concat(state["order"], F.array(c)).alias("order"),
-            ),
-        )
-        return F.get(after, F.lit(0))
-
-    start = F.struct(F.array_repeat(F.lit(0), len(shares)).alias("had"), F.expr("cast(array() as array<int>)").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(cycle - 1)), start, give)["order"]
-    slots = table.select(F.posexplode(order).alias("slot", "place"))
-    turn = F.row_number().over(Window.partitionBy("place").orderBy("slot")) - 1
-    return slots.withColumn("turn", turn).join(sources, "place").select("source", "share", "turn", "slot")
+            heappop(ready)
+            if release not in coming:
+                heappush(releases, release)
+            coming[release].append(i)
+
+
+def _write_schedule(spark: SparkSession, weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> DataFrame:
+    """The schedule as ``source, run, slots``, where ``slots`` has those of the source's blocks from ``run * RUN`` on."""
+    folder = new_run_dir(spark, "mixing")
+    schema = pa.schema([("source", pa.string()), ("run", pa.int64()), ("slots", pa.list_(pa.int64()))])
+    full: list[tuple[str | None, int, array]] = []
+
+    def write() -> None:
+        columns = zip(*full, strict=True) if full else ([], [], [])
+        table = pa.table([pa.array(list(c), f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+        spark.createDataFrame(table).write.mode("append").parquet(folder)
+        full.clear()
+
+    runs: dict[str | None, int] = defaultdict(int)
+    held: dict[str | None, array] = defaultdict(lambda: array("q"))
+    for source, slot in schedule(weights, blocks):
+        own = held[source]
+        own.append(slot)
+        if len(own) == RUN:
+            full.append((source, runs[source], held.pop(source)))
+            runs[source] += 1
+            if len(full) == WRITTEN_RUNS:
+                write()
+    full += [(source, runs[source], own) for source, own in held.items()]
+    write()
+    return spark.read.parquet(folder)
 
 
 def mix_sources(
@@ -85,23 +115,24 @@ def mix_sources(
     doc_id: str = "doc_id",
     block: int = 1,
     seed: int = 0,
-    cycle: int = CYCLE,
 ) -> DataFrame:
     """Adds ``slot``, the number of a row's block in the mixed order, and ``place``, the row's place in its block.
 
-    Reading rows by (slot, place) gives each source its weight, rounded to a ``cycle``th,
-    within less than one block at every point, as long as no source has run out. Then the
-    others go on in proportion to each other: no row is dropped or repeated. Within a source,
-    rows come in a random order that ``seed`` fixes; rows of one id may swap places.
+    Reading rows by (slot, place) gives each source its weight within less than one block at
+    every point, as long as no source has run out. Then the others go on in proportion to
+    each other: no row is dropped or repeated. Within a source, rows come in a random order
+    that ``seed`` fixes; rows of one id may swap places. The schedule takes the driver a few
+    seconds per million blocks, so very large tables are best mixed in larger blocks.
 
     A null source is a source like others. Every source of the documents needs a weight: a
     missing one raises an error. Columns called ``slot`` and ``place`` are replaced.
     """
-    spark = documents.sparkSession
     names = [c for c in documents.columns if c not in ("slot", "place")]
-    plan = schedule(spark, cycle_shares(weights, cycle))
-    turns = F.transform(F.sort_array(F.collect_list(F.struct("turn", "slot"))), lambda x: x["slot"])
-    plan = plan.groupBy(F.col("source").alias("_planned")).agg(F.max("share").alias("_share"), turns.alias("_turns"))
+    sizes = source_sizes(documents, source)
+    for unknown in sizes.keys() - weights.keys():
+        raise ValueError(f"no weight for source {'null' if unknown is None else unknown}")
+    plan = _write_schedule(documents.sparkSession, weights, {s: -(-n // block) for s, n in sizes.items()})
+    plan = plan.select(F.col("source").alias("_planned"), F.col("run").alias("_planned_run"), "slots")
 
     draw = F.xxhash64(F.lit(seed), F.col(doc_id))
     rows = documents.select(*names, F.col(source).cast("string").alias("_own"), draw.alias("_draw"))
@@ -111,16 +142,15 @@ def mix_sources(
     starts = counts.select(
         F.col("_own").alias("_of"), F.col("_bucket").alias("_in"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
-    starts = starts.join(plan, F.col("_of").eqNullSafe(F.col("_planned")), "left")
 
     within = F.row_number().over(Window.partitionBy("_own", "_bucket").orderBy("_draw", doc_id)) - 1
-    placed = rows.withColumn("_within", within).join(
+    numbered = rows.withColumn("_within", within).join(
         starts, F.col("_own").eqNullSafe(F.col("_of")) & (F.col("_bucket") == F.col("_in"))
     )
     number = F.col("_before") + F.col("_within")
-    number_of_block = F.floor(number / block)
-    unknown = F.raise_error(F.concat(F.lit("no weight for source "), F.coalesce("_own", F.lit("null")))).cast("long")
-    slot = F.floor(number_of_block / F.col("_share")) * cycle + F.get("_turns", (number_of_block % F.col("_share")).cast("int"))
-    return placed.select(
-        *names, F.when(F.col("_share").isNull(), unknown).otherwise(slot).cast("long").alias("slot"), (number % block).cast("long").alias("place")
+    numbered = numbered.withColumn("_block", F.floor(number / block)).withColumn("_place", (number % block).cast("long"))
+    placed = numbered.withColumn("_run", F.floor(F.col("_block") / RUN)).join(
+        plan, F.col("_own").eqNullSafe(F.col("_planned")) & (F.col("_run") == F.col("_planned_run"))
     )
+    slot = F.get("slots", (F.col("_block") % RUN).cast("int"))
+    return placed.select(*names, slot.alias("slot"), F.col("_place").alias("place"))

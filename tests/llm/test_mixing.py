@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import islice
 
 import pytest
 
-from geotide.llm.mixing import cycle_shares, mix_sources, schedule
+from geotide.llm.mixing import mix_sources, schedule
 
 
-def test_schedule_stays_within_one_block(spark):
+def test_schedule_stays_within_one_block_of_exact_weights():
     rng = random.Random(4)
-    for weights in ([1], [1, 1], [7, 2, 1], [0.5, 0.3, 0.1, 0.05, 0.05], [rng.random() for _ in range(25)]):
-        shares = cycle_shares({f"s{i}": w for i, w in enumerate(weights)}, 200)
-        assert sum(shares.values()) == 200
-        order = [r.source for r in schedule(spark, shares).orderBy("slot").collect()]
-        had = Counter()
-        assert len(order) == 200
-        for t, source in enumerate(order, 1):
+    third = [(1 / 3) ** 0.7] + [(2 / 57) ** 0.7] * 19
+    for weights in ([1], [1, 1], [7, 2, 1], [0.5, 0.3, 0.1, 0.05, 0.05], [rng.random() for _ in range(25)], third, [1, 1e-4]):
+        targets = {f"s{i}": w / sum(weights) for i, w in enumerate(weights)}
+        had, steps = Counter(), 20_000
+        for t, (source, slot) in enumerate(islice(schedule(targets, dict.fromkeys(targets, steps)), steps), 1):
             had[source] += 1
-            assert all(abs(had[s] - n * t / 200) < 1 for s, n in shares.items())
+            assert slot == t - 1
+            assert all(abs(had[s] - w * t) < 1 for s, w in targets.items())
+        assert t == steps
 
 
 @pytest.mark.parametrize("block", [1, 7])
@@ -29,7 +30,7 @@ def test_mixes_all_rows(spark, block):
     rows = [(i, s, "x") for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = spark.createDataFrame(rows, "doc_id long, source string, slot string").repartition(6)
     weights = {"big": 5, "small": 3, None: 1.5, "odd one": 0.5}
-    mixed = mix_sources(docs, weights, block=block, cycle=100).orderBy("slot", "place").collect()
+    mixed = mix_sources(docs, weights, block=block).orderBy("slot", "place").collect()
     assert sorted(r.doc_id for r in mixed) == [r[0] for r in rows]
     had, left = Counter(), Counter(sizes)
     for t, row in enumerate(mixed, 1):
@@ -48,4 +49,4 @@ def test_odd_tables(spark):
     with pytest.raises(Exception, match="no weight for source a"):
         mix_sources(docs, {"b": 1}).collect()
     with pytest.raises(ValueError, match="positive"):
-        cycle_shares({"a": 0})
+        next(schedule({"a": 0}, {"a": 1}))
