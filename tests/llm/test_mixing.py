@@ -42,6 +42,17 @@ def test_mixes_all_rows(spark, block):
     assert t > block
 
 
+def test_more_sources_than_any_cycle(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "concat('site', if(id < 6000, 0, id % 1500)) as source")
+    weights = {f"site{i}": 1 + 3000 * (i == 0) for i in range(1500)}
+    mixed = mix_sources(docs, weights).orderBy("slot").collect()
+    assert len({r.doc_id for r in mixed}) == len({r.slot for r in mixed}) == 9000
+    large = 0
+    for t, row in enumerate(mixed[:1400], 1):
+        large += row.source == "site0"
+        assert abs(large - 3001 / 4500 * t) < 1
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a")], "doc_id long, source string")
     assert mix_sources(docs, {"a": 1}).count() == 3
