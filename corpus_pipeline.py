@@ -28,8 +28,11 @@ CONTAMINATED_WORDS = 10
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the trained machine or their own label call toxic; clean labels don't overrule it."""
-    machine = train_on(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, machine, carry=True).where(F.col("score") < REJECTED_TOXICITY).select("row.*")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    machine = train_on(docs, labels)
+    labelled = labels.where("toxic = 1").select(F.col("doc_id").alias("_toxic"))
+    unlabelled = docs.join(labelled, F.col("doc_id") == F.col("_toxic"), "leftanti")
+    return score_toxicity(unlabelled, machine, carry=True).where(F.col("score") < REJECTED_TOXICITY).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

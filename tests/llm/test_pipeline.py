@@ -11,3 +11,12 @@ def test_drops_near_copies_from_four_fifths(spark):
     far = [*(f"x{i}" for i in range(24)), *base[24:]]  # 76 of 124 shingles shared
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate([base, near, far])], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
+def test_rejects_documents_labelled_toxic(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a calm day"), (2, "a calm day"), (3, "a calm day"), (None, "rain")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (None, 1)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.reject_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {2, 3, None}
