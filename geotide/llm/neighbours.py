@@ -116,7 +116,9 @@ def _search(k: int, trees):
                     rows = rows[ids[rows] != own]
                     best = np.append(best, np.sqrt(((vectors[rows] - target) ** 2).sum(axis=1)))
                     best_ids = np.append(best_ids, ids[rows])
-                    top = np.lexsort((best_ids, best))[:k]
+                    top = np.lexsort((best_ids, best))
+                    # An id may be stored with several vectors; its nearest one counts.
+                    top = top[np.sort(np.unique(best_ids[top], return_index=True)[1])[:k]]
                     best, best_ids = best[top], best_ids[top]
                     reach = min(bound, best[-1]) if len(best) == k else bound
                 more = []
@@ -158,7 +160,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
 
     # Of equal vectors, only the first k + 1 ids can be among a query's nearest.
     copies = Window.partitionBy("vector").orderBy("id")
-    points = usable(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    points = usable(vectors).dropDuplicates(["id", "vector"]).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     asked = usable(queries).dropDuplicates(["id"])
 
     counts = {r["size"]: r["count"] for r in points.groupBy("size").count().collect()}

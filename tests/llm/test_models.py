@@ -77,3 +77,11 @@ def test_neighbours_recall_and_odd_vectors(spark):
         assert all(np.isclose(s, distance[v]) for v, s in got[ids[i]])
     assert hits >= 0.9 * 10 * len(got) and set(got) == {int(i) for i in ids if i % 100 == 0}
     assert [v for v, _ in got[0]] == list(range(3000, 3010))
+
+
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(20)]
+    rows += [(i, [1.0, float(i)]) for i in (1, 2, 3) for _ in range(12)] + [(4, [1.0, 4.5]), (50, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest(table, table.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 1), (50, 1), (2, 2), (3, 3), (4, 4)]
