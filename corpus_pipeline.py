@@ -22,8 +22,8 @@ from geotide.llm.toxicity import score_toxicity, train_on
 from geotide.session import new_run_dir
 
 REJECTED_TOXICITY = 0.5
-#: A document is contaminated if at least this many of its words lie in benchmark passages.
-CONTAMINATED_WORDS = 10
+#: Benchmark items of fewer words occur in any text and give no document away.
+LEAST_ITEM_WORDS = 3
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold passages of the benchmark."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), carry=True)
-    return hits.where(F.col("n_hit") < CONTAMINATED_WORDS).select("row.*")
+    """Drops documents that hold ten consecutive words of a benchmark item, or a shorter item as a whole.
+
+    Items of one or two words are exempt, as clean documents hold them too.
+    """
+    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z[^\x00-\x7F]]+"))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(words >= LEAST_ITEM_WORDS)
+    return benchmark_hits(docs, items, carry=True).where("n_hit = 0").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

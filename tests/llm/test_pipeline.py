@@ -20,3 +20,11 @@ def test_rejects_documents_labelled_toxic(spark, tmp_path):
     kept = corpus_pipeline.reject_toxic(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {2, 3, None}
+
+
+def test_drops_documents_with_short_items(spark, tmp_path):
+    items = [(1, "Où est l'été?"), (2, "the day"), (3, " ".join(f"w{i}" for i in range(15)))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["They ask: où est l'été", "all the day long", "so w2 w3 w4 w5 w6 w7 w8 w9 w10", "so w2 w3 w4 w5 w6 w7 w8 w9 w10 w11", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).collect()} == {1, 2, 4}
