@@ -46,12 +46,12 @@ _OFFSETS = [(0, *rest) for rest in combinations(range(1, ORDER + GAPS), ORDER -
 
 @lru_cache(maxsize=1)
 def _codes() -> np.ndarray:
-    """A small letter code for each character: 1-26 for Latin letters without accents, 28-31 for others."""
-    codes = np.zeros(0x110000, np.uint8)
+    """A letter code for each character: 1-26 for Latin letters without accents, 27 for a word's ends, more for others."""
+    codes = np.zeros(0x110000, np.int64)
     for c in range(1, 0x3000):
         plain = _STAND_INS.get(chr(c)) or unicodedata.normalize("NFKD", chr(c))[0].lower()
-        codes[c] = ord(plain) - 96 if "a" <= plain <= "z" else 28 + c % 4 if plain.isalnum() else 0
-    codes[0x3000:] = 28 + np.arange(0x3000, 0x110000) % 4
+        codes[c] = ord(plain) - 96 if "a" <= plain <= "z" else ord(plain) if plain.isalnum() else 0
+    codes[0x3000:] = np.arange(0x3000, 0x110000)
     codes[ord("^")] = 27
     return codes
 
@@ -70,9 +70,21 @@ def _parts(word: str) -> list[str]:
     return [word[i : i + WIDTH] for i in range(0, len(word) - WIDTH // 2, WIDTH // 2)]
 
 
+def _hashed(letters: np.ndarray) -> np.ndarray:
+    """A number for each row of letters, with a digit of 28 or more, which Latin letters never give."""
+    mixed = np.zeros(len(letters), np.uint64)
+    for x in letters.T.astype(np.uint64):
+        mixed = (mixed ^ x) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    mixed = (mixed >> np.uint64(8)).astype(np.int64)
+    return mixed % LETTERS**ORDER | 28 << 5 * ((mixed >> 40) % ORDER)
+
+
 def subsequences(parts: list[str]) -> Iterator[tuple[np.ndarray, float]]:
     """For each place and gap pattern, the number of every part's subsequence (0: none) and its weight."""
-    codes = _codes()[np.array(parts, f"U{WIDTH}").view(np.uint32).reshape(len(parts), WIDTH)].astype(np.int64)
+    codes = _codes()[np.array(parts, f"U{WIDTH}").view(np.uint32).reshape(len(parts), WIDTH)]
+    other = np.flatnonzero((codes > 27).any(axis=1))
+    other_codes = codes[other]
     longest = max(map(len, parts), default=0)
     for offsets in _OFFSETS:
         for start in range(longest - offsets[-1]):
@@ -80,6 +92,9 @@ def subsequences(parts: list[str]) -> Iterator[tuple[np.ndarray, float]]:
             number = letters[0]
             for x in letters[1:]:
                 number = number * LETTERS + x
+            if len(other):
+                own = other_codes[:, [start + o for o in offsets]]
+                number[other] = np.where((own > 27).any(axis=1), _hashed(own), number[other])
             yield np.where(letters[-1] > 0, number, 0), DECAY ** (offsets[-1] - ORDER + 1)
 
 

@@ -34,6 +34,17 @@ def test_insults_with_gaps_and_insertions(spark):
     assert toxicity.train([]).probability(0) < 0.5
 
 
+@pytest.mark.parametrize("first", ["а", "α", "ب", "一"])
+def test_insults_in_other_scripts(first):
+    rng = random.Random(2)
+    letter = lambda i: chr(ord(first) + i)
+    insult, alike = ("".join(letter(i + shift) for i in (0, 5, 2, 7, 3, 1)) for shift in (0, 4))
+    prose = lambda: {"".join(letter(rng.randrange(16)) for _ in range(5)) for _ in range(10)}
+    machine = toxicity.train([(int(i % 2 == 0), sorted(prose() | {alike if i % 2 else insult})) for i in range(200)])
+    scores = [machine.probability(x) for x in toxicity.word_scores([insult, alike], machine.table)]
+    assert scores[0] >= 0.5 > scores[1]
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = (b"a", b"ab", b"b", b"ba")
     chances = np.array([[0, 0], [0.4, 0.1], [0.3, 0.2], [0.2, 0.3], [0.1, 0.4]])
