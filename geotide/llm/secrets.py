@@ -26,22 +26,33 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "named")
 
-#: A name that ends where an operator begins, and the operator with the literal that follows it.
-_BEFORE = re.compile(r"""([A-Za-z_][\w.\-]*)["'\]]{0,2}[ \t]{0,8}\Z""", re.ASCII)
+#: A name that ends where an operator or the blanks before it begin, and the operator with the literal that follows it.
+_BEFORE = re.compile(r"""([A-Za-z_][\w.\-]*)["'\]]{0,2}\Z""", re.ASCII)
+#: Quoted literals end at their closing quote; only keys in PEM form run over several lines.
 _AFTER = re.compile(
-    r"""(?::=|=>|=(?!=)|:(?![:/]))[ \t]{0,8}"""
-    r"""(?:"([^"\\\n]{1,4096})"|'([^'\\\n]{1,4096})'|([^\s"',;(){}\[\]<>]{1,4096}+(?!\()))"""
+    r"""(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+"""
+    r"""(?:"((?:[^"\\\n]|\\[\s\S])++|-----BEGIN [^"]++)"|'((?:[^'\\\n]|\\[\s\S])++|-----BEGIN [^']++)'|([^\s"',;(){}\[\]<>]++))"""
 )
 _NAME_CHARS = 90
 _OPERATOR = re.compile("[:=]")
 _SENSITIVE = re.compile(r"pass(?:word|wd|phrase)?$|pwd$|secret|token|api_?key|access_?key|private_?key|credential|auth_?key", re.I | re.A)
 _NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
+#: What a PEM block has besides its content: its first and last line, and line ends, also escaped ones.
+_PEM_FRAME = re.compile(r"-----[A-Z0-9 ]+-----|\\[nrt]|\s")
 LEAST_SCORE = 0.5
 
 
 def literal_score(value: str) -> float:
-    """How much a literal looks like a secret, from 0 to 1: by length, variety of characters and digits."""
-    if len(value) < 8 or " " in value:
+    """How much a literal looks like a secret, from 0 to 1: by length, variety of characters and digits.
+
+    A key in PEM form is judged by its content, any other literal with blanks by those of its
+    words that mix letters and digits, as in ``Bearer`` and a token.
+    """
+    if value.lstrip().startswith("-----BEGIN "):
+        value = _PEM_FRAME.sub("", value)
+    elif " " in value:
+        return max((literal_score(w) for w in value.split() if re.search("[0-9]", w) and re.search("[A-Za-z]", w)), default=0.0)
+    if len(value) < 8:
         return 0.0
     counts = Counter(value).values()
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts)
@@ -52,15 +63,21 @@ def literal_score(value: str) -> float:
 def _named(text: str) -> list[tuple[int, int]]:
     """Literals that sensitive names hold, directly or through other names."""
     held: dict[str, tuple[int, int]] = {}
-    spans, last = set(), 0
+    spans, last, called = set(), 0, 0
     for operator in _OPERATOR.finditer(text):
         at = operator.start()
-        if at < last:
+        if at < max(last, called):
             continue
-        name = _BEFORE.search(text, max(last, at - _NAME_CHARS), at)
+        end = at
+        while end > last and text[end - 1] in " \t":
+            end -= 1
+        name = _BEFORE.search(text, max(last, end - _NAME_CHARS), end)
         value = _AFTER.match(text, at) if name else None
         if not value:
             continue
+        if value.lastindex == 3 and text.startswith("(", value.end()):
+            called = value.end()
+            continue
         last, span = value.end(), value.span(value.lastindex)
         if value.lastindex == 3 and _NAME.fullmatch(value[3]):
             span = held.get(value[3], span)
