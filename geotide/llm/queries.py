@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotide.llm import language, toxicity
+from geotide.llm.byte_pairs import decode_ids, encode_texts, read_vocabulary, token_digests
 from geotide.llm.decontamination import benchmark_hits
 from geotide.llm.mixing import mix_sources, source_sizes
 from geotide.llm.near_duplicates import near_duplicates
@@ -22,6 +23,7 @@ from geotide.llm.warc import read_archive, record_fields, write_archive
 from geotide.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 PIECES = "byte_bpe_multi_50k.tiktoken"
 #: Sources are weighted by this power of their size, which lifts small ones.
 SIZE_POWER = 0.7
@@ -63,6 +65,13 @@ def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_checksums(read_token_files(spark, folder))
 
 
+def byte_pair_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encodes every document's text by byte pairs and decodes it again; returns digests of the ids and of the bytes."""
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    tokens = encode_texts(_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
+    return token_digests(decode_ids(tokens, vocabulary))
+
+
 def web_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archives every page as a WARC record and describes the records as read back."""
     folder = new_run_dir(spark, "archive")
