@@ -29,8 +29,8 @@ LEAST_COUNT = 2
 DOMINANCE = 10
 #: Letters whose counts make the first two coarse groups; all others are the third.
 _COARSE = ("aeiou", "bcdlmnp")
-#: Code points are grouped by their remainder, which keeps the letters from a to z apart.
-GROUPS = 32
+#: Code points are grouped by their remainder, which keeps the most frequent letters apart.
+GROUPS = 16
 #: Words of a cell that one trie holds; larger cells are split.
 CELL_WORDS = 100_000
 #: Branches that are followed at a time.
@@ -47,9 +47,9 @@ def document_words(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 
 def _letters(words: pa.Array, length: int) -> np.ndarray:
-    """Code points of equally long words, one row for each."""
-    data = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
-    return data.reshape(len(words), length)
+    """Code points of equally long words, one row for each, in the smallest type that holds them."""
+    letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32).reshape(len(words), length)
+    return letters.astype(np.uint8) if letters.max(initial=0) < 256 else letters
 
 
 def _counts(letters: np.ndarray) -> np.ndarray:
@@ -63,31 +63,39 @@ def _one_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a != b).sum(axis=1) == 1
     long, short = (a, b) if a.shape[1] > b.shape[1] else (b, a)
     n = short.shape[1]
-    before = np.cumprod(long[:, :n] == short, axis=1).sum(axis=1)
-    after = np.cumprod((long[:, 1:] == short)[:, ::-1], axis=1).sum(axis=1)
+    before = np.cumprod(long[:, :n] == short, axis=1, dtype=np.uint8).sum(axis=1)
+    after = np.cumprod((long[:, 1:] == short)[:, ::-1], axis=1, dtype=np.uint8).sum(axis=1)
     return before + after >= n
 
 
-class Trie:
-    """Equally long words by their letter-group counts, one level for each group."""
+class Bags:
+    """Equally long words, those with equal letter-group counts next to each other."""
 
     def __init__(self, words: pa.Array, length: int) -> None:
         letters = _letters(words, length)
         counts = _counts(letters)
         self.order = np.lexsort(counts.T[::-1])
         self.letters, counts = letters[self.order], counts[self.order]
-        self.base = length + 2
-        self.children = []
-        node = np.zeros(len(words), np.int64)
-        for group in range(GROUPS):
-            keys, node = np.unique(node * self.base + counts[:, group], return_inverse=True)
-            self.children.append(keys)
-        self.begins = np.searchsorted(node, np.arange(len(self.children[-1]) + 1)) if len(words) else np.zeros(1, np.int64)
+        new = np.append(True, (counts[1:] != counts[:-1]).any(axis=1))
+        self.counts = counts[new]
+        self.bounds = np.append(np.flatnonzero(new), len(words))
 
-    def search(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a row of ``letters`` and a word of the trie that are one letter apart."""
-        counts = _counts(letters)
-        every = np.arange(len(letters))
+
+class Trie:
+    """The distinct counts of equally long words, one level for each letter group."""
+
+    def __init__(self, words: pa.Array, length: int) -> None:
+        self.words, self.base, self.levels = Bags(words, length), length + 2, []
+        node = np.zeros(len(self.words.counts), np.int64)
+        for group in range(GROUPS):
+            keys = node * self.base + self.words.counts[:, group]
+            first = np.append(True, keys[1:] != keys[:-1])
+            self.levels.append(keys[first])
+            node = np.cumsum(first) - 1
+
+    def _leaves(self, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a row of ``counts`` and a leaf that one letter more, less or different can lead to."""
+        every = np.arange(len(counts))
         stack = [(0, every, np.zeros(len(every), np.int64), np.zeros((2, len(every)), bool))]
         while stack:
             level, asked, node, spent = stack.pop()
@@ -96,38 +104,39 @@ class Trie:
                 stack += [(level, asked[half:], node[half:], spent[:, half:]), (level, asked[:half], node[:half], spent[:, :half])]
                 continue
             if level == GROUPS:
-                yield from self._verified(letters, asked, node)
+                yield asked, node
                 continue
-            keys, parts = self.children[level], []
+            keys, parts = self.levels[level], []
             for step in (0, 1, -1):
-                # A word of the trie has this many more letters of the group; each sign is paid for once.
-                can = ~spent[int(step < 0)] if step else np.ones(len(asked), bool)
+                # The trie's word has this many more letters of the group; each sign is paid for once.
                 wanted = counts[asked, level] + step
-                at = np.flatnonzero(can & (wanted >= 0) & (wanted < self.base))
+                can = (wanted >= 0) & (wanted < self.base)
+                at = np.flatnonzero(can & ~spent[int(step < 0)] if step else can)
                 key = node[at] * self.base + wanted[at]
                 child = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
                 found = keys[child] == key
-                at, now = at[found], spent[:, at[found]]
+                at = at[found]
+                paid = spent[:, at]
                 if step:
-                    now[int(step < 0)] = True
-                parts.append((asked[at], child[found], now))
+                    paid[int(step < 0)] = True
+                parts.append((asked[at], child[found], paid))
             rows, nodes, paid = zip(*parts, strict=True)
             if sum(map(len, rows)):
                 stack.append((level + 1, np.concatenate(rows), np.concatenate(nodes), np.concatenate(paid, axis=1)))
 
-    def _verified(self, letters: np.ndarray, asked: np.ndarray, leaf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        sizes = self.begins[leaf + 1] - self.begins[leaf]
-        ends, begin = np.cumsum(sizes), 0
-        while begin < len(leaf):
-            done = ends[begin - 1] if begin else 0
-            stop = max(begin + 1, int(np.searchsorted(ends, done + _FRONTIER, "right")))
-            size = sizes[begin:stop]
-            within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            word = np.repeat(self.begins[leaf[begin:stop]], size) + within
-            row = np.repeat(asked[begin:stop], size)
-            near = _one_apart(letters[row], self.letters[word])
-            yield row[near], self.order[word[near]]
-            begin = stop
+    def search(self, asked: Bags) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of the asked words and of the trie's words that are one letter apart."""
+        for bag, leaf in self._leaves(asked.counts):
+            rows, words = np.diff(asked.bounds)[bag], np.diff(self.words.bounds)[leaf]
+            ends = np.cumsum(rows * words)
+            for begin in range(0, int(ends[-1]) if len(ends) else 0, _FRONTIER):
+                pair = np.arange(begin, min(begin + _FRONTIER, ends[-1]))
+                of = np.searchsorted(ends, pair, "right")
+                within = pair - (ends - rows * words)[of]
+                row = asked.bounds[bag[of]] + within // words[of]
+                word = self.words.bounds[leaf[of]] + within % words[of]
+                near = _one_apart(asked.letters[row], self.words.letters[word])
+                yield asked.order[row[near]], self.words.order[word[near]]
 
 
 def _find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +162,7 @@ def _find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words, counts = table.column(5).combine_chunks(), table.column(6).combine_chunks()
                 trie = Trie(words, size)
             _, _, _, _, _, asked, asked_counts, home = part.columns
-            for row, word in trie.search(_letters(asked, int(length[begin]))):
+            for row, word in trie.search(Bags(asked, int(length[begin]))):
                 a, b = asked.take(row), words.take(word)
                 found = pa.RecordBatch.from_arrays([a, asked_counts.take(row), b, counts.take(word)], names=["a", "a_n", "b", "b_n"])
                 # Words of one cell find each other twice.
