@@ -21,7 +21,7 @@ from geotide.plans.common import decoded, geo_messages, sql_floor, with_sql
 from geotide.plans.lookups import HEMISPHERE_TOTALS_SQL
 from geotide.session import new_run_dir
 from geotide.sources.streams import count_record_stream, geo_message_stream, table_path
-from geotide.sources.tables import LOOKUPS_SCHEMA, read_lookups, read_position_archive
+from geotide.sources.tables import LOOKUPS_SCHEMA, POSITION_ARCHIVE_SCHEMA, read_lookups, read_position_archive
 from geotide.streaming import jobs
 
 
@@ -128,6 +128,20 @@ def custom_outputs_job(
     return job.result(spark)
 
 
+def publish_count_topics_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish hemisphere totals and closed quarters to their topics; return the latest count per topic and key."""
+    job = jobs.CountTopicsJob(root or new_run_dir(spark, "publish_count_topics_job"))
+    job.run(_positions(spark, base_dir))
+    return job.result(spark)
+
+
+def archive_stream_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Add the stream's positions to the archive, each report once; return the whole archive."""
+    job = jobs.ArchiveJob(root or new_run_dir(spark, "archive_stream_job"), read_position_archive(spark, base_dir))
+    job.run(_positions(spark, base_dir))
+    return job.result(spark).select(*POSITION_ARCHIVE_SCHEMA.fieldNames())
+
+
 def current_positions_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Keep every emitter's latest position, starting from the archive; return the positions."""
     archive = read_position_archive(spark, base_dir)
@@ -203,6 +217,16 @@ CURRENT_POSITIONS_JOB_SQL = with_sql(
 SELECT id, latitude + 0.0 AS latitude, longitude + 0.0 AS longitude, event_time FROM positions
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY event_time DESC, latitude DESC, longitude DESC) = 1"""
 )
+PUBLISH_COUNT_TOPICS_JOB_SQL = f"""
+SELECT 'positions.hemisphere.totals' AS topic, hemisphere AS key, count FROM ({HEMISPHERE_TOTALS_SQL})
+UNION ALL
+SELECT 'positions.quarter.totals', CAST(window_start_ms AS VARCHAR), count FROM ({counts.CLOSED_QUARTER_COUNTS_SQL})"""
+ARCHIVE_STREAM_JOB_SQL = with_sql(
+    """, reports AS (
+    SELECT key AS id, ts_ms, latitude, longitude, record_ts AS event_time FROM decoded WHERE valid AND key IS NOT NULL
+    UNION ALL SELECT id, ts_ms, latitude, longitude, event_time FROM position_archive)
+SELECT DISTINCT id, ts_ms, latitude + 0.0 AS latitude, longitude + 0.0 AS longitude, event_time FROM reports"""
+)
 OBSERVE_HEMISPHERES_SQL = with_sql(
     "SELECT count(*) FILTER (WHERE lat0 > 0) AS northern, count(*) FILTER (WHERE lat0 < 0) AS southern, "
     "count(*) FILTER (WHERE lat0 = 0) AS other FROM decoded"

@@ -63,11 +63,21 @@ LOOKUPS_SCHEMA = StructType(
     ]
 )
 
+# How far a reader of the position topic had come: one row per read of a partition.
+TOPIC_READS_SCHEMA = StructType(
+    [
+        StructField("msg_partition", IntegerType()),
+        StructField("last_offset", LongType()),
+        StructField("read_at", TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "geo_messages": GEO_MESSAGES_SCHEMA,
     "position_archive": POSITION_ARCHIVE_SCHEMA,
     "count_topic_records": COUNT_TOPIC_RECORDS_SCHEMA,
     "lookups": LOOKUPS_SCHEMA,
+    "topic_reads": TOPIC_READS_SCHEMA,
 }
 
 HEMISPHERE_TOPIC = "positions.hemisphere.totals"
@@ -100,6 +110,11 @@ def read_count_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "count_topic_records")
 
 
+def read_topic_reads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log of a reader of the position topic."""
+    return read_table(spark, base_dir, "topic_reads")
+
+
 def read_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions about the results."""
     return read_table(spark, base_dir, "lookups")

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -53,11 +54,10 @@ from geotide.operators import hemisphere as hemi
 from geotide.operators import windows as win
 from geotide.functions.codec import bytes_to_long, bytes_to_text
 from geotide.operators.messages import NORTH, RAW_COLUMNS, SOUTH, hemisphere_of, messages, with_latitude
-from geotide.operators.ordering import with_running_max, with_running_maxima
 from geotide.operators.positions import POSITION_COLUMNS, latest_positions, message_positions
-from geotide.operators.topics import decode_count_records
+from geotide.operators.topics import decode_count_records, latest_published
 from geotide.sources.sinks import BatchTable, decode_long_records, long_records, text_key_records
-from geotide.sources.tables import GEO_MESSAGES_SCHEMA
+from geotide.sources.tables import GEO_MESSAGES_SCHEMA, HEMISPHERE_TOPIC, POSITION_ARCHIVE_SCHEMA, QUARTER_TOPIC
 from geotide.streaming import progress as prog
 
 _long = LongType()
@@ -128,6 +128,8 @@ TOPIC_PROGRESS_SCHEMA = StructType(
     ]
 )
 
+TOPIC_TAKEN_SCHEMA = StructType([StructField("topic", StringType()), *prog.TAKEN_SCHEMA.fields])
+
 HOLD_MS = QUARTER_MS
 #: How long a long-lived run waits for a silent topic partition before it closes a quarter, in record time.
 PATIENCE_MS = 4 * QUARTER_MS
@@ -182,37 +184,35 @@ def start_continuous(
 
 
 class _PositionJob:
-    """Common wiring: folders, progress and the redelivery filter.
-
-    Jobs that judge lateness (``ordered``) can't tell the stream time of a message that
-    arrives after later offsets of its partition. They list such messages in
-    ``unplaced_messages`` instead of counting them.
-    """
+    """Common wiring: folders, progress and the redelivery filter."""
 
     name = "position_job"
-    ordered = False
     _admitted: DataFrame | None = None
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self._states: dict[str, list[int]] = {}
         self.progress = self.table("progress", prog.PROGRESS_SCHEMA)
-        self.taken = self.table("taken_keys", prog.KEY_SCHEMA)
-        self.unplaced = self.table("unplaced_messages", prog.KEY_SCHEMA)
+        self.taken = self.table("taken_offsets", prog.TAKEN_SCHEMA)
 
     def table(
         self, name: str, schema: StructType, partition_fields: tuple[StructField, ...] = ()
     ) -> BatchTable:
         return BatchTable(f"{self.root}/tables/{name}", schema, partition_fields)
 
-    def save(self, table: BatchTable, state: DataFrame, batch_id: int) -> None:
+    def save(self, table: BatchTable, state: DataFrame, batch_id: int, kept: int | None = KEPT_STATES) -> None:
         """Write a batch's state and remove states that this object wrote long before."""
         table.write(state, batch_id)
         written = self._states.setdefault(table.path, [])
         if batch_id not in written:
             written.append(batch_id)
-        while len(written) > KEPT_STATES:
-            spark = state.sparkSession
+        if kept is not None:
+            self.release(state.sparkSession, table, kept)
+
+    def release(self, spark: SparkSession, table: BatchTable, kept: int = 0) -> None:
+        """Remove the batches that this object saved in ``table``, but for the last ``kept``."""
+        written = self._states.get(table.path, [])
+        while len(written) > kept:
             old = spark._jvm.org.apache.hadoop.fs.Path(table.batch_path(written.pop(0)))
             old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
@@ -228,12 +228,8 @@ class _PositionJob:
         earlier = self.taken.read_all(spark).where(F.col("batch_id") < batch_id).drop("batch_id")
         admitted = prog.admit(msgs, previous, earlier).persist(StorageLevel.MEMORY_AND_DISK)
         self._admitted = admitted
-        self.taken.write(admitted.select(*prog.KEY_SCHEMA.fieldNames()), batch_id)
-        fresh = admitted
-        if self.ordered:
-            fresh = admitted.where("not overtaken")
-            self.unplaced.write(admitted.where("overtaken").select(*prog.KEY_SCHEMA.fieldNames()), batch_id)
-        return previous, fresh.drop("overtaken")
+        self.taken.write(prog.taken_offsets(admitted), batch_id)
+        return previous, admitted
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
@@ -246,25 +242,105 @@ class _PositionJob:
             if self._admitted is not None:
                 self._admitted.unpersist()
 
+    def run(self, stream: DataFrame) -> None:
+        """Take in everything that has arrived, then stop."""
+        run_available(stream, self.step, self.checkpoint, self.name)
+
+    def start(self, stream: DataFrame, processing_time: str = "1 minute") -> StreamingQuery:
+        """Run as a long-lived query, one micro-batch per ``processing_time``; the caller stops it."""
+        return start_continuous(stream, self.step, self.checkpoint, self.name, processing_time)
+
+
+PENDING_SCHEMA = StructType(
+    [
+        StructField("msg_partition", IntegerType()),
+        StructField("msg_offset", _long),
+        StructField("key", _long),
+        StructField("valid", BooleanType()),
+        StructField("record_ms", _long),
+    ]
+)
+
+
+class _LatenessJob(_PositionJob):
+    """A job that judges lateness, which depends on all messages with smaller offsets.
+
+    Micro-batches only set their messages aside. They are counted together when a run has
+    read its input, or after every batch of a long-lived run, so files may bring offsets in
+    any order. What stays behind are the stream times, against which messages that arrive in
+    a later run are judged; counts of earlier runs aren't taken back.
+    """
+
+    decode = True
+
+    def __init__(self, root: str):
+        super().__init__(root)
+        self.pending = self.table("uncounted_messages", PENDING_SCHEMA)
+        self.times = self.table("stream_times", prog.TIMES_SCHEMA)
+        self.begun = self.table("counts_begun", BASIS_SCHEMA)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        previous, fresh = self.take_in(batch, batch_id, decode=self.decode)
+        self.set_aside(previous, fresh, batch_id)
+
+    def set_aside(self, previous: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        rows = fresh if self.decode else fresh.withColumn("valid", F.lit(None).cast("boolean"))
+        self.save(self.pending, rows, batch_id, kept=None)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
+
+    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
+        """Add messages with a key, and valid ones, to the job's counts; both have their ``stream_ms``."""
+        raise NotImplementedError
+
+    def count_pending(self, spark: SparkSession, upto: int) -> None:
+        """Count the messages set aside up to batch ``upto``, once.
+
+        The batch is noted down first: if a run stops in between, the next one counts the same
+        messages again into the same batch.
+        """
+        done = self.times.newest(spark)
+        if done is not None and done >= upto:
+            return
+        self.begun.write(spark.createDataFrame([(upto,)], BASIS_SCHEMA), upto)
+        batch = F.col("batch_id")
+        rows = self.pending.read_all(spark).where((batch > (-1 if done is None else done)) & (batch <= upto)).drop("batch_id")
+        timed = prog.with_stream_times(rows, self.times.read_newest(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+        new = timed.where(F.col("record_ms").isNotNull())
+        keyed = new.where(F.col("key").isNotNull()).withColumnRenamed("keyed_stream_ms", "stream_ms")
+        valid = new.where(F.col("valid")).withColumnRenamed("valid_stream_ms", "stream_ms")
+        self.count(keyed, valid, upto)
+        self.save(self.times, prog.stream_times(timed), upto)
+        timed.unpersist()
+        self.release(spark, self.pending)
+
+    def _complete(self, spark: SparkSession) -> None:
+        """Finish a count that a stopped run had begun."""
+        begun = self.begun.newest(spark)
+        if begun is not None:
+            self.count_pending(spark, begun)
+
     def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
         """Publish what is final once all quarters that end at or before ``until`` are complete."""
 
     def step_and_close(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch of a long-lived run, which can't know what the next one brings."""
+        spark = batch.sparkSession
         self.step(batch, batch_id)
-        progress = self.progress.read_batch(batch.sparkSession, batch_id)
-        self.close(batch.sparkSession, batch_id, prog.passed_time(progress, PATIENCE_MS))
+        self.count_pending(spark, batch_id)
+        self.close(spark, batch_id, prog.passed_time(self.progress.read_batch(spark, batch_id), PATIENCE_MS))
 
     def run(self, stream: DataFrame) -> None:
-        """Take in everything that has arrived, then publish what is final and stop.
+        """Take in everything that has arrived, then count it, publish what is final and stop.
 
-        Final results wait for the end, so they don't depend on how the input was split
-        into batches; an interrupted run leaves them to the one that resumes it.
+        Results don't depend on how the input was split into batches; an interrupted run
+        leaves them to the one that resumes it.
         """
-        run_available(stream, self.step, self.checkpoint, self.name)
         spark = stream.sparkSession
+        self._complete(spark)
+        super().run(stream)
         last = self.progress.newest(spark)
         if last is not None:
+            self.count_pending(spark, last)
             self.close(spark, last, prog.latest_time(self.progress.read_batch(spark, last)))
 
     def start(self, stream: DataFrame, processing_time: str = "1 minute") -> StreamingQuery:
@@ -273,6 +349,7 @@ class _PositionJob:
         A quarter is final when every topic partition seen so far has passed its end, or the
         largest record time has by ``PATIENCE_MS``.
         """
+        self._complete(stream.sparkSession)
         return start_continuous(stream, self.step_and_close, self.checkpoint, self.name, processing_time)
 
 
@@ -288,7 +365,7 @@ class ClosedQuarterPublisher:
         self.published = job.table("quarter_totals_topic", RECORD_SCHEMA)
 
     def step(self, valid_timed: DataFrame, batch_id: int) -> None:
-        previous = self.state.read_batch(valid_timed.sparkSession, batch_id - 1)
+        previous = self.state.read_newest(valid_timed.sparkSession, batch_id)
         merged = previous.unionByName(win.count_tumbling(valid_timed, grace_ms=0)).groupBy("window_start_ms")
         self.job.save(self.state, merged.agg(F.sum("count").cast("long").alias("count")), batch_id)
 
@@ -311,7 +388,7 @@ class ClosedQuarterPublisher:
         return decode_long_records(self.published.read_all(spark), "window_start_ms", "count")
 
 
-class DeployedPositionJob(_PositionJob):
+class DeployedPositionJob(_LatenessJob):
     """One read of the position stream fans out to three outputs.
 
     (1) per-id quarter counts with the default grace, (2) per-id 30-minute counts
@@ -321,7 +398,6 @@ class DeployedPositionJob(_PositionJob):
     """
 
     name = "deployed_position_job"
-    ordered = True
 
     def __init__(self, root: str):
         super().__init__(root)
@@ -329,23 +405,7 @@ class DeployedPositionJob(_PositionJob):
         self.sliding_by_id = self.table("sliding_counts_by_id", PER_ID_SCHEMA, BY_WINDOW_DAY)
         self.closed = ClosedQuarterPublisher(self)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        previous, fresh = self.take_in(batch, batch_id, decode=True)
-        # One ordered scan gives both stream times: over messages with a key
-        # (per-id counts) and over valid messages (quarter totals).
-        timed = with_running_maxima(
-            fresh,
-            {
-                "_keyed_ms": F.when(F.col("key").isNotNull(), F.col("record_ms")),
-                "_valid_ms": F.when(F.col("valid"), F.col("record_ms")),
-            },
-            seeds={
-                "_keyed_ms": prog.seed(previous, "max_keyed_ms"),
-                "_valid_ms": prog.seed(previous, "max_valid_ms"),
-            },
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        keyed = timed.where(F.col("key").isNotNull()).withColumnRenamed("_keyed_ms", "stream_ms")
-        valid = timed.where(F.col("valid")).withColumnRenamed("_valid_ms", "stream_ms")
+    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
         self.quarter_by_id.write(
             with_window_day(win.count_by_id_tumbling(keyed, grace_ms=QUARTER_GRACE_MS)), batch_id
         )
@@ -353,8 +413,6 @@ class DeployedPositionJob(_PositionJob):
             with_window_day(win.count_by_id_sliding(keyed, grace_ms=SLIDING_GRACE_MS)), batch_id
         )
         self.closed.step(valid, batch_id)
-        self.save(self.progress, prog.advance(previous, fresh), batch_id)
-        timed.unpersist()
 
     def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
         self.closed.close(spark, batch_id, until)
@@ -414,21 +472,17 @@ class DeployedPositionJob(_PositionJob):
         return self.closed.result(spark)
 
 
-class ClosedQuarterJob(_PositionJob):
+class ClosedQuarterJob(_LatenessJob):
     """Publishes one final total per closed quarter, exactly once across restarts."""
 
     name = "publish_closed_quarter_totals"
-    ordered = True
 
     def __init__(self, root: str):
         super().__init__(root)
         self.closed = ClosedQuarterPublisher(self)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        previous, fresh = self.take_in(batch, batch_id, decode=True)
-        valid = with_running_max(fresh.where(F.col("valid")), seed=prog.seed(previous, "max_valid_ms"))
+    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
         self.closed.step(valid, batch_id)
-        self.save(self.progress, prog.advance(previous, fresh), batch_id)
 
     def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
         self.closed.close(spark, batch_id, until)
@@ -437,7 +491,7 @@ class ClosedQuarterJob(_PositionJob):
         return self.closed.result(spark)
 
 
-class ExportSinceJob(_PositionJob):
+class ExportSinceJob(_LatenessJob):
     """Each run publishes the quarters that closed since the saved bookmark, then moves it.
 
     The bookmark is saved first. A run that was stopped between the two is completed by
@@ -445,7 +499,6 @@ class ExportSinceJob(_PositionJob):
     """
 
     name = "export_quarters_since"
-    ordered = True
 
     def __init__(self, root: str, initial_bookmark_ms: int = 0):
         super().__init__(root)
@@ -454,11 +507,8 @@ class ExportSinceJob(_PositionJob):
         self.bookmark = self.table("bookmark", BOOKMARK_SCHEMA)
         self.published = self.closed.published
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        previous, fresh = self.take_in(batch, batch_id, decode=True)
-        valid = with_running_max(fresh.where(F.col("valid")), seed=prog.seed(previous, "max_valid_ms"))
+    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
         self.closed.step(valid, batch_id)
-        self.save(self.progress, prog.advance(previous, fresh), batch_id)
 
     def run(self, stream: DataFrame) -> None:
         spark = stream.sparkSession
@@ -509,41 +559,51 @@ class HemisphereRoutingJob(_PositionJob):
         return north.unionByName(south)
 
 
-class HemisphereStatsJob(_PositionJob):
-    """Running count per hemisphere, published as a changelog of every change."""
-
-    name = "hemisphere_stats_job"
+class HemispherePublisher:
+    """Keeps the running count per hemisphere and publishes every change of it."""
 
-    def __init__(self, root: str):
-        super().__init__(root)
-        self.totals = self.table("hemisphere_totals", HEMISPHERE_STATE_SCHEMA)
-        self.changelog = self.table("hemisphere_changelog_topic", CHANGELOG_SCHEMA)
+    def __init__(self, job: _PositionJob):
+        self.job = job
+        self.totals = job.table("hemisphere_totals", HEMISPHERE_STATE_SCHEMA)
+        self.changelog = job.table("hemisphere_changelog_topic", CHANGELOG_SCHEMA)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous, fresh = self.take_in(batch, batch_id, decode=True)
+    def step(self, previous: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        spark = fresh.sparkSession
         before = self.totals.read_batch(spark, batch_id - 1)
         seed = F.broadcast(before.select("hemisphere", F.col("count").alias("seed_count")))
         changes = hemi.hemisphere_changelog(fresh, seed=seed)
-        progress = prog.advance(previous, fresh)
         # All changes of a batch carry the largest record time so far: a late message's own
         # time would make an older total look like the latest one.
-        stamped = changes.withColumn("record_ts", ms_to_timestamp(prog.latest_time(progress)))
-        records = text_key_records(stamped, "hemisphere", "count")
+        latest = prog.latest_time(prog.advance(previous, fresh))
+        records = text_key_records(changes.withColumn("record_ts", ms_to_timestamp(latest)), "hemisphere", "count")
         self.changelog.write(records.withColumn("msg_offset", bytes_to_long("value")), batch_id)
         after = (
             before.unionByName(hemi.hemisphere_totals(fresh))
             .groupBy("hemisphere")
             .agg(F.sum("count").cast("long").alias("count"))
         )
-        self.save(self.totals, after, batch_id)
-        self.save(self.progress, progress, batch_id)
+        self.job.save(self.totals, after, batch_id)
+
+
+class HemisphereStatsJob(_PositionJob):
+    """Running count per hemisphere, published as a changelog of every change."""
+
+    name = "hemisphere_stats_job"
+
+    def __init__(self, root: str):
+        super().__init__(root)
+        self.publisher = HemispherePublisher(self)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        previous, fresh = self.take_in(batch, batch_id, decode=True)
+        self.publisher.step(previous, fresh, batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self.totals.read_newest(spark)
+        return self.publisher.totals.read_newest(spark)
 
     def published_changes(self, spark: SparkSession) -> DataFrame:
-        records = self.changelog.read_all(spark)
+        records = self.publisher.changelog.read_all(spark)
         return records.select(
             bytes_to_text("key").alias("hemisphere"),
             bytes_to_long("value").alias("count"),
@@ -553,6 +613,112 @@ class HemisphereStatsJob(_PositionJob):
         )
 
 
+class CountTopicsJob(_LatenessJob):
+    """Publishes both count topics from one read: every change of a hemisphere's total, and each closed quarter once.
+
+    ``records`` has what a message broker gets. A key always goes to the same partition of its
+    topic: each hemisphere has its own, in which its running total is also the offset, and
+    quarters are numbered by their place in time. Records of a batch that is run again are the same.
+    """
+
+    name = "publish_count_topics_job"
+
+    def __init__(self, root: str):
+        super().__init__(root)
+        self.hemispheres = HemispherePublisher(self)
+        self.closed = ClosedQuarterPublisher(self)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        previous, fresh = self.take_in(batch, batch_id, decode=True)
+        self.hemispheres.step(previous, fresh, batch_id)
+        self.set_aside(previous, fresh, batch_id)
+
+    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
+        self.closed.step(valid, batch_id)
+
+    def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
+        self.closed.close(spark, batch_id, until)
+
+    def records(self, spark: SparkSession, since_batch: int = 0) -> DataFrame:
+        """The published records from a batch on, in the layout of the count topics."""
+        changes = self.hemispheres.changelog.read_all(spark).select(
+            F.lit(HEMISPHERE_TOPIC).alias("topic"),
+            (bytes_to_text("key") == SOUTH).cast("int").alias("msg_partition"),
+            "msg_offset", "key", "value", "record_ts", "batch_id",
+        )
+        quarters = self.closed.published.read_all(spark).select(
+            F.lit(QUARTER_TOPIC).alias("topic"),
+            F.lit(0).alias("msg_partition"),
+            F.floor(bytes_to_long("key") / QUARTER_MS).alias("msg_offset"),
+            "key", "value", "record_ts", "batch_id",
+        )
+        return changes.unionByName(quarters).where(F.col("batch_id") >= since_batch).drop("batch_id")
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The latest published count per topic and key, as a consumer reads it."""
+        return latest_published(self.records(spark)).select("topic", "key", "count")
+
+
+ARCHIVE_BY_DAY = (StructField("event_day", DateType()),)
+
+
+class ArchiveJob(_PositionJob):
+    """Adds the stream's positions to an archive, each distinct report once.
+
+    The archive is stored by UTC day of the event and starts from known ``history``. A batch
+    is compared with the archive's reports of its own days only, and just the new ones are
+    written. Messages without a key or with an unreadable payload go to a rejects table.
+    """
+
+    name = "archive_stream_job"
+
+    def __init__(self, root: str, history: DataFrame):
+        super().__init__(root)
+        self.history = history.select(*POSITION_ARCHIVE_SCHEMA.fieldNames())
+        self.imported = self.table("imported_archive", POSITION_ARCHIVE_SCHEMA, ARCHIVE_BY_DAY)
+        self.added = self.table("added_positions", POSITION_ARCHIVE_SCHEMA, ARCHIVE_BY_DAY)
+        self.rejects = self.table("rejects", GEO_MESSAGES_SCHEMA, BY_RECORD_DATE)
+
+    @staticmethod
+    def _by_day(reports: DataFrame) -> DataFrame:
+        """Distinct reports with their day. All NaN are equal, and so are both zeros."""
+        columns = POSITION_ARCHIVE_SCHEMA.fieldNames()
+        day = F.date_from_unix_date(F.floor(F.unix_millis("event_time") / DAY_MS).cast("int"))
+        return reports.select(*columns).dropDuplicates(columns).withColumn("event_day", day)
+
+    def _import_history(self, spark: SparkSession) -> None:
+        if self.imported.newest(spark) is None:
+            self.imported.write(self._by_day(self.history), 0)
+
+    def _archived(self, spark: SparkSession) -> DataFrame:
+        return self.imported.read_all(spark).drop("batch_id").unionByName(self.added.read_all(spark), allowMissingColumns=True)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        self._import_history(spark)
+        previous, fresh = self.take_in(batch, batch_id, decode=True, keep_value=True)
+        usable = F.col("valid") & F.col("key").isNotNull()
+        reports = fresh.where(usable).select(F.col("key").alias("id"), "ts_ms", "latitude", "longitude", F.col("record_ts").alias("event_time"))
+        found = self._by_day(reports).persist(StorageLevel.MEMORY_AND_DISK)
+        days = [r[0] for r in found.select("event_day").distinct().collect()]  # a few: those that the batch touches
+        earlier = F.coalesce(F.col("batch_id") < batch_id, F.lit(True))
+        known = self._archived(spark).where(F.col("event_day").isin(days) & earlier)
+        columns = [*POSITION_ARCHIVE_SCHEMA.fieldNames(), "event_day"]
+        self.added.write(found.join(known.select(*columns), columns, "left_anti"), batch_id)
+        found.unpersist()
+        self.rejects.write(with_record_date(fresh).where(~usable), batch_id)
+        self.save(self.progress, prog.advance(previous, fresh), batch_id)
+
+    def run(self, stream: DataFrame) -> None:
+        """Take in everything that has arrived, then stop."""
+        self._import_history(stream.sparkSession)
+        super().run(stream)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The archive so far; filters on ``event_day`` skip the other days' files."""
+        return self._archived(spark).drop("batch_id")
+
+
 class LabelledQuarterJob(_PositionJob):
     """Counts valid messages per payload-time quarter label, published after a 15-minute hold.
 
@@ -618,7 +784,7 @@ class LabelledQuarterJob(_PositionJob):
         )
 
 
-class RolledUpQuarterJob(_PositionJob):
+class RolledUpQuarterJob(_LatenessJob):
     """Per-id zero-grace quarter counts rolled up into totals, published at ticks.
 
     The position stream keeps the per-id increments and the running total per
@@ -627,7 +793,7 @@ class RolledUpQuarterJob(_PositionJob):
     """
 
     name = "rolled_up_quarter_job"
-    ordered = True
+    decode = False
 
     def __init__(self, root: str):
         super().__init__(root)
@@ -637,22 +803,17 @@ class RolledUpQuarterJob(_PositionJob):
         self.tick_basis = self.table("tick_basis", BASIS_SCHEMA)
         self.published = self.table("quarter_totals_topic", RECORD_SCHEMA)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous, fresh = self.take_in(batch, batch_id, decode=False)
-        keyed = with_running_max(
-            fresh.where(F.col("key").isNotNull()), seed=prog.seed(previous, "max_keyed_ms")
-        )
+    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
+        spark = keyed.sparkSession
         per_id = win.count_by_id_tumbling(keyed, grace_ms=0).persist(StorageLevel.MEMORY_AND_DISK)
         self.per_id.write(per_id, batch_id)
         totals = (
-            self.totals.read_batch(spark, batch_id - 1)
+            self.totals.read_newest(spark, batch_id)
             .unionByName(win.roll_up(per_id))
             .groupBy("window_start_ms")
             .agg(F.sum("count").cast("long").alias("count"))
         )
         self.save(self.totals, totals, batch_id)
-        self.save(self.progress, prog.advance(previous, fresh), batch_id)
         per_id.unpersist()
 
     def handle_ticks(self, ticks: DataFrame, batch_id: int) -> None:
@@ -874,6 +1035,7 @@ class CountTopicLandingJob:
         self.root = root.rstrip("/")
         self.progress = BatchTable(f"{self.root}/tables/progress", TOPIC_PROGRESS_SCHEMA)
         self.landed = BatchTable(f"{self.root}/tables/count_records", COUNT_RECORDS_SCHEMA)
+        self.taken = BatchTable(f"{self.root}/tables/taken_offsets", TOPIC_TAKEN_SCHEMA)
 
     @property
     def checkpoint(self) -> str:
@@ -883,10 +1045,11 @@ class CountTopicLandingJob:
         spark = batch.sparkSession
         previous = self.progress.read_batch(spark, batch_id - 1)
         decoded = decode_count_records(batch)
-        keys = ["topic", "msg_partition"]
-        earlier = self.landed.read_all(spark).where(F.col("batch_id") < batch_id).select(*keys, "msg_offset")
-        fresh = prog.admit(decoded, previous, earlier, tuple(keys)).drop("overtaken").persist(StorageLevel.MEMORY_AND_DISK)
+        keys = ("topic", "msg_partition")
+        earlier = self.taken.read_all(spark).where(F.col("batch_id") < batch_id).drop("batch_id")
+        fresh = prog.admit(decoded, previous, earlier, keys).persist(StorageLevel.MEMORY_AND_DISK)
         self.landed.write(fresh, batch_id)
+        self.taken.write(prog.taken_offsets(fresh, keys), batch_id)
         advanced = (
             previous.unionByName(fresh.groupBy(*keys).agg(F.max("msg_offset").alias("max_offset")))
             .groupBy(*keys)
@@ -908,8 +1071,10 @@ class CountTopicLandingJob:
 
 
 __all__ = [
+    "ArchiveJob",
     "ClosedQuarterJob",
     "CountTopicLandingJob",
+    "CountTopicsJob",
     "CurrentPositionsJob",
     "CustomOutputsJob",
     "DeployedPositionJob",

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["geo_messages", "position_archive", "count_topic_records", "lookups"]
+TABLES = ["geo_messages", "position_archive", "count_topic_records", "lookups", "topic_reads"]
 
 
 def data_root() -> str:

@@ -45,6 +45,7 @@ CASES = [
     (reports, "rejects_by_hour"),
     (reports, "emitter_report"),
     (reports, "partition_lateness"),
+    (reports, "partition_lag_by_quarter"),
     (reports, "redelivery_report"),
     (reports, "clock_disagreements"),
     (reports, "key_payload_mismatches"),
@@ -66,6 +67,8 @@ CASES = [
     (jobs, "read_count_stream"),
     (jobs, "custom_outputs_job"),
     (jobs, "current_positions_job"),
+    (jobs, "publish_count_topics_job"),
+    (jobs, "archive_stream_job"),
     (history, "hemisphere_crossings"),
     (history, "compare_quarters_with_usual"),
 ]

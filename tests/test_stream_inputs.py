@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from geotide.functions.time import QUARTER_MS
 from geotide.functions.payload import parse_payload, payload_columns
 from geotide.plans import jobs as plans
 from geotide.sources.streams import geo_message_stream
 from geotide.sources.tables import GEO_MESSAGES_SCHEMA
-from geotide.streaming.jobs import ClosedQuarterJob, LandingJob
+from geotide.streaming.jobs import ClosedQuarterJob, DeployedPositionJob, ExportSinceJob, LandingJob
+from tables import BASE_MS, GEO_SCHEMA, at, message, payload
 
 
 def _write(spark, offsets, path):
@@ -18,15 +24,32 @@ def _write(spark, offsets, path):
     df.select(*GEO_MESSAGES_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(path)
 
 
-def test_overtaken_messages_are_taken_in_once(spark, tmp_path):
-    source = str(tmp_path / "in")
-    landing, closing = LandingJob(str(tmp_path / "landing")), ClosedQuarterJob(str(tmp_path / "closing"))
+def test_overtaken_messages_are_landed_once(spark, tmp_path):
+    source, landing = str(tmp_path / "in"), LandingJob(str(tmp_path / "landing"))
     for offsets in (range(5, 10), range(5), range(3, 8)):
         _write(spark, offsets, source)
         landing.run(geo_message_stream(spark, source))
-        closing.run(geo_message_stream(spark, source))
     assert sorted(r.msg_offset for r in landing.result(spark).collect()) == list(range(10))
-    assert sorted(r.msg_offset for r in closing.unplaced.read_all(spark).collect()) == list(range(5))
+
+
+def _quarters(spark, job, source, files):
+    job.run(geo_message_stream(spark, source, glob="*.parquet", max_files_per_trigger=files))
+    return sorted(tuple(r) for r in job.result(spark).collect())
+
+
+@pytest.mark.parametrize("kind", [ClosedQuarterJob, ExportSinceJob, DeployedPositionJob])
+def test_counts_do_not_depend_on_the_order_of_files(spark, tmp_path, kind):
+    # Messages 4 and 9 are late, but 4 only shows it once the file with message 3 has come.
+    minutes = [0, 5, 14, 31, 7, 33, 40, 46, 61, 20]
+    source = tmp_path / "in"
+    source.mkdir()
+    for k, offsets in enumerate([range(4, 7), range(7, 10), range(4), range(2, 8)]):
+        rows = [message(0, o, 7, payload(7, at(minutes[o])), at(minutes[o])) for o in offsets]
+        pq.write_table(pa.Table.from_pylist(rows, GEO_SCHEMA), f"{source}/part-{k}.parquet")
+        os.utime(f"{source}/part-{k}.parquet", (k + 1, k + 1))
+    want = [(BASE_MS, 3), (BASE_MS + 2 * QUARTER_MS, 3), (BASE_MS + 3 * QUARTER_MS, 1)]
+    assert _quarters(spark, kind(str(tmp_path / "whole")), str(source), 10) == want
+    assert _quarters(spark, kind(str(tmp_path / "split")), str(source), 1) == want
 
 
 def test_table_as_folder(spark, tiny, tmp_path):
