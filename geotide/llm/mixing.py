@@ -132,7 +132,7 @@ def mix_sources(
     for unknown in sizes.keys() - weights.keys():
         raise ValueError(f"no weight for source {'null' if unknown is None else unknown}")
     plan = _write_schedule(documents.sparkSession, weights, {s: -(-n // block) for s, n in sizes.items()})
-    plan = plan.select(F.col("source").alias("_planned"), F.col("run").alias("_planned_run"), "slots")
+    plan = plan.select(F.col("source").alias("_planned"), F.col("run").alias("_planned_run"), F.col("slots").alias("_slots"))
 
     draw = F.xxhash64(F.lit(seed), F.col(doc_id))
     rows = documents.select(*names, F.col(source).cast("string").alias("_own"), draw.alias("_draw"))
@@ -152,5 +152,5 @@ def mix_sources(
     placed = numbered.withColumn("_run", F.floor(F.col("_block") / RUN)).join(
         plan, F.col("_own").eqNullSafe(F.col("_planned")) & (F.col("_run") == F.col("_planned_run"))
     )
-    slot = F.get("slots", (F.col("_block") % RUN).cast("int"))
+    slot = F.get("_slots", (F.col("_block") % RUN).cast("int"))
     return placed.select(*names, slot.alias("slot"), F.col("_place").alias("place"))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotide.llm.components import connect, local_components
@@ -62,13 +62,13 @@ def _sketch(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, sketches = [], [], []
-            for own in shingle_sets(batch.column(1), shingle):
+            for own in shingle_sets(batch.column(2), shingle):
                 counts.append(len(own))
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
                 sketches.append(registers(own).tobytes() if len(own) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
-                ["id", "n_shingles", "class", "sketch"],
+                [*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
+                ["id", "text_key", "n_shingles", "class", "sketch"],
             )
 
     return run
@@ -179,15 +179,21 @@ def _in_blocks(members: DataFrame, group: str, blocks) -> DataFrame:
     return dealt.repartition("group").sortWithinPartitions("group")
 
 
+def text_key(text: str = "text") -> Column:
+    """Tells apart documents that share an id or have none."""
+    return F.xxhash64(text)
+
+
 def near_duplicates(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
     """Per document, the group of near-identical documents that it belongs to.
 
-    Returns ``doc_id, n_shingles, component_id, kept``. Words are runs without ASCII white
+    Returns ``doc_id, n_shingles, component_id, kept, text_key``. Words are runs without ASCII white
     space, compared without the case of A-Z. Two documents are linked if their shingle sets
     share at least ``percent`` per cent of their union; ``component_id`` is the smallest id
-    reachable over links and ``kept`` marks the document with that id.
+    reachable over links and ``kept`` marks the document with that id, one of each group. Of
+    several documents with that id, or without any, it is the one with the smallest ``text_key``.
 
     Null, empty and blank texts have no shingles and are linked with nothing. A text of
     fewer words than a shingle has one shingle, the whole text. Repeated rows share a
@@ -197,14 +203,14 @@ def near_duplicates(
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     id_type = documents.schema[doc_id].dataType.simpleString()
-    documents.select(doc_id, text).mapInArrow(
-        _sketch(shingle), f"id {id_type}, n_shingles bigint, class binary, sketch binary"
+    documents.select(doc_id, text_key(text), text).mapInArrow(
+        _sketch(shingle), f"id {id_type}, text_key bigint, n_shingles bigint, class binary, sketch binary"
     ).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     classes = (
         sketches.where("class is not null")
         .groupBy("class")
-        .agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch"))
+        .agg(F.min(F.struct("id", "text_key")).alias("row"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch"))
     )
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
@@ -213,18 +219,18 @@ def near_duplicates(
     bands = F.array(*(F.xxhash64(F.lit(i), F.substring("sketch", 1 + width * i, width)) for i in range(BANDS)))
     banded = classes.select("class", F.explode(bands).alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = banded.join(shared, "band").join(classes.drop("id"), "class").select("band", "members", "class", "n_shingles", "sketch")
+    members = banded.join(shared, "band").join(classes.drop("row"), "class").select("band", "members", "class", "n_shingles", "sketch")
     likely = _in_blocks(members, "band", F.ceil(F.col("members") / BLOCK_ROWS)).mapInArrow(
         _likely_links(percent / 100), "a binary, b binary"
     )
     groups = connect(spark, likely)
 
-    texts = documents.select(F.col(doc_id).alias("own_id"), F.col(text).alias("text"))
-    sizes = groups.join(classes, F.col("node") == F.col("class")).select("component", "class", "id", "n_shingles")
+    texts = documents.select(F.col(doc_id).alias("own_id"), text_key(text).alias("own_key"), F.col(text).alias("text"))
+    sizes = groups.join(classes, F.col("node") == F.col("class")).select("component", "class", "row.*", "n_shingles")
     total = sizes.groupBy("component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
     together = (
         sizes.join(total, "component")
-        .join(texts, F.col("id").eqNullSafe(F.col("own_id")))
+        .join(texts, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_key") == F.col("own_key")))
         .select("component", "members", "shingles", "class", "text")
     )
     blocks = F.ceil(F.greatest(F.col("members") / BLOCK_ROWS, F.col("shingles") * 8 / BLOCK_BYTES))
@@ -232,10 +238,13 @@ def near_duplicates(
     linked = connect(spark, links)
 
     placed = sketches.join(linked, F.col("class") == F.col("node"), "left").select(
-        "id", "n_shingles", F.coalesce("component", "class").alias("component")
+        "id", "text_key", "n_shingles", F.coalesce("component", "class").alias("component")
     )
-    smallest = placed.where("component is not null").groupBy(F.col("component").alias("own")).agg(F.min("id").alias("least"))
-    component_id = F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("least"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("least")
+    smallest = placed.where("component is not null").groupBy(F.col("component").alias("own")).agg(first)
+    alone = F.col("component").isNull()
+    component_id = F.when(alone, F.col("id")).otherwise(F.col("least.id"))
+    kept = alone | (F.col("id").eqNullSafe(F.col("least.id")) & (F.col("text_key") == F.col("least.text_key")))
     return placed.join(smallest, F.col("component") == F.col("own"), "left").select(
-        F.col("id").alias(doc_id), "n_shingles", component_id.alias("component_id"), F.col("id").eqNullSafe(component_id).alias("kept")
+        F.col("id").alias(doc_id), "n_shingles", component_id.alias("component_id"), kept.alias("kept"), "text_key"
     )

@@ -54,7 +54,7 @@ def test_more_sources_than_any_cycle(spark):
 
 
 def test_odd_tables(spark):
-    docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a")], "doc_id long, source string")
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a")], "doc_id long, source string").selectExpr("*", "'x' AS slots", "0 AS run")
     assert mix_sources(docs, {"a": 1}).count() == 3
     assert mix_sources(docs.limit(0), {"a": 1}).count() == 0
     with pytest.raises(Exception, match="no weight for source a"):

@@ -84,6 +84,19 @@ def test_missing_ids_and_empty_table(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids_keep_their_own_texts(spark):
+    base = [f"w{i}" for i in range(104)]
+    apart = [*base[:50], "other", *base[51:90], "another", *base[91:]]  # 82 % alike
+    close = [*base[:103], "end"]  # 98 % alike
+    texts = [" ".join(x) for x in (base, apart, close)]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (None, texts[0]), (None, texts[2]), (None, "alone by itself")], "doc_id long, text string")
+    rows = near_duplicates(docs, percent=85).collect()
+    assert sum(r.kept for r in rows) == 3  # the first text with its near copy, the second one, and the last
+    groups = near_duplicates(docs.where("doc_id IS NULL"), percent=85).collect()
+    assert sorted((r.n_shingles, r.component_id, r.kept) for r in groups if r.n_shingles == 1) == [(1, None, True)]
+    assert sum(r.kept for r in groups) == 2
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (51, 52), (60, 60)], "a long, b long")
     got = {r.node: r.component for r in connect(spark, links).collect()}

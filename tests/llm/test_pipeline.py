@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 
 def test_drops_near_copies_from_four_fifths(spark):
@@ -28,3 +29,20 @@ def test_drops_documents_with_short_items(spark, tmp_path):
     texts = ["They ask: où est l'été", "all the day long", "so w2 w3 w4 w5 w6 w7 w8 w9 w10", "so w2 w3 w4 w5 w6 w7 w8 w9 w10 w11", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).collect()} == {1, 2, 4}
+
+
+def test_whole_run_with_clashing_columns(spark, tmp_path):
+    prose = [" ".join(f"t{i}x{j}" for j in range(30)) for i in range(40)]
+    rows = [(i, t, "ab"[i % 2], "en", len(t)) for i, t in enumerate(prose)]
+    rows += [(100, prose[0], "a", "en", 0), (101, "so " + prose[39], "b", None, 0), (102, "a labelled insult", None, "en", 17), (103, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    clashing = ["slots", "slot", "place", "file", "row", "stored_file", "class", "part", "ids"]
+    docs.select("*", *(F.lit("x").alias(c) for c in clashing)).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 0) for i in range(10)] + [(102, 1)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose[5])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    done = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    assert sorted(r.doc_id for r in done) == [i for i in range(40) if i != 5] + [103]
+    assert [r.start for r in done] == [sum(x.n_tokens for x in done[:i]) for i in range(len(done))]
+    sources = [r.source for r in done if r.source]
+    assert all(abs(sources[:i].count("a") - i / 2) <= 1.5 for i in range(len(sources)))
