@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geotide.llm.decontamination import benchmark_hits
 from geotide.llm.mixing import mix_sources, source_sizes
-from geotide.llm.near_duplicates import near_duplicates
+from geotide.llm.near_duplicates import near_duplicates, text_key
 from geotide.llm.queries import SIZE_POWER, TOKENIZER
 from geotide.llm.token_files import read_token_files, write_token_files
 from geotide.llm.toxicity import score_toxicity, train_on
@@ -36,10 +36,10 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group; exact repetitions of a row become one."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.withColumn("_text", F.md5(F.col("text").cast("binary")))
-    joined = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "leftsemi")
+    """Keeps one document of each group, that with the smallest id; repeated ids with the same text become one."""
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_key").alias("_key")).distinct()
+    rows = docs.withColumn("_text", text_key())
+    joined = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_key")), "leftsemi")
     return joined.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
 
@@ -60,12 +60,20 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(docs.columns)
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes token ids in the order in which the documents are stored, and returns the written rows."""
     folder = new_run_dir(spark, "tokens")
-    stored = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    order = [_unused(docs, "stored_file"), _unused(docs, "stored_row")]
+    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")  # names stop sorting at 100,000 files
+    stored = docs.select("*", number.alias(order[0]), F.col("_metadata.row_index").alias(order[1]))
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    write_token_files(stored.drop("n_chars"), path, folder, order=("file", "row"))
+    write_token_files(stored.drop("n_chars"), path, folder, order=order)
     return read_token_files(spark, folder).select("doc_id", "source", "lang", "start", "n_tokens", "ids")
 
 
