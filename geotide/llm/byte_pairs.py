@@ -29,7 +29,7 @@ _QUERY_BYTES = 250_000
 #: Words of more bytes are contracted at all places of a pair at once.
 _LONG_WORD = 64
 #: Words and tokens that are taken at a time, unless a single text has more.
-_SLICE = 2_000_000
+_SLICE = 500_000
 #: Words whose ids a task remembers, at most.
 _KNOWN_WORDS = 1_000_000
 
@@ -227,17 +227,20 @@ def decode_ids(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> D
     return rows.mapInArrow(_decode(tokens.sparkSession.sparkContext.broadcast(vocabulary)), schema)
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        doc_id, ids, decoded = batch.columns
-        values, offsets = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
-        sums = [hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        columns = [doc_id, pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.string()), decoded]
-        yield pa.RecordBatch.from_arrays(columns, names=[batch.schema.names[0], "n_tokens", "ids_sha256", "decoded"])
+def _digests(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decode(vocabulary)(batches):
+            doc_id, ids, decoded = batch.columns
+            values, offsets = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
+            sums = [hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            texts = [hashlib.sha256(x.as_buffer()).hexdigest() for x in decoded]
+            columns = [doc_id, pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.string()), pa.array(texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=[batch.schema.names[0], "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return run
 
 
-def token_digests(decoded: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id, n_tokens`` and SHA-256 digests of the ids, as unsigned 32-bit integers, and of the decoded bytes."""
-    schema = StructType([decoded.schema[doc_id]]).add("n_tokens", "long").add("ids_sha256", "string").add("decoded", BinaryType())
-    rows = decoded.select(doc_id, "ids", "decoded").mapInArrow(_digests, schema)
-    return rows.select(doc_id, "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+def token_digests(tokens: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id, n_tokens`` and SHA-256 digests of the ids, as unsigned 32-bit integers, and of the bytes they decode to."""
+    schema = StructType([tokens.schema[doc_id]]).add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+    return tokens.select(doc_id, "ids").mapInArrow(_digests(tokens.sparkSession.sparkContext.broadcast(vocabulary)), schema)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotide.llm import language, toxicity
-from geotide.llm.byte_pairs import decode_ids, encode_texts, read_vocabulary, token_digests
+from geotide.llm.byte_pairs import encode_texts, read_vocabulary, token_digests
 from geotide.llm.decontamination import benchmark_hits
 from geotide.llm.mixing import mix_sources, source_sizes
 from geotide.llm.near_duplicates import near_duplicates
@@ -69,7 +69,7 @@ def byte_pair_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encodes every document's text by byte pairs and decodes it again; returns digests of the ids and of the bytes."""
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     tokens = encode_texts(_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
-    return token_digests(decode_ids(tokens, vocabulary))
+    return token_digests(tokens, vocabulary)
 
 
 def web_archive(spark: SparkSession, base_dir: str) -> DataFrame:

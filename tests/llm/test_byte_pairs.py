@@ -54,7 +54,7 @@ def test_equals_library_and_decodes_to_text(spark, path, library):
 def test_digests(spark, path, library):
     vocabulary = read_vocabulary(path)
     docs = spark.createDataFrame([(1, "so it goes"), (2, None)], "doc_id long, text string")
-    done = {r.doc_id: r for r in token_digests(decode_ids(encode_texts(docs, vocabulary), vocabulary)).collect()}
+    done = {r.doc_id: r for r in token_digests(encode_texts(docs, vocabulary), vocabulary).collect()}
     ids = np.array(library.encode_ordinary("so it goes"), "<u4")
     assert done[1][1:] == (len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(b"so it goes").hexdigest())
     assert done[2][1:] == (0, hashlib.sha256(b"").hexdigest(), hashlib.sha256(b"").hexdigest())
