@@ -20,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -37,6 +38,8 @@ TRAINING_TEXTS = 8000
 #: Texts of each class that every subsequence is taken to have occurred in before any is read.
 PRIOR = 10.0
 _KNOWN_WORDS = 500_000
+#: Parts of words that are compared with the machine at a time.
+_CHUNK = 20_000
 #: Digits and signs that stand in for letters.
 _STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 _NOISE = re.compile(r"[^\w@$]+|_+")
@@ -111,7 +114,7 @@ def word_scores(words: list[str], table: np.ndarray) -> np.ndarray:
     """The highest score among each word's parts."""
     parts = [_parts(w) for w in words]
     flat = [p for own in parts for p in own]
-    scores = np.concatenate([part_scores(flat[i : i + 20_000], table) for i in range(0, len(flat), 20_000)]) if flat else np.empty(0)
+    scores = np.concatenate([part_scores(flat[i : i + _CHUNK], table) for i in range(0, len(flat), _CHUNK)]) if flat else np.empty(0)
     begins = np.cumsum([0, *map(len, parts)])[:-1]
     return np.maximum.reduceat(scores, begins) if len(words) else scores
 
@@ -153,13 +156,28 @@ def _features(parts: list[str], landmarks: np.ndarray, column: np.ndarray) -> np
 
 def train(texts: list[tuple[int, list[str]]], rounds: int = 4) -> Machine:
     """Trains on pairs of a label (1: toxic) and the distinct words of a text."""
-    labels = np.array([label for label, _ in texts], int)
+    parts = [sorted({p for w in words for p in _parts(w)}) for _, words in texts]
+    return _train(np.array([label for label, _ in texts], int), pa.array(parts, pa.list_(pa.string())), rounds)
+
+
+def _part_scores(vocabulary: list[str], table: np.ndarray) -> np.ndarray:
+    return np.concatenate([part_scores(vocabulary[i : i + _CHUNK], table) for i in range(0, len(vocabulary), _CHUNK)])
+
+
+def _train(labels: np.ndarray, texts: pa.ListArray, rounds: int = 4) -> Machine:
+    """Trains on labels and the distinct parts of each text's words; only distinct ones become Python strings."""
     empty = Machine(np.zeros(LETTERS**ORDER, np.float32), 1.0, -3.0)
     if not 0 < labels.sum() < len(labels):
         return empty
-    index: dict[str, int] = {}
-    bags = [np.unique([index.setdefault(p, len(index)) for w in words for p in _parts(w)]).astype(int) for _, words in texts]
-    vocabulary = list(index)
+    parts = texts.flatten().dictionary_encode()
+    order = pc.array_sort_indices(parts.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    offsets = texts.offsets.to_numpy()
+    bags = np.split(place[parts.indices.to_numpy()], offsets[1:-1] - offsets[0])
+    vocabulary = parts.dictionary.take(pa.array(order)).to_pylist()
+    if not vocabulary:
+        return empty
 
     # How much more often words and their subsequences occur in toxic texts than in clean ones.
     toxic, clean = np.zeros(len(vocabulary)), np.zeros(len(vocabulary))
@@ -167,12 +185,13 @@ def train(texts: list[tuple[int, list[str]]], rounds: int = 4) -> Machine:
         (toxic if label else clean)[bag] += 1
     share = labels.mean()
     for_, against_ = np.full(LETTERS**ORDER, PRIOR), np.full(LETTERS**ORDER, PRIOR)
-    for number, weight in subsequences(vocabulary):
-        np.add.at(for_, number, weight * toxic / share)
-        np.add.at(against_, number, weight * clean / (1 - share))
+    for i in range(0, len(vocabulary), _CHUNK):
+        for number, weight in subsequences(vocabulary[i : i + _CHUNK]):
+            np.add.at(for_, number, weight * toxic[i : i + _CHUNK] / share)
+            np.add.at(against_, number, weight * clean[i : i + _CHUNK] / (1 - share))
     table = np.log(for_ / against_).astype(np.float32)
     table[0] = 0
-    scores = part_scores(vocabulary, table)
+    scores = _part_scores(vocabulary, table)
 
     rng = np.random.default_rng(0)
     chosen = np.concatenate([np.argsort(-scores)[: LANDMARKS // 2], rng.permutation(len(vocabulary))[: LANDMARKS // 2]])
@@ -205,7 +224,7 @@ def train(texts: list[tuple[int, list[str]]], rounds: int = 4) -> Machine:
         y = np.append(np.ones(len(positive)), -np.ones(len(against)))
         w = _separate(np.column_stack([x, np.ones(len(x))]), y)
         table = (landmarks @ (project @ w[:-1]))[column].astype(np.float32)
-        scores = part_scores(vocabulary, table) + w[-1]
+        scores = _part_scores(vocabulary, table) + w[-1]
     highest = np.array([scores[bag].max() if len(bag) else w[-1] - 1 for bag in bags])
     goal = np.where(labels > 0, 0.98, 0.02)
     slope, shift, z = 4.0, 0.0, np.column_stack([highest, np.ones(len(highest))])
@@ -218,8 +237,8 @@ def train(texts: list[tuple[int, list[str]]], rounds: int = 4) -> Machine:
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [sorted(words_of(x.as_py() or "")) for x in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string()))], names=["label", "words"])
+        parts = [sorted({p for w in words_of(x.as_py() or "") for p in _parts(w)}) for x in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(parts, pa.list_(pa.string()))], names=["label", "parts"])
 
 
 def train_on(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> Machine:
@@ -230,9 +249,10 @@ def train_on(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     known = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label"))
     known = known.orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_TEXTS)
     rows = documents.select(doc_id, text).join(known, F.col(doc_id) == F.col("_id")).select("_label", text)
-    table = rows.mapInArrow(_split, "label int, words array<string>").toArrow()
-    pairs = zip(table["label"].to_pylist(), table["words"].to_pylist(), strict=True)
-    return train(sorted(pairs, key=lambda x: (x[0], x[1])))
+    table = rows.mapInArrow(_split, "label int, parts array<string>").toArrow().combine_chunks()
+    if not len(table):
+        return train([])
+    return _train(table["label"].chunk(0).to_numpy().astype(int), table["parts"].chunk(0))
 
 
 def _score(machine):
