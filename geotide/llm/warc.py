@@ -7,18 +7,26 @@ Joining both tables gives back the original records, whose digests are verified.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Equal payloads from this size on are written as revisits of one response.
 REVISIT_BYTES = 1000
 LINE_END = "\r\n"
+#: What a revisit record says about itself: its payload equals that of the record it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: All characters that some reader takes for the end of a line.
+LINE_BREAKS = "\n\v\f\r\x1c\x1d\x1e\x85\u2028\u2029"
 
 
 def _line(name: str, value: Column) -> Column:
-    """A header line, or null if there is no value; line breaks in a value are escaped."""
-    safe = F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    return F.concat(F.lit(f"{name}: "), safe, F.lit(LINE_END))
+    """A header line, or null if there is no value; line breaks in a value are percent-encoded."""
+    for character in LINE_BREAKS:
+        value = F.replace(value, F.lit(character), F.lit(quote(character)))
+    return F.concat(F.lit(f"{name}: "), value, F.lit(LINE_END))
 
 
 def _record_id(page: Column) -> Column:
@@ -32,7 +40,7 @@ def write_archive(
 
     Of equal payloads of at least ``REVISIT_BYTES`` bytes, the page with the largest id is
     the response and the others revisit it; smaller ones are all responses. Null payloads
-    are empty, a null url has no target line. Pages without an id are archived with an
+    are empty, a null url has no target line. Records are dated with the time of this call. Pages without an id are archived with an
     empty id, as responses if no page with an id has their payload.
     """
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
@@ -45,9 +53,11 @@ def write_archive(
         F.lit(f"WARC/1.1{LINE_END}"),
         F.when(revisit, F.lit(f"WARC-Type: revisit{LINE_END}")).otherwise(F.lit(f"WARC-Type: response{LINE_END}")),
         _line("WARC-Record-ID", F.coalesce(_record_id(F.col("page")), F.lit("<urn:page:>"))),
+        _line("WARC-Date", F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))),
         F.coalesce(_line("WARC-Target-URI", F.col("url").cast("string")), F.lit("")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         F.when(revisit, _line("WARC-Refers-To", _record_id(F.col("holder")))).otherwise(F.lit("")),
+        F.when(revisit, _line("WARC-Profile", F.lit(REVISIT_PROFILE))).otherwise(F.lit("")),
         _line("Content-Length", F.col("size").cast("string")),
     )
     placed.select("page", "digest", header.cast("binary").alias("header")).write.option("compression", "zstd").parquet(f"{folder}/headers")
@@ -78,12 +88,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def record_fields(records: DataFrame) -> DataFrame:
     """Reads type, digests and references back from the records' own headers and payloads."""
     header = F.decode("header", "UTF-8")
-    field = lambda name, value: F.regexp_extract(header, f"(?m)^{name}: {value}\r?$", 1)
-    refers = field("WARC-Refers-To", "<urn:page:(.*)>")
+    field = lambda name, value: F.regexp_extract(header, f"{LINE_END}{name}: {value}{LINE_END}", 1)
+    refers = field("WARC-Refers-To", "<urn:page:([^\r\n]*)>")
     return records.select(
         F.col("page").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
-        field("WARC-Type", "(.*?)").alias("record_type"),
+        field("WARC-Type", "([a-z]+)").alias("record_type"),
         F.when(refers != "", refers).cast(records.schema["page"].dataType).alias("refers_to"),
     )

@@ -32,6 +32,25 @@ def test_archive_round_trip(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "a/payloads")).count() == len({r[2] or "" for r in rows})
 
 
+def test_urls_cannot_forge_header_lines(spark, tmp_path):
+    breaks = ["\r\n", "\n", "\r", "\u2028", "\u2029", "\x85", "\v", "\f"]
+    rows = [(i, f"http://a/{b}WARC-Refers-To: <urn:page:9>{b}WARC-Type: revisit{b}", f"page {i}") for i, b in enumerate(breaks)]
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
+    records = read_archive(spark, str(tmp_path / "a"))
+    assert {(r.record_type, r.refers_to) for r in record_fields(records).collect()} == {("response", None)}
+    for r in records.collect():
+        names = [line.split(":")[0] for line in bytes(r.header).decode().splitlines()[1:]]
+        assert names == ["WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "WARC-Payload-Digest", "Content-Length"]
+
+
+def test_revisits_name_their_profile(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", "x" * 1000) for i in range(3)], "page_id long, url string, html string")
+    write_archive(pages, str(tmp_path / "a"))
+    headers = {r.page: bytes(r.header).decode() for r in read_archive(spark, str(tmp_path / "a")).collect()}
+    profile = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"
+    assert [profile in headers[i] for i in range(3)] == [True, True, False]
+
+
 def test_archive_of_repeated_rows_and_damage(spark, tmp_path):
     rows = [(1, "u", "x" * 2000), (1, "u", "x" * 2000), (None, "u", "y" * 2000), (None, "u", "y" * 2000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
