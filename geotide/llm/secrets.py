@@ -26,15 +26,24 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "named")
 
-#: A name that ends where an operator or the blanks before it begin, and the operator with the literal that follows it.
+#: A name that ends where an operator or the blanks before it begin.
 _BEFORE = re.compile(r"""([A-Za-z_][\w.\-]*)["'\]]{0,2}\Z""", re.ASCII)
-#: Quoted literals end at their closing quote; only keys in PEM form run over several lines.
-_AFTER = re.compile(
-    r"""(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+"""
-    r"""(?:"((?:[^"\\\n]|\\[\s\S])++|-----BEGIN [^"]++)"|'((?:[^'\\\n]|\\[\s\S])++|-----BEGIN [^']++)'|([^\s"',;(){}\[\]<>]++))"""
-)
 _NAME_CHARS = 90
 _OPERATOR = re.compile("[:=]")
+_ASSIGNS = re.compile(r"(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+(\()?+")
+#: Quoted literals end at their closing quote; those in three quotes and keys in PEM form run over several lines.
+_QUOTED = re.compile(
+    r"""(?:[rbufRBUF]{1,2}(?=["']))?+(?:"{3}((?:[^"\\]|\\[\s\S]|"(?!""))++)"{3}|'{3}((?:[^'\\]|\\[\s\S]|'(?!''))++)'{3}"""
+    r"""|"((?:[^"\\\n]|\\[\s\S])++|-----BEGIN [^"]++)"|'((?:[^'\\\n]|\\[\s\S])++|-----BEGIN [^']++)')"""
+)
+_BARE = re.compile(r"""[^\s"',;(){}\[\]<>]++""")
+#: What joins two quoted literals into one: blanks, a plus sign or an escaped line end; in brackets also a plain line end.
+_JOINS = re.compile(r"[ \t]*+(?:(?:\+|\\\n)\s*+)?+(?=[rbufRBUF]{0,2}[\"'])")
+_JOINS_IN_BRACKETS = re.compile(r"\s*+(?:\+\s*+)?+(?=[rbufRBUF]{0,2}[\"'])")
+#: The rest of a type or of a first target, when the name just read is assigned to itself.
+_ASSIGNED_ON = re.compile(r"(?:\[[^\]\n]{0,100}\])?[ \t]*+=(?![=>])")
+#: Shell and environment files hold bare words as literals: there, a reference starts with a dollar sign.
+_SHELL_LINE = re.compile(r"(?:export[ \t]++)?[A-Za-z_]\w*+=\Z", re.ASCII)
 _SENSITIVE = re.compile(r"pass(?:word|wd|phrase)?$|pwd$|secret|token|api_?key|access_?key|private_?key|credential|auth_?key", re.I | re.A)
 _NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 #: What a PEM block has besides its content: its first and last line, and line ends, also escaped ones.
@@ -60,30 +69,80 @@ def literal_score(value: str) -> float:
     return min(1.0, entropy / 4) * min(1.0, kinds / 2)
 
 
+def _name_before(text: str, start: int, end: int) -> re.Match | None:
+    """The whole name that ends at ``end``, not reaching back beyond ``start``."""
+    width = _NAME_CHARS
+    while True:
+        low = max(start, end - width)
+        name = _BEFORE.search(text, low, end)
+        if not name or name.start() > low or low == start:
+            return name
+        width *= 2
+
+
+def _quoted(text: str, at: int, joins: re.Pattern) -> tuple[int, int, int, str] | None:
+    """The quoted literal at ``at``, with those joined to it: start and end of its content, end of its quotes, value."""
+    part, start, values = _QUOTED.match(text, at), None, []
+    while part:
+        first, end = part.span(part.lastindex)
+        start = first if start is None else start
+        values.append(part[part.lastindex])
+        after = part.end()
+        more = joins.match(text, after)
+        part = _QUOTED.match(text, more.end()) if more else None
+    return (start, end, after, "".join(values)) if values else None
+
+
+def _is_shell_line(text: str, name: int, start: int, end: int) -> bool:
+    line = text.rfind("\n", max(0, name - _NAME_CHARS), name) + 1
+    return text[end : end + 1] in ("", "\n", "\r") and bool(_SHELL_LINE.match(text, line, start))
+
+
 def _named(text: str) -> list[tuple[int, int]]:
-    """Literals that sensitive names hold, directly or through other names."""
-    held: dict[str, tuple[int, int]] = {}
-    spans, last, called = set(), 0, 0
+    """Literals that sensitive names hold, directly or through other names.
+
+    A bare word that reads as a name is a reference: it stands for the literal that the name
+    holds, and for none if that is unknown. With a type (``password: str = "..."``) or several
+    targets, each name before the literal holds it.
+    """
+    held: dict[str, tuple[int, int, str]] = {}
+    spans, last, targets, assigned_on = set(), 0, [], -1
     for operator in _OPERATOR.finditer(text):
         at = operator.start()
-        if at < max(last, called):
+        if at < last:
             continue
         end = at
         while end > last and text[end - 1] in " \t":
             end -= 1
-        name = _BEFORE.search(text, max(last, end - _NAME_CHARS), end)
-        value = _AFTER.match(text, at) if name else None
-        if not value:
-            continue
-        if value.lastindex == 3 and text.startswith("(", value.end()):
-            called = value.end()
+        name = _name_before(text, last, end)
+        assigns = _ASSIGNS.match(text, at) if name else None
+        if not assigns:
             continue
-        last, span = value.end(), value.span(value.lastindex)
-        if value.lastindex == 3 and _NAME.fullmatch(value[3]):
-            span = held.get(value[3], span)
-        held[name[1]] = span
-        if _SENSITIVE.search(name[1]) and literal_score(text[slice(*span)]) >= LEAST_SCORE:
-            spans.add(span)
+        targets = [*targets, name[1]] if at == assigned_on else [name[1]]
+        quoted = _quoted(text, assigns.end(), _JOINS_IN_BRACKETS if assigns[1] else _JOINS)
+        if quoted:
+            last, literal = quoted[2], (quoted[0], quoted[1], quoted[3])
+        else:
+            bare = _BARE.match(text, assigns.end())
+            if not bare:
+                continue
+            start, stop = bare.span()
+            literal = (start, stop, bare[0])
+            if _NAME.fullmatch(bare[0]):
+                on = _ASSIGNED_ON.match(text, stop)
+                if on:
+                    assigned_on = on.end() - 1
+                    continue
+                if not _is_shell_line(text, name.start(), start, stop):
+                    literal = held.get(bare[0]) if text[stop : stop + 1] not in ("(", "[") else None
+            last = stop
+        for target in targets:
+            if literal:
+                held[target] = literal
+            else:
+                held.pop(target, None)
+        if literal and any(map(_SENSITIVE.search, targets)) and literal_score(literal[2]) >= LEAST_SCORE:
+            spans.add(literal[:2])
     return sorted(spans)
 
 
