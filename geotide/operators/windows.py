@@ -93,9 +93,8 @@ def _sliding_precount(
     )
 
 
-def count_by_id_sliding_at(
+def count_by_id_minute(
     timed: DataFrame,
-    starts: DataFrame,
     *,
     size_ms: int = HALF_HOUR_MS,
     slide_ms: int = MINUTE_MS,
@@ -103,32 +102,57 @@ def count_by_id_sliding_at(
     id_col: str = "key",
     time_col: str = "record_ms",
 ) -> DataFrame:
-    """Per-id sliding counts for the window starts in ``starts`` only (column window_start_ms).
+    """What sliding windows need of these messages: id, minute_ms, first_window_ms, count.
 
-    Equal to ``count_by_id_sliding`` restricted to those windows. Each asked
-    window is expanded into the slide buckets it covers and joined to the
-    per-bucket counts on the bucket, an equi-join instead of a range join.
+    One row per id and minute that has messages, from which every window is summed up when
+    it is read. Messages that came too late for some of their windows count from
+    ``first_window_ms`` on only, in rows of their own.
     """
     keyed = timed.where(F.col(id_col).isNotNull()).withColumn("id", F.col(id_col))
     pre = _sliding_precount(
         keyed, size_ms=size_ms, slide_ms=slide_ms, grace_ms=grace_ms, by=["id"], time_col=time_col
     )
-    steps = size_ms // slide_ms
+    return pre.toDF("id", "minute_ms", "first_window_ms", "count")
+
+
+def sliding_from_minutes(minutes: DataFrame, *, size_ms: int = HALF_HOUR_MS, slide_ms: int = MINUTE_MS) -> DataFrame:
+    """Every sliding window of minute counts; columns as in ``count_by_id_sliding``."""
+    starts = F.sequence("first_window_ms", "minute_ms", F.lit(slide_ms).cast("long"))
+    spread = minutes.select("id", F.explode(starts).alias("window_start_ms"), "count")
+    counts = spread.groupBy("id", "window_start_ms").agg(F.sum("count").cast("long").alias("count"))
+    return _window_rows(counts, size_ms).select("id", "window_start_ms", "window_end_ms", "count")
+
+
+def sliding_from_minutes_at(
+    minutes: DataFrame, starts: DataFrame, *, size_ms: int = HALF_HOUR_MS, slide_ms: int = MINUTE_MS
+) -> DataFrame:
+    """The sliding windows of minute counts whose start is in ``starts`` (column window_start_ms).
+
+    Each asked window is expanded into the minutes it covers and joined to the counts on
+    the minute, an equi-join instead of a range join.
+    """
+    start = F.col("window_start_ms")
     covered = starts.select("window_start_ms").distinct().select(
         "window_start_ms",
-        F.explode(
-            F.sequence(
-                F.col("window_start_ms"),
-                F.col("window_start_ms") + F.lit((steps - 1) * slide_ms).cast("long"),
-                F.lit(slide_ms).cast("long"),
-            )
-        ).alias("_last"),
+        F.explode(F.sequence(start, start + F.lit(size_ms - slide_ms).cast("long"), F.lit(slide_ms).cast("long"))).alias(
+            "minute_ms"
+        ),
     )
-    hits = pre.join(covered, "_last").where(F.col("_low") <= F.col("window_start_ms"))
-    counts = hits.groupBy("id", "window_start_ms").agg(F.sum("_n").cast("long").alias("count"))
+    hits = minutes.join(covered, "minute_ms").where(F.col("first_window_ms") <= start)
+    counts = hits.groupBy("id", "window_start_ms").agg(F.sum("count").cast("long").alias("count"))
     return _window_rows(counts, size_ms).select("id", "window_start_ms", "window_end_ms", "count")
 
 
+def count_by_id_sliding_at(
+    timed: DataFrame, starts: DataFrame, *, grace_ms: int | None = SLIDING_GRACE_MS, **columns: str
+) -> DataFrame:
+    """Per-id 30-minute counts for the window starts in ``starts`` only (column window_start_ms).
+
+    Equal to ``count_by_id_sliding`` restricted to those windows.
+    """
+    return sliding_from_minutes_at(count_by_id_minute(timed, grace_ms=grace_ms, **columns), starts)
+
+
 def _sliding_pairs(
     timed: DataFrame,
     *,

@@ -69,12 +69,15 @@ class BatchTable:
             writer = writer.partitionBy(*names)
         writer.parquet(self.batch_path(batch_id))
 
-    def newest(self, spark: SparkSession, before: int | None = None) -> int | None:
-        """The last batch that was written in full (``before`` another); found by name, no folder is opened."""
+    def batches(self, spark: SparkSession) -> list[int]:
+        """The batches that were written in full, in order; found by name, no folder is opened."""
         marks = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id=*/_SUCCESS")
         found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-        ids = [int(mark.getPath().getParent().getName().removeprefix("batch_id=")) for mark in found]
-        return max((i for i in ids if before is None or i < before), default=None)
+        return sorted(int(mark.getPath().getParent().getName().removeprefix("batch_id=")) for mark in found)
+
+    def newest(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The last batch that was written in full (``before`` another)."""
+        return max((i for i in self.batches(spark) if before is None or i < before), default=None)
 
     def read_newest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The rows of the newest batch; empty if there is none."""

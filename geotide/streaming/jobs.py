@@ -41,16 +41,20 @@ from pyspark.sql.types import (
 
 from geotide.functions.time import (
     DAY_MS,
+    HALF_HOUR_MS,
+    MINUTE_MS,
     QUARTER_GRACE_MS,
     QUARTER_MS,
     SLIDING_GRACE_MS,
     floor_to,
+    last_30_minutes_start,
     ms_to_timestamp,
     previous_quarter_start,
     quarter_start,
     window_label,
 )
 from geotide.operators import hemisphere as hemi
+from geotide.operators import lookups as lk
 from geotide.operators import windows as win
 from geotide.functions.codec import bytes_to_long, bytes_to_text
 from geotide.operators.messages import NORTH, RAW_COLUMNS, SOUTH, hemisphere_of, messages, with_latitude
@@ -70,6 +74,14 @@ PER_ID_SCHEMA = StructType(
         StructField("count", _long),
     ]
 )
+MINUTE_SCHEMA = StructType(
+    [
+        StructField("id", _long),
+        StructField("minute_ms", _long),
+        StructField("first_window_ms", _long),
+        StructField("count", _long),
+    ]
+)
 RECORD_SCHEMA = StructType(
     [
         StructField("key", BinaryType()),
@@ -142,11 +154,13 @@ BY_RECORD_DATE = (StructField("record_date", DateType()),)
 BY_WINDOW_DAY = (StructField("window_day", DateType()),)
 
 
-def with_window_day(df: DataFrame) -> DataFrame:
-    """Adds ``window_day``, the UTC day of ``window_start_ms``."""
-    return df.withColumn(
-        "window_day", F.date_from_unix_date(F.floor(F.col("window_start_ms") / DAY_MS).cast("int"))
-    )
+def _day(ms: Column) -> Column:
+    return F.date_from_unix_date(F.floor(ms / DAY_MS).cast("int"))
+
+
+def with_window_day(df: DataFrame, start: str = "window_start_ms") -> DataFrame:
+    """Adds ``window_day``, the UTC day of a window's or minute's ``start``."""
+    return df.withColumn("window_day", _day(F.col(start)))
 
 
 def with_record_date(df: DataFrame) -> DataFrame:
@@ -262,6 +276,11 @@ PENDING_SCHEMA = StructType(
 )
 
 
+#: Adds messages with a key, and valid ones, to an output's batch; both have their ``stream_ms``.
+Count = Callable[[DataFrame, DataFrame, int], None]
+CountedOutput = tuple[BatchTable, Count]
+
+
 class _LatenessJob(_PositionJob):
     """A job that judges lateness, which depends on all messages with smaller offsets.
 
@@ -269,12 +288,16 @@ class _LatenessJob(_PositionJob):
     read its input, or after every batch of a long-lived run, so files may bring offsets in
     any order. What stays behind are the stream times, against which messages that arrive in
     a later run are judged; counts of earlier runs aren't taken back.
+
+    With ``keep_messages`` from the first run on, the decoded messages stay too, and an output
+    that is added later counts from the first one. Otherwise it starts with those that are new.
     """
 
     decode = True
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, keep_messages: bool = False):
         super().__init__(root)
+        self.keep_messages = keep_messages
         self.pending = self.table("uncounted_messages", PENDING_SCHEMA)
         self.times = self.table("stream_times", prog.TIMES_SCHEMA)
         self.begun = self.table("counts_begun", BASIS_SCHEMA)
@@ -288,30 +311,52 @@ class _LatenessJob(_PositionJob):
         self.save(self.pending, rows, batch_id, kept=None)
         self.save(self.progress, prog.advance(previous, fresh), batch_id)
 
-    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
-        """Add messages with a key, and valid ones, to the job's counts; both have their ``stream_ms``."""
+    def outputs(self) -> list[CountedOutput]:
+        """What the job counts. Each output's progress is the newest batch of its own table."""
         raise NotImplementedError
 
+    def _behind(self, spark: SparkSession, upto: int) -> dict[int, list[Count]]:
+        """The outputs that lack messages up to batch ``upto``, by the last batch that they have."""
+        last = self.times.newest(spark)
+        last = -1 if last is None else last
+        kept = self.pending.batches(spark)
+        behind = {last: []} if last < upto else {}
+        for table, count in self.outputs():
+            done = table.newest(spark)
+            if done is None:  # a new output: from the first message on if all are still there
+                done = -1 if kept == list(range(len(kept))) and len(kept) > upto else last
+            if done < upto:
+                behind.setdefault(done, []).append(count)
+        return behind
+
     def count_pending(self, spark: SparkSession, upto: int) -> None:
-        """Count the messages set aside up to batch ``upto``, once.
+        """Count the messages set aside up to batch ``upto``, once for each output.
 
         The batch is noted down first: if a run stops in between, the next one counts the same
-        messages again into the same batch.
+        messages again into the same batch, for the outputs that had not finished it.
         """
-        done = self.times.newest(spark)
-        if done is not None and done >= upto:
+        behind = self._behind(spark, upto)
+        if not behind:
             return
         self.begun.write(spark.createDataFrame([(upto,)], BASIS_SCHEMA), upto)
         batch = F.col("batch_id")
-        rows = self.pending.read_all(spark).where((batch > (-1 if done is None else done)) & (batch <= upto)).drop("batch_id")
-        timed = prog.with_stream_times(rows, self.times.read_newest(spark)).persist(StorageLevel.MEMORY_AND_DISK)
-        new = timed.where(F.col("record_ms").isNotNull())
-        keyed = new.where(F.col("key").isNotNull()).withColumnRenamed("keyed_stream_ms", "stream_ms")
-        valid = new.where(F.col("valid")).withColumnRenamed("valid_stream_ms", "stream_ms")
-        self.count(keyed, valid, upto)
-        self.save(self.times, prog.stream_times(timed), upto)
-        timed.unpersist()
-        self.release(spark, self.pending)
+        counted = {}
+        for done, counts in behind.items():
+            rows = self.pending.read_all(spark).where((batch > done) & (batch <= upto)).drop("batch_id")
+            timed = prog.with_stream_times(rows, self.times.read_batch(spark, done)).persist(StorageLevel.MEMORY_AND_DISK)
+            new = timed.where(F.col("record_ms").isNotNull())
+            keyed = new.where(F.col("key").isNotNull()).withColumnRenamed("keyed_stream_ms", "stream_ms")
+            valid = new.where(F.col("valid")).withColumnRenamed("valid_stream_ms", "stream_ms")
+            for count in counts:
+                count(keyed, valid, upto)
+            counted[done] = timed
+        last = self.times.newest(spark)
+        if last is None or last < upto:
+            self.save(self.times, prog.stream_times(counted[-1 if last is None else last]), upto)
+        for timed in counted.values():
+            timed.unpersist()
+        if not self.keep_messages:
+            self.release(spark, self.pending)
 
     def _complete(self, spark: SparkSession) -> None:
         """Finish a count that a stopped run had begun."""
@@ -364,9 +409,13 @@ class ClosedQuarterPublisher:
         self.state = job.table("quarter_totals_state", QUARTER_STATE_SCHEMA)
         self.published = job.table("quarter_totals_topic", RECORD_SCHEMA)
 
-    def step(self, valid_timed: DataFrame, batch_id: int) -> None:
-        previous = self.state.read_newest(valid_timed.sparkSession, batch_id)
-        merged = previous.unionByName(win.count_tumbling(valid_timed, grace_ms=0)).groupBy("window_start_ms")
+    @property
+    def output(self) -> CountedOutput:
+        return self.state, self.count
+
+    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
+        previous = self.state.read_newest(valid.sparkSession, batch_id)
+        merged = previous.unionByName(win.count_tumbling(valid, grace_ms=0)).groupBy("window_start_ms")
         self.job.save(self.state, merged.agg(F.sum("count").cast("long").alias("count")), batch_id)
 
     def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
@@ -389,58 +438,78 @@ class ClosedQuarterPublisher:
 
 
 class DeployedPositionJob(_LatenessJob):
-    """One read of the position stream fans out to three outputs.
+    """One read of the position stream fans out to three outputs and those that you add.
 
-    (1) per-id quarter counts with the default grace, (2) per-id 30-minute counts
-    sliding every minute with the default grace, (3) closed quarter totals of
-    valid messages with zero grace, published once each as 8-byte big-endian
-    key and value. The per-id tables hold per-batch increments; reading sums them.
+    (1) per-id quarter counts with the default grace, (2) per-id minute counts, from which
+    30-minute windows that slide every minute are summed up when they are read, (3) closed
+    quarter totals of valid messages with zero grace, published once each as 8-byte
+    big-endian key and value. The per-id tables hold per-batch increments; reading sums them.
+
+    ``added`` names further per-id window counts: each function gets the messages with a key
+    and returns ``id, window_start_ms, window_end_ms, count``, as the operators in
+    ``geotide.operators.windows`` do.
     """
 
     name = "deployed_position_job"
 
-    def __init__(self, root: str):
-        super().__init__(root)
+    def __init__(
+        self, root: str, added: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None, keep_messages: bool = False
+    ):
+        super().__init__(root, keep_messages)
         self.quarter_by_id = self.table("quarter_counts_by_id", PER_ID_SCHEMA, BY_WINDOW_DAY)
-        self.sliding_by_id = self.table("sliding_counts_by_id", PER_ID_SCHEMA, BY_WINDOW_DAY)
+        self.minutes_by_id = self.table("minute_counts_by_id", MINUTE_SCHEMA, BY_WINDOW_DAY)
         self.closed = ClosedQuarterPublisher(self)
-
-    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
-        self.quarter_by_id.write(
-            with_window_day(win.count_by_id_tumbling(keyed, grace_ms=QUARTER_GRACE_MS)), batch_id
-        )
-        self.sliding_by_id.write(
-            with_window_day(win.count_by_id_sliding(keyed, grace_ms=SLIDING_GRACE_MS)), batch_id
-        )
-        self.closed.step(valid, batch_id)
+        self.added = {
+            name: (self.table(f"added/{quote(name, safe='')}", PER_ID_SCHEMA, BY_WINDOW_DAY), counts)
+            for name, counts in (added or {}).items()
+        }
+
+    def outputs(self) -> list[CountedOutput]:
+        def increments(table: BatchTable, counts: Callable[[DataFrame], DataFrame]) -> CountedOutput:
+            start = table.schema.fieldNames()[1]
+            return table, lambda keyed, valid, batch_id: table.write(with_window_day(counts(keyed), start), batch_id)
+
+        return [
+            increments(self.quarter_by_id, lambda keyed: win.count_by_id_tumbling(keyed, grace_ms=QUARTER_GRACE_MS)),
+            increments(self.minutes_by_id, lambda keyed: win.count_by_id_minute(keyed, grace_ms=SLIDING_GRACE_MS)),
+            self.closed.output,
+            *(increments(table, counts) for table, counts in self.added.values()),
+        ]
 
     def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
         self.closed.close(spark, batch_id, until)
 
     def _compacted(self, table: BatchTable) -> BatchTable:
-        return BatchTable(f"{table.path}_compacted", PER_ID_SCHEMA, BY_WINDOW_DAY)
+        return BatchTable(f"{table.path}_compacted", table.schema, BY_WINDOW_DAY)
 
     def per_id_counts(
-        self, spark: SparkSession, table: BatchTable, since_ms: Column | None = None, until: int | None = None
+        self,
+        spark: SparkSession,
+        table: BatchTable,
+        since_ms: Column | None = None,
+        until: int | None = None,
+        days: DataFrame | None = None,
     ) -> DataFrame:
         """Current per-id counts: the latest compaction plus the increments after it.
 
-        With ``since_ms``, only windows starting after it are read; the day
-        partitions before it are skipped without being opened. With ``until``, batches
-        after that one are left out.
+        With ``since_ms``, only windows starting after it are read, and with ``days`` only
+        those of the days in its column ``window_day``; the partitions of other days are
+        skipped without being opened. With ``until``, batches after that one are left out.
         """
-        cols = PER_ID_SCHEMA.fieldNames()
+        *keys, count = table.schema.fieldNames()
         compacted = self._compacted(table).read_all(spark)
         upto = compacted.agg(F.max("batch_id")).scalar()
         base = compacted.where(F.col("batch_id") == upto)
         later = table.read_all(spark).where(F.col("batch_id") > F.coalesce(upto, F.lit(-1)))
         if until is not None:
             later = later.where(F.col("batch_id") <= until)
-        rows = base.select(*cols, "window_day").unionByName(later.select(*cols, "window_day"))
+        parts = [part.select(*keys, count, "window_day") for part in (base, later)]
+        if days is not None:
+            parts = [part.join(days, "window_day", "left_semi") for part in parts]
+        rows = parts[0].unionByName(parts[1])
         if since_ms is not None:
-            first_day = F.date_from_unix_date(F.floor(since_ms / DAY_MS).cast("int"))
-            rows = rows.where((F.col("window_day") >= first_day) & (F.col("window_start_ms") > since_ms))
-        return rows.groupBy(*cols[:3]).agg(F.sum("count").cast("long").alias("count"))
+            rows = rows.where((F.col("window_day") >= _day(since_ms)) & (F.col(keys[1]) > since_ms))
+        return rows.groupBy(*keys).agg(F.sum(count).cast("long").alias(count))
 
     def compact(self, spark: SparkSession) -> None:
         """Fold the increments so far into one snapshot per table, so reads stay short.
@@ -448,11 +517,11 @@ class DeployedPositionJob(_LatenessJob):
         The snapshot is written under the last batch id it covers; increments are
         left in place for the operator's own retention.
         """
-        for table in (self.quarter_by_id, self.sliding_by_id):
-            last = table.read_all(spark).agg(F.max("batch_id")).first()[0]
+        for table in (self.quarter_by_id, self.minutes_by_id, *(table for table, _ in self.added.values())):
+            last = table.newest(spark)
             if last is not None:
-                snapshot = with_window_day(self.per_id_counts(spark, table, until=int(last)))
-                self._compacted(table).write(snapshot, int(last))
+                snapshot = self.per_id_counts(spark, table, until=last)
+                self._compacted(table).write(with_window_day(snapshot, table.schema.fieldNames()[1]), last)
 
     def recent_quarter_counts(self, spark: SparkSession, retention_ms: int = DAY_MS) -> DataFrame:
         """Per-id quarter counts of windows starting after T - ``retention_ms``.
@@ -466,7 +535,29 @@ class DeployedPositionJob(_LatenessJob):
         return self.per_id_counts(spark, self.quarter_by_id)
 
     def sliding_counts_by_id(self, spark: SparkSession) -> DataFrame:
-        return self.per_id_counts(spark, self.sliding_by_id)
+        return win.sliding_from_minutes(self.per_id_counts(spark, self.minutes_by_id))
+
+    def added_counts(self, spark: SparkSession, name: str) -> DataFrame:
+        """The current counts of an output that was added under this name."""
+        return self.per_id_counts(spark, self.added[name][0])
+
+    def quarter_counts_by_id_at(self, spark: SparkSession, questions: DataFrame) -> DataFrame:
+        """Answers ``quarter_by_id`` questions from the stored counts, reading only the days they ask for."""
+        asked = lk.asked_windows(questions, "quarter_by_id", quarter_start)
+        days = with_window_day(asked).select("window_day").distinct()
+        return lk.per_id_at(questions, self.per_id_counts(spark, self.quarter_by_id, days=days), "quarter_by_id", quarter_start)
+
+    def last_30_minutes_at(self, spark: SparkSession, questions: DataFrame) -> DataFrame:
+        """Answers ``last_30_minutes`` questions from the stored minutes, reading only the days they ask for."""
+        asked = lk.asked_windows(questions, "last_30_minutes", last_30_minutes_start)
+        last_minute = F.col("window_start_ms") + F.lit(HALF_HOUR_MS - MINUTE_MS)
+        covered = F.explode(F.array(_day(F.col("window_start_ms")), _day(last_minute)))
+        minutes = self.per_id_counts(spark, self.minutes_by_id, days=asked.select(covered.alias("window_day")).distinct())
+        return lk.per_id_at(questions, win.sliding_from_minutes_at(minutes, asked), "last_30_minutes", last_30_minutes_start)
+
+    def quarter_count_at(self, spark: SparkSession, questions: DataFrame) -> DataFrame:
+        """Answers ``quarter_total`` questions from the running totals; null where a quarter has no messages."""
+        return lk.quarter_total_at(questions, self.closed.totals(spark))
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.closed.result(spark)
@@ -481,8 +572,8 @@ class ClosedQuarterJob(_LatenessJob):
         super().__init__(root)
         self.closed = ClosedQuarterPublisher(self)
 
-    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
-        self.closed.step(valid, batch_id)
+    def outputs(self) -> list[CountedOutput]:
+        return [self.closed.output]
 
     def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
         self.closed.close(spark, batch_id, until)
@@ -507,8 +598,8 @@ class ExportSinceJob(_LatenessJob):
         self.bookmark = self.table("bookmark", BOOKMARK_SCHEMA)
         self.published = self.closed.published
 
-    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
-        self.closed.step(valid, batch_id)
+    def outputs(self) -> list[CountedOutput]:
+        return [self.closed.output]
 
     def run(self, stream: DataFrame) -> None:
         spark = stream.sparkSession
@@ -633,8 +724,8 @@ class CountTopicsJob(_LatenessJob):
         self.hemispheres.step(previous, fresh, batch_id)
         self.set_aside(previous, fresh, batch_id)
 
-    def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
-        self.closed.step(valid, batch_id)
+    def outputs(self) -> list[CountedOutput]:
+        return [self.closed.output]
 
     def close(self, spark: SparkSession, batch_id: int, until: Column) -> None:
         self.closed.close(spark, batch_id, until)
@@ -803,6 +894,9 @@ class RolledUpQuarterJob(_LatenessJob):
         self.tick_basis = self.table("tick_basis", BASIS_SCHEMA)
         self.published = self.table("quarter_totals_topic", RECORD_SCHEMA)
 
+    def outputs(self) -> list[CountedOutput]:
+        return [(self.totals, self.count)]
+
     def count(self, keyed: DataFrame, valid: DataFrame, batch_id: int) -> None:
         spark = keyed.sparkSession
         per_id = win.count_by_id_tumbling(keyed, grace_ms=0).persist(StorageLevel.MEMORY_AND_DISK)
