@@ -69,9 +69,11 @@ def write_archive(
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every original record: ``page, header, payload`` and ``record``, its complete bytes.
+    """Every original record: ``page, header, payload, payload_bytes, payload_digest`` and ``record``, its complete bytes.
 
     A payload is found by its digest and verified against it; a damaged one raises an error.
+    Size and SHA-1 are taken of each stored payload before the join, which then moves no
+    payloads if only those are asked for.
     """
     headers = spark.read.parquet(f"{folder}/headers")
     payloads = spark.read.parquet(f"{folder}/payloads")
@@ -80,9 +82,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary")
     )
     ends = F.lit(LINE_END).cast("binary")
-    return headers.join(payloads, "digest").select(
-        "page", "header", checked.alias("payload"), F.concat("header", ends, checked, ends, ends).alias("record")
+    stored = payloads.select("digest", checked.alias("payload")).select(
+        "*", F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
     )
+    record = F.concat("header", ends, "payload", ends, ends).alias("record")
+    return headers.join(stored, "digest").select("page", "header", "payload", "payload_bytes", "payload_digest", record)
 
 
 def record_fields(records: DataFrame) -> DataFrame:
@@ -92,8 +96,8 @@ def record_fields(records: DataFrame) -> DataFrame:
     refers = field("WARC-Refers-To", "<urn:page:([^\r\n]*)>")
     return records.select(
         F.col("page").alias("page_id"),
-        F.length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"),
+        "payload_bytes",
+        "payload_digest",
         field("WARC-Type", "([a-z]+)").alias("record_type"),
         F.when(refers != "", refers).cast(records.schema["page"].dataType).alias("refers_to"),
     )
