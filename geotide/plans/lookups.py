@@ -63,16 +63,9 @@ def quarter_counts_by_id_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def last_30_minutes_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-id 30-minute counts of the asked windows, with their totals.
-
-    Only the asked windows are counted, rather than every window of every id.
-    """
-    questions = read_lookups(spark, base_dir)
-    asked = lk.asked_windows(questions, "last_30_minutes", tb.last_30_minutes_start)
-    per_id = win.count_by_id_sliding_at(
-        counts.keyed_messages(spark, base_dir), asked, grace_ms=SLIDING_GRACE_MS
-    )
-    return lk.per_id_at(questions, per_id, "last_30_minutes", tb.last_30_minutes_start)
+    """Per-id 30-minute counts of the asked windows, with their totals."""
+    minutes = win.count_by_id_minute(counts.keyed_messages(spark, base_dir), grace_ms=SLIDING_GRACE_MS)
+    return lk.last_30_minutes_at(read_lookups(spark, base_dir), minutes)
 
 
 def answer_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
