@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from geotide.functions.time import MINUTE_MS
+from geotide.functions.time import DAY_MS, MINUTE_MS
 from geotide.operators import lookups as lk
 from geotide.operators import windows as win
 from geotide.sources.tables import LOOKUPS_SCHEMA
@@ -28,3 +28,15 @@ def test_questions_meet_runs_of_windows(spark):
     assert sorted((r.lookup_id, (r.window_start_ms - BASE_MS) // MINUTE_MS, r.id, r["count"], r.total) for r in answers) == [
         (1, 16, 1, 3, 7), (1, 16, 2, 4, 7), (2, 16, 1, 3, 7), (2, 16, 2, 4, 7), (3, 44, 1, 6, 6), (4, 1, 2, 4, 4),
     ]
+
+
+def test_windows_are_not_added_up_one_by_one(spark):
+    day = BASE_MS // DAY_MS * DAY_MS
+    rows = [(1, day + 5 * MINUTE_MS, 1, None), (1, day + 7 * MINUTE_MS, 1, None), (1, day + DAY_MS, 1, None)]  # windows on both sides of midnight
+    timed = spark.createDataFrame(rows, "key long, record_ms long, n long, stream_ms long")
+    counts = win.count_by_id_sliding(timed, grace_ms=None)
+    found = {(r.window_start_ms - day) // MINUTE_MS: r["count"] for r in counts.collect()}
+    assert found == {m: 1 + (-22 <= m <= 5) for m in range(-24, 8)} | {1440 - m: 1 for m in range(30)}
+    # Every message has thirty windows, so an aggregate above their expansion needs thirty times the memory.
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
