@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geotide.functions.time import DAY_MS, HALF_HOUR_MS, MINUTE_MS, QUARTER_MS, epoch_ms, floor_to
 from geotide.operators.messages import hemisphere_of
+from geotide.operators.windows import sliding_from_minutes
 
 ARCHIVE_COLUMNS = ["id", "ts_ms", "latitude", "longitude", "event_time"]
 _MAX_DOUBLE = 1.7976931348623157e308
@@ -64,12 +65,10 @@ def usual_quarter_totals(reports: DataFrame) -> DataFrame:
     return filled.groupBy(F.pmod(start, F.lit(DAY_MS)).alias("day_ms")).agg(F.median(F.coalesce("count", F.lit(0))).alias("usual"))
 
 
-def half_hour_totals(minutes: DataFrame, *by: str) -> DataFrame:
-    """Sums minute counts per half hour starting at every minute and the ``by`` columns."""
-    minute, first = F.col("minute_ms"), F.col("minute_ms") - F.lit(HALF_HOUR_MS - MINUTE_MS).cast("long")
-    starts = F.explode(F.sequence(first, minute, F.lit(MINUTE_MS).cast("long"))).alias("window_start_ms")
-    spread = minutes.select(*by, starts, "count")
-    return spread.groupBy(*by, "window_start_ms").agg(F.sum("count").cast("long").alias("count"))
+def half_hour_totals(minutes: DataFrame) -> DataFrame:
+    """Minute counts per id summed over the half hours that start at every minute."""
+    first = F.col("minute_ms") - F.lit(HALF_HOUR_MS - MINUTE_MS).cast("long")
+    return sliding_from_minutes(minutes.withColumn("first_window_ms", first))
 
 
 def archive_hemisphere_totals(reports: DataFrame) -> DataFrame:

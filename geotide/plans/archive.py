@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotide.functions.codec import bytes_to_long, bytes_to_text, long_to_bytes, text_to_bytes
-from geotide.functions.time import DAY_MS, HALF_HOUR_MS, QUARTER_MS
+from geotide.functions.time import DAY_MS, QUARTER_MS
 from geotide.operators import archive as arc
 from geotide.plans.common import sql_floor
 from geotide.session import new_run_dir
@@ -20,11 +20,6 @@ def _window_day(df: DataFrame) -> DataFrame:
     return df.withColumn("window_day", F.date_from_unix_date(day))
 
 
-def _with_end(df: DataFrame, size_ms: int) -> DataFrame:
-    end = F.col("window_start_ms") + F.lit(size_ms).cast("long")
-    return df.select("id", "window_start_ms", end.alias("window_end_ms"), "count")
-
-
 def write_backfill(reports: DataFrame, out_dir: str) -> dict[str, str]:
     """Writes per-id quarter counts, quarter totals and per-id sliding counts.
 
@@ -36,9 +31,10 @@ def write_backfill(reports: DataFrame, out_dir: str) -> dict[str, str]:
     """
     minutes = arc.minute_counts(reports).persist(StorageLevel.MEMORY_AND_DISK)
     known = minutes.where(F.col("id").isNotNull())
-    per_id = _with_end(arc.quarter_totals(known, "id"), QUARTER_MS)
+    end = (F.col("window_start_ms") + F.lit(QUARTER_MS)).alias("window_end_ms")
+    per_id = arc.quarter_totals(known, "id").select("id", "window_start_ms", end, "count")
     totals = arc.quarter_totals(minutes)
-    sliding = _with_end(arc.half_hour_totals(known, "id"), HALF_HOUR_MS)
+    sliding = arc.half_hour_totals(known)
     paths = {
         "quarter_counts_by_id": f"{out_dir}/quarter_counts_by_id",
         "quarter_totals": f"{out_dir}/quarter_totals",

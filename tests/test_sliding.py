@@ -5,6 +5,7 @@ from __future__ import annotations
 from geotide.functions.time import DAY_MS, MINUTE_MS
 from geotide.operators import lookups as lk
 from geotide.operators import windows as win
+from geotide.operators.archive import half_hour_totals
 from geotide.sources.tables import LOOKUPS_SCHEMA
 from tables import BASE_MS, at
 
@@ -40,3 +41,11 @@ def test_windows_are_not_added_up_one_by_one(spark):
     # Every message has thirty windows, so an aggregate above their expansion needs thirty times the memory.
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 1
+
+
+def test_backfill_spreads_minutes_without_adding_up_windows(spark):
+    minutes = spark.createDataFrame([(1, BASE_MS, 2), (1, BASE_MS + 20 * MINUTE_MS, 1)], "id long, minute_ms long, count long")
+    halves = half_hour_totals(minutes)
+    found = {(r.window_start_ms - BASE_MS) // MINUTE_MS: r["count"] for r in halves.collect()}
+    assert found == {m: 2 for m in range(-29, -9)} | {m: 3 for m in range(-9, 1)} | {m: 1 for m in range(1, 21)}
+    assert "Aggregate" not in halves._jdf.queryExecution().optimizedPlan().toString()
