@@ -10,10 +10,11 @@ import pytest
 
 from geotide.functions.time import QUARTER_GRACE_MS
 from geotide.operators import windows as win
+from geotide.operators.messages import PAYLOAD_FIELDS, RAW_COLUMNS, filter_northern
 from geotide.plans import counts, jobs, lookups
 from geotide.sources.streams import geo_message_stream
 from geotide.sources.tables import read_lookups
-from geotide.streaming.jobs import DeployedPositionJob
+from geotide.streaming.jobs import CustomOutputsJob, DeployedPositionJob, Output
 from tables import GEO_SCHEMA, at, message, payload
 
 
@@ -92,3 +93,25 @@ def test_answers_from_stored_counts(spark, odd, tmp_path):
         if not compacted:
             job.compact(spark)
     assert _rows(job.sliding_counts_by_id(spark)) == _rows(counts.count_last_30_minutes_by_id(spark, odd))
+
+
+def test_outputs_share_decoded_payloads(spark, tmp_path):
+    _append(tmp_path / "in", 0, range(4))
+    seen = {}
+
+    def watched(name, transform):
+        def watch(msgs):
+            seen[name] = msgs.columns
+            return transform(msgs)
+
+        return watch
+
+    outputs = {
+        "decoded": Output(watched("decoded", filter_northern), decoded=True),
+        "plain": Output(watched("plain", filter_northern)),
+    }
+    job = CustomOutputsJob(str(tmp_path / "job"), outputs)
+    _run(spark, job, tmp_path / "in")
+    assert seen == {"decoded": [*RAW_COLUMNS, *PAYLOAD_FIELDS], "plain": RAW_COLUMNS}
+    assert _rows(job.read_output(spark, "decoded")) == _rows(job.read_output(spark, "plain"))
+    assert {r.output: r["rows"] for r in job.result(spark).collect()} == {"decoded": 4, "plain": 4}
