@@ -34,13 +34,13 @@ def test_count_topics_survive_a_stop(spark, tmp_path):
         _write_file(folder, k, [message(0, o, 7, payload(7, at(m), lat), at(m)) for o, (m, lat) in enumerate(places)][2 * k : 2 * k + 2])
 
     job = CountTopicsJob(str(tmp_path / "job"))
-    count = job.count
+    count = job.closed.count
 
     def stop_after_counting(keyed, valid, batch_id):
         count(keyed, valid, batch_id)
         raise RuntimeError("stopped")
 
-    job.count = stop_after_counting
+    job.closed.count = stop_after_counting
     with pytest.raises(RuntimeError, match="stopped"):
         job.run(_stream(spark, folder))
     _write_file(folder, 3, [message(0, 6, 7, payload(7, at(46), 2.0), at(46))])
